@@ -41,6 +41,18 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, computed once per row.
+
+    Catalyst pushes filters below projections by substituting column
+    definitions, which would repeat an expensive expression (such as parsing
+    a JSON document) in every predicate that reads the column.  Passing the
+    value through a one-element ``explode`` keeps later filters above it.
+    """
+    staged = df.withColumn("_once", expr)
+    return staged.select(*[F.col(q(c)) for c in df.columns], F.explode(F.array(F.col("_once"))).alias(name))
+
+
 def drop_fields(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Remove the named top-level fields; names that are absent are ignored."""
     return df.drop(*[n for n in names if n in df.columns])
