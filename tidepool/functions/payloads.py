@@ -27,8 +27,8 @@ def utf8_text(data) -> Column:
     return F.try_validate_utf8(_col(data).cast("string"))
 
 
-def json_object(text) -> Column:
-    """A VARIANT holding the text's single JSON object, else NULL."""
+def json_value(text) -> Column:
+    """A VARIANT holding the text's single JSON value (any type), else NULL."""
     text = _col(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n," + _SENTINEL + "]")))
     element0 = F.try_variant_get(wrapped, "$[0]", "variant")
@@ -37,8 +37,14 @@ def json_object(text) -> Column:
         F.try_variant_get(wrapped, "$[2]", "variant").isNull()
         & (closing == F.lit("\u0001end-of-payload\u0001"))
     )
+    return F.when(one_value, element0)
+
+
+def json_object(text) -> Column:
+    """A VARIANT holding the text's single JSON object, else NULL."""
+    text = _col(text)
     starts_object = F.regexp_like(text, F.lit("^" + _JSON_SPACE + "\\{"))
-    return F.when(one_value & starts_object, element0)
+    return F.when(starts_object, json_value(text))
 
 
 def payload_status(data) -> tuple[Column, Column, Column]:

@@ -250,28 +250,22 @@ def map_records(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType
     Runs in Python on Arrow batches (``mapInArrow``); prefer column
     expressions whenever the change can be written as one.
     """
-    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
 
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = [f.name for f in out_schema.fields]
+    arrow_schema = to_arrow_schema(out_schema)
 
     def run(batches):
+        import pyarrow as pa
+
         for batch in batches:
             rows = [fn(r) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(
-                [{n: r.get(n) for n in names} for r in rows],
-                schema=_arrow_schema(out_schema),
-            )
+            yield pa.RecordBatch.from_pylist([{n: r.get(n) for n in names} for r in rows], schema=arrow_schema)
 
     return df.mapInArrow(run, out_schema)
 
 
-def _arrow_schema(schema: T.StructType):
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema)
-
-
 def sql_over_frames(
     spark: SparkSession, query: str, frames: dict[str, DataFrame], params: dict | None = None
 ) -> DataFrame:

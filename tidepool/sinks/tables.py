@@ -175,12 +175,16 @@ def upsert_keyed_table(
     merged = latest_per_key(affected.unionByName(new), keys, order_by, keep)
     version = new_version_dir(location)
     merged.write.partitionBy(*partition_by).parquet(version)
+    specs, adds = [], []
     for row in touched.toLocalIterator():
         spec = ", ".join(f"{q(c)}={_partition_literal(row[c])}" for c in partition_by)
         sub = "/".join(f"{c}={row[c]}" for c in partition_by)
-        path = f"{version}/{sub}"
-        spark.sql(f"ALTER TABLE {quoted(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{path}'")
-        spark.sql(f"ALTER TABLE {quoted(table)} PARTITION ({spec}) SET LOCATION '{path}'")
+        specs.append(f"PARTITION ({spec})")
+        adds.append(f"PARTITION ({spec}) LOCATION '{version}/{sub}'")
+    # Swap the touched partitions to the new version folder in two catalog
+    # calls; the table is external, so dropping a partition keeps its files.
+    spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {', '.join(specs)}")
+    spark.sql(f"ALTER TABLE {quoted(table)} ADD {' '.join(adds)}")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
