@@ -1,13 +1,11 @@
 """Text enrichment from lookup tables: language, translation, sentiment, entities.
 
-Each step is a per-row expression over a small lookup table: the table is
-checked against a size bound, read once, and shipped with the plan as a map
-literal (the same thing a broadcast join would ship).  Scoring a post is then
-array functions on its tokens inside the JVM: no shuffle, no join and no
-Python, and a text that occurs millions of times costs nothing extra.
-
-Lookup tables larger than the bound are refused with a clear error rather
-than silently shipped to every task.
+Every result depends on the text alone, so each step works on the *distinct*
+texts: their tokens are exploded, looked up with a hash join against the
+lookup table (broadcast when the table is within a checked size, a shuffle
+join otherwise), summed back per text, and joined back to the rows.  A text
+that occurs millions of times is scored once, and the join back lets AQE
+split a hot text's rows over several tasks.
 """
 
 from __future__ import annotations
@@ -19,9 +17,19 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import language_tokens, normalise_spaces, phrase_pattern, whitespace_tokens, word_tokens
 
-# Largest lookup table shipped with a plan, in entries.
+# Largest lookup table broadcast to every task, in rows.
+MAX_BROADCAST_ROWS = 1_000_000
+# Largest table turned into a literal (gazetteer patterns), in rows.
 MAX_LOOKUP_ENTRIES = 200_000
-KEY_SEP = "\u0001"
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    Larger tables are left to the planner, which then shuffles both sides.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def collect_bounded(df: DataFrame, what: str, bound: int = MAX_LOOKUP_ENTRIES) -> list:
@@ -40,25 +48,24 @@ def map_literal(pairs: list[tuple]) -> Column:
     return F.map_from_arrays(F.lit(list(keys)), F.lit(list(values)))
 
 
+def _distinct_texts(df: DataFrame, text: str) -> DataFrame:
+    return df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+
+
+def _join_back(df: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
+    return df.join(per_text, df[text].eqNullSafe(per_text["_text"]), "left").drop("_text")
+
+
 @dataclass
 class LanguageProfiles:
-    """Token weights per language, as a map literal per language code."""
+    """Token weights per language: ``(lang, token, weight)``, one row per pair."""
 
-    maps: dict[str, Column]
+    table: DataFrame
 
     @classmethod
     def from_table(cls, profiles: DataFrame) -> "LanguageProfiles":
-        rows = collect_bounded(profiles.select("lang", "token", "weight").distinct(), "language profiles")
-        by_lang: dict[str, list[tuple[str, int]]] = {}
-        for r in rows:
-            if r["lang"] is None or r["token"] is None or r["weight"] is None:
-                continue
-            by_lang.setdefault(r["lang"], []).append((r["token"], int(r["weight"])))
-        return cls({lang: map_literal(pairs) for lang, pairs in sorted(by_lang.items())})
-
-
-def _add_weight(weights: Column):
-    return lambda acc, t: acc + F.coalesce(F.try_element_at(weights, t), F.lit(0)).cast("bigint")
+        clean = profiles.where(F.col("lang").isNotNull() & F.col("token").isNotNull() & F.col("weight").isNotNull())
+        return cls(clean.groupBy("lang", "token").agg(F.max("weight").cast("bigint").alias("weight")))
 
 
 def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles) -> DataFrame:
@@ -68,43 +75,40 @@ def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles) -> Dat
     highest score wins, ties go to the alphabetically first code, and a text
     where every score is 0 (or with no tokens) is ``und`` with score 0.
     """
-    tokens = language_tokens(F.col(text))
-    langs = sorted(profiles.maps)
-    scored = df.withColumn("_tok", tokens)
-    scores = {lang: F.aggregate(F.col("_tok"), F.lit(0).cast("bigint"), _add_weight(profiles.maps[lang])) for lang in langs}
-    scored = scored.withColumns({f"_s_{i}": scores[lang] for i, lang in enumerate(langs)})
-    best = F.greatest(*[F.col(f"_s_{i}") for i in range(len(langs))]) if len(langs) > 1 else F.col("_s_0")
-    code = F.lit("und")
-    for i in reversed(range(len(langs))):
-        code = F.when(F.col(f"_s_{i}") == best, F.lit(langs[i])).otherwise(code)
-    code = F.when(best > 0, code).otherwise(F.lit("und"))
-    out = scored.withColumn("_best", best).withColumns(
-        {"SourceLanguageCode": code, "score": F.when(F.col("_best") > 0, F.col("_best")).otherwise(F.lit(0)).cast("bigint")}
+    texts = _distinct_texts(df, text)
+    tokens = texts.select("_text", F.explode(language_tokens(F.col("_text"))).alias("token"))
+    hits = tokens.join(bounded_broadcast(profiles.table), "token")
+    sums = hits.groupBy("_text", "lang").agg(F.sum("weight").alias("s"))
+    best = sums.groupBy("_text").agg(
+        F.min_by("lang", F.struct((-F.col("s")).alias("neg"), F.col("lang"))).alias("_code"),
+        F.max("s").alias("_best"),
     )
-    return out.drop("_tok", "_best", *[f"_s_{i}" for i in range(len(langs))])
+    out = _join_back(df, text, best)
+    scored = F.coalesce(F.col("_best"), F.lit(0)) > 0
+    return out.withColumns(
+        {
+            "SourceLanguageCode": F.when(scored, F.col("_code")).otherwise(F.lit("und")),
+            "score": F.when(scored, F.col("_best")).otherwise(F.lit(0)).cast("bigint"),
+        }
+    ).drop("_code", "_best")
 
 
 @dataclass
 class Translator:
-    """Translation memory (whole texts) and glossary (tokens) as map literals."""
+    """Translation memory ``(lang, text, translation)`` and glossary ``(lang, token, translation)``."""
 
-    memory: Column
-    glossary: Column
+    memory: DataFrame
+    glossary: DataFrame
 
     @classmethod
     def from_tables(cls, memory: DataFrame, glossary: DataFrame) -> "Translator":
         mem = memory.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).groupBy("lang", "text").agg(
             F.min("translation").alias("translation")
         )
-        mem_rows = collect_bounded(mem, "translation memory")
         glo = glossary.where(F.col("lang").isNotNull() & F.col("token").isNotNull()).groupBy("lang", "token").agg(
             F.min("translation").alias("translation")
         )
-        glo_rows = collect_bounded(glo, "glossary")
-        return cls(
-            map_literal([(r["lang"] + KEY_SEP + r["text"], r["translation"]) for r in mem_rows]),
-            map_literal([(r["lang"] + KEY_SEP + r["token"], r["translation"]) for r in glo_rows]),
-        )
+        return cls(mem, glo)
 
 
 def translate(df: DataFrame, text: str, source: str, translator: Translator, target: str = "en") -> DataFrame:
@@ -115,41 +119,56 @@ def translate(df: DataFrame, text: str, source: str, translator: Translator, tar
     token is replaced by its glossary translation (looked up in lower case)
     when there is one, and the tokens are joined by single spaces.
     """
-    src, txt = F.col(source), F.col(text)
-    prefix = F.concat(src, F.lit(KEY_SEP))
-    by_token = F.array_join(
-        F.transform(
-            whitespace_tokens(txt),
-            lambda t: F.coalesce(F.try_element_at(translator.glossary, F.concat(prefix, F.lower(t))), t),
-        ),
-        " ",
+    pairs = (
+        df.select(F.col(source).alias("_src"), F.col(text).alias("_text"))
+        .where(F.col("_text").isNotNull() & F.col("_src").isNotNull() & ~F.col("_src").isin(target, "und"))
+        .distinct()
     )
-    translated = (
-        F.when(src.isin(target, "und"), txt)
-        .otherwise(F.coalesce(F.try_element_at(translator.memory, F.concat(prefix, txt)), by_token))
+    mem = bounded_broadcast(translator.memory.withColumnsRenamed({"lang": "_src", "text": "_text", "translation": "_mem"}))
+    looked = pairs.join(mem, ["_src", "_text"], "left")
+    misses = looked.where(F.col("_mem").isNull()).select("_src", "_text")
+    tokens = misses.select("_src", "_text", F.posexplode(whitespace_tokens(F.col("_text"))).alias("_pos", "_tok"))
+    glo = bounded_broadcast(translator.glossary.withColumnsRenamed({"lang": "_src", "token": "_key", "translation": "_tr"}))
+    swapped = tokens.withColumn("_key", F.lower("_tok")).join(glo, ["_src", "_key"], "left")
+    rebuilt = swapped.groupBy("_src", "_text").agg(
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_tr", "_tok").alias("w")))), lambda x: x["w"]),
+            " ",
+        ).alias("_glossed")
     )
-    return df.withColumns({"TargetLanguageCode": F.lit(target), "TranslatedText": translated})
+    per_text = looked.join(rebuilt, ["_src", "_text"], "left").select(
+        "_src", "_text", F.coalesce("_mem", "_glossed", F.lit("")).alias("_translated")
+    )
+    out = df.join(
+        per_text, (df[source] == per_text["_src"]) & (df[text] == per_text["_text"]), "left"
+    ).drop("_src", "_text")
+    translated = F.when(F.col(source).isin(target, "und") | F.col(source).isNull(), F.col(text)).otherwise(F.col("_translated"))
+    return out.withColumns({"TargetLanguageCode": F.lit(target), "TranslatedText": translated}).drop("_translated")
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    rows = collect_bounded(lexicon.select("token", "polarity").distinct(), "lexicon")
-    return map_literal([(r["token"], int(r["polarity"])) for r in rows if r["token"] is not None and r["polarity"] is not None])
+def lexicon_table(lexicon: DataFrame) -> DataFrame:
+    """``(token, polarity)`` with one row per token."""
+    clean = lexicon.where(F.col("token").isNotNull() & F.col("polarity").isNotNull())
+    return clean.groupBy("token").agg(F.max("polarity").alias("polarity"))
 
 
-def score_sentiment(df: DataFrame, text: str, lexicon: Column) -> DataFrame:
+def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     """Add ``Sentiment`` and its four shares (Positive, Negative, Neutral, Mixed).
 
     p and n count tokens of polarity +1 and -1; m = min(p, n).  The shares
     are (p-m)/t, (n-m)/t, (t-p-n)/t and 2m/t over t tokens; an empty text is
     NEUTRAL with Neutral 1.
     """
-    toks = word_tokens(F.col(text))
-    pol = F.transform(toks, lambda t: F.try_element_at(lexicon, t))
-    work = df.withColumn("_pol", pol)
-    p = F.size(F.filter(F.col("_pol"), lambda x: x == 1))
-    n = F.size(F.filter(F.col("_pol"), lambda x: x == -1))
-    work = work.withColumns({"_p": p, "_n": n, "_t": F.size(F.col("_pol"))})
-    p, n, t = F.col("_p"), F.col("_n"), F.col("_t")
+    texts = _distinct_texts(df, text)
+    tokens = texts.select("_text", F.explode(word_tokens(F.col("_text"))).alias("token"))
+    tagged = tokens.join(bounded_broadcast(lexicon), "token", "left")
+    counts = tagged.groupBy("_text").agg(
+        F.count(F.lit(1)).alias("_t"),
+        F.count_if(F.col("polarity") == 1).alias("_p"),
+        F.count_if(F.col("polarity") == -1).alias("_n"),
+    )
+    work = _join_back(df, text, counts)
+    p, n, t = (F.coalesce(F.col(c), F.lit(0)) for c in ("_p", "_n", "_t"))
     m = F.least(p, n)
     label = (
         F.when((p > 0) & (n == 0), F.lit("POSITIVE"))
@@ -171,7 +190,7 @@ def score_sentiment(df: DataFrame, text: str, lexicon: Column) -> DataFrame:
             "Mixed": share(m * 2, 0.0),
         }
     )
-    return out.drop("_pol", "_p", "_n", "_t")
+    return out.drop("_p", "_n", "_t")
 
 
 @dataclass
@@ -204,14 +223,17 @@ def entity_matches(text: Column, gazetteer: Gazetteer) -> Column:
 
 def extract_entities(df: DataFrame, text: str, gazetteer: Gazetteer) -> DataFrame:
     """Add ``Entities``: the matched phrases with their types, repeats kept."""
-    return df.withColumn("Entities", F.when(F.col(text).isNull(), F.array()).otherwise(entity_matches(F.col(text), gazetteer)))
+    texts = _distinct_texts(df, text)
+    tagged = texts.select("_text", entity_matches(F.col("_text"), gazetteer).alias("_ents"))
+    out = _join_back(df, text, tagged)
+    return out.withColumn("Entities", F.coalesce(F.col("_ents"), F.array().cast(tagged.schema["_ents"].dataType))).drop("_ents")
 
 
 @dataclass
 class EnrichmentResources:
     profiles: LanguageProfiles
     translator: Translator
-    lexicon: Column
+    lexicon: DataFrame
     gazetteer: Gazetteer
 
     @classmethod
@@ -222,17 +244,22 @@ class EnrichmentResources:
         return cls(
             LanguageProfiles.from_table(t("lang_profiles")),
             Translator.from_tables(t("trans_memory"), t("glossary")),
-            lexicon_map(t("lexicon")),
+            lexicon_table(t("lexicon")),
             Gazetteer.from_table(t("gazetteer")),
         )
 
 
 def enrich(df: DataFrame, text: str, resources: EnrichmentResources) -> DataFrame:
-    """Detect, translate, then score and tag the **translated** text."""
-    out = detect_language(df, text, resources.profiles).drop("score")
-    out = translate(out, text, "SourceLanguageCode", resources.translator)
+    """Detect, translate, then score and tag the **translated** text.
+
+    All four steps run on the distinct texts, joined back to the rows once.
+    """
+    texts = _distinct_texts(df, text).withColumnRenamed("_text", "_source_text")
+    out = detect_language(texts, "_source_text", resources.profiles).drop("score")
+    out = translate(out, "_source_text", "SourceLanguageCode", resources.translator)
     out = score_sentiment(out, "TranslatedText", resources.lexicon)
-    return extract_entities(out, "TranslatedText", resources.gazetteer)
+    out = extract_entities(out, "TranslatedText", resources.gazetteer)
+    return df.join(out, df[text].eqNullSafe(out["_source_text"]), "left").drop("_source_text")
 
 
 ENRICHMENT_KEYS = ["SourceLanguageCode", "TargetLanguageCode", "TranslatedText", "Sentiment", "SentimentScore", "Entities"]
@@ -256,3 +283,32 @@ def merge_into_record(record_json: Column) -> Column:
     old_map = F.try_variant_get(F.try_parse_json(record_json), "$", "map<string,variant>")
     kept = F.map_filter(old_map, lambda k, v: ~F.array_contains(F.array(*[F.lit(k2) for k2 in ENRICHMENT_KEYS]), k))
     return F.to_json(F.map_concat(kept, new_map))
+
+
+def train_language_profiles(docs: DataFrame, text: str, label: str, top_k: int = 500) -> DataFrame:
+    """Learn ``(lang, token, weight)`` profiles from a labelled corpus.
+
+    Tokens are counted per language (a word count with map-side partial
+    aggregation).  A token's weight in a language grows with how frequent it
+    is there and how specific it is to that language:
+    ``round(10000 * p(t|l)^2 / sum_l' p(t|l'))``.  Each language keeps its
+    ``top_k`` heaviest tokens, so the profile size is fixed by ``top_k``
+    whatever the corpus size.
+    """
+    from pyspark.sql import Window
+
+    tokens = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(label).alias("lang"), F.explode(language_tokens(F.col(text))).alias("token")
+    )
+    counts = tokens.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"))
+    per_lang = Window.partitionBy("lang")
+    per_token = Window.partitionBy("token")
+    shares = counts.withColumn("p", F.col("n") / F.sum("n").over(per_lang))
+    weighted = shares.withColumn("w", F.round(F.lit(10000.0) * F.col("p") * F.col("p") / F.sum("p").over(per_token)))
+    ranked = weighted.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("lang").orderBy(F.col("w").desc(), F.col("token")))
+    )
+    return (
+        ranked.where((F.col("_r") <= F.lit(top_k)) & (F.col("w") > 0))
+        .select("lang", "token", F.col("w").cast("int").alias("weight"))
+    )

@@ -23,7 +23,7 @@ from tidepool.operators.enrich import (
     detect_language,
     enrich,
     extract_entities,
-    lexicon_map,
+    lexicon_table,
     merge_into_record,
     score_sentiment,
     translate,
@@ -116,7 +116,7 @@ def translate_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return score_sentiment(_translated(spark, sf_dir), "TranslatedText", lexicon_map(_table(spark, sf_dir, "lexicon")))
+    return score_sentiment(_translated(spark, sf_dir), "TranslatedText", lexicon_table(_table(spark, sf_dir, "lexicon")))
 
 
 def sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
