@@ -76,7 +76,7 @@ def scan_json_records(spark: SparkSession, path: str, fields: list[str] | None =
     text) and one string column per requested top-level field (NULL when
     absent or null).
     """
-    files = spark.read.option("wholetext", "true").text(path).withColumn("file", F.col("_metadata.file_path"))
+    files = spark.read.text(path, wholetext=True).withColumn("file", F.col("_metadata.file_path"))
     keep = [c for c in files.columns if c != "value"]
     out = split_json_objects(files, keep)
     for f in fields or []:
