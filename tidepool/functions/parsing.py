@@ -28,9 +28,7 @@ def _col(c) -> Column:
 def integer_text(c, to_type: str = "bigint") -> Column:
     """Integer text (``-12``, ``12.0``) to ``to_type``; anything else is NULL."""
     c = _col(c)
-    return F.when(
-        c.rlike(INTEGER_TEXT), F.regexp_extract(c, r"^(-?[0-9]+)", 1).try_cast(to_type)
-    )
+    return F.when(c.rlike(INTEGER_TEXT), F.substring_index(c, ".", 1).try_cast(to_type))
 
 
 def unsigned_int(c, to_type: str = "int") -> Column:

@@ -48,14 +48,20 @@ def map_literal(pairs: list[tuple]) -> Column:
     return F.map_from_arrays(F.lit(list(keys)), F.lit(list(values)))
 
 
-def _distinct_texts(df: DataFrame, text: str) -> DataFrame:
+def text_table(df: DataFrame, text: str) -> DataFrame:
+    """The distinct non-null values of ``text``, as column ``_text``."""
     return df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
 
 
-def _join_back(df: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
+def attach(df: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
+    """Join per-text results back to the rows (rows with NULL text get NULLs)."""
     return df.join(per_text, df[text].eqNullSafe(per_text["_text"]), "left").drop("_text")
 
 
+def _carried(texts: DataFrame, *also: str) -> list[str]:
+    return [c for c in texts.columns if c not in ("_text", *also)]
+
+
 @dataclass
 class LanguageProfiles:
     """Token weights per language: ``(lang, token, weight)``, one row per pair."""
@@ -68,29 +74,39 @@ class LanguageProfiles:
         return cls(clean.groupBy("lang", "token").agg(F.max("weight").cast("bigint").alias("weight")))
 
 
-def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles) -> DataFrame:
-    """Add ``SourceLanguageCode`` and ``score``.
+def detect_languages(texts: DataFrame, profiles: LanguageProfiles, source: str = "_text") -> DataFrame:
+    """Per distinct text (one row each, other columns carried): ``SourceLanguageCode``, ``score``.
 
     score(lang) sums the profile weight of every token (repeats count).  The
     highest score wins, ties go to the alphabetically first code, and a text
     where every score is 0 (or with no tokens) is ``und`` with score 0.
+    Tokens are exploded with their text, matched by a left hash join (texts
+    without a hit survive) and summed back per text: no join back needed.
     """
-    texts = _distinct_texts(df, text)
-    tokens = texts.select("_text", F.explode(language_tokens(F.col("_text"))).alias("token"))
-    hits = tokens.join(bounded_broadcast(profiles.table), "token")
-    sums = hits.groupBy("_text", "lang").agg(F.sum("weight").alias("s"))
+    carried = _carried(texts)
+    tokens = texts.select("_text", *carried, F.explode_outer(language_tokens(F.col(source))).alias("token"))
+    hits = tokens.join(bounded_broadcast(profiles.table), "token", "left")
+    sums = hits.groupBy("_text", "lang").agg(
+        F.sum("weight").alias("_s"), *[F.any_value(c).alias(c) for c in carried]
+    )
+    ranked = F.when(F.col("lang").isNotNull(), F.struct((-F.col("_s")).alias("neg"), F.col("lang")))
     best = sums.groupBy("_text").agg(
-        F.min_by("lang", F.struct((-F.col("s")).alias("neg"), F.col("lang"))).alias("_code"),
-        F.max("s").alias("_best"),
+        F.min_by("lang", ranked).alias("_code"),
+        F.max(F.when(F.col("lang").isNotNull(), F.col("_s"))).alias("_best"),
+        *[F.any_value(c).alias(c) for c in carried],
     )
-    out = _join_back(df, text, best)
     scored = F.coalesce(F.col("_best"), F.lit(0)) > 0
-    return out.withColumns(
-        {
-            "SourceLanguageCode": F.when(scored, F.col("_code")).otherwise(F.lit("und")),
-            "score": F.when(scored, F.col("_best")).otherwise(F.lit(0)).cast("bigint"),
-        }
-    ).drop("_code", "_best")
+    return best.select(
+        "_text",
+        *carried,
+        F.when(scored, F.col("_code")).otherwise(F.lit("und")).alias("SourceLanguageCode"),
+        F.when(scored, F.col("_best")).otherwise(F.lit(0)).cast("bigint").alias("score"),
+    )
+
+
+def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles) -> DataFrame:
+    """Add ``SourceLanguageCode`` and ``score`` to every row (see ``detect_languages``)."""
+    return attach(df, text, detect_languages(text_table(df, text), profiles))
 
 
 @dataclass
@@ -111,39 +127,59 @@ class Translator:
         return cls(mem, glo)
 
 
-def translate(df: DataFrame, text: str, source: str, translator: Translator, target: str = "en") -> DataFrame:
-    """Add ``TargetLanguageCode`` and ``TranslatedText``.
+def translate_texts(texts: DataFrame, translator: Translator, source: str = "SourceLanguageCode", target: str = "en") -> DataFrame:
+    """Per distinct text with its source language: ``TargetLanguageCode``, ``TranslatedText``.
 
     Text in the target language (or ``und``) passes through; otherwise a
     whole-text hit in the translation memory wins; otherwise each white-space
     token is replaced by its glossary translation (looked up in lower case)
     when there is one, and the tokens are joined by single spaces.
     """
+    carried = _carried(texts)
+    mem = bounded_broadcast(translator.memory.withColumnsRenamed({"lang": "_mlang", "text": "_mtext", "translation": "_mem"}))
+    looked = texts.join(mem, (F.col(source) == F.col("_mlang")) & (F.col("_text") == F.col("_mtext")), "left").drop(
+        "_mlang", "_mtext"
+    )
+    needs_glossary = ~F.col(source).isin(target, "und") & F.col("_mem").isNull()
+    tokens = looked.select(
+        "_text",
+        *carried,
+        "_mem",
+        F.posexplode_outer(F.when(needs_glossary, whitespace_tokens(F.col("_text")))).alias("_pos", "_tok"),
+    )
+    glo = bounded_broadcast(translator.glossary.withColumnsRenamed({"lang": "_glang", "token": "_key", "translation": "_tr"}))
+    swapped = tokens.join(
+        glo, (F.col(source) == F.col("_glang")) & (F.lower(F.col("_tok")) == F.col("_key")), "left"
+    )
+    words = F.array_sort(F.collect_list(F.when(F.col("_tok").isNotNull(), F.struct("_pos", F.coalesce("_tr", "_tok").alias("w")))))
+    rebuilt = swapped.groupBy("_text").agg(
+        F.array_join(F.transform(words, lambda x: x["w"]), " ").alias("_glossed"),
+        F.any_value("_mem").alias("_mem"),
+        *[F.any_value(c).alias(c) for c in carried],
+    )
+    translated = (
+        F.when(F.col(source).isin(target, "und") | F.col(source).isNull(), F.col("_text"))
+        .otherwise(F.coalesce(F.col("_mem"), F.col("_glossed")))
+    )
+    return rebuilt.select("_text", *carried, F.lit(target).alias("TargetLanguageCode"), translated.alias("TranslatedText"))
+
+
+def translate(df: DataFrame, text: str, source: str, translator: Translator, target: str = "en") -> DataFrame:
+    """Add ``TargetLanguageCode`` and ``TranslatedText`` to rows holding ``text`` and ``source``.
+
+    Translation depends on the pair (text, source language); it is computed
+    once per distinct pair and joined back.
+    """
     pairs = (
-        df.select(F.col(source).alias("_src"), F.col(text).alias("_text"))
-        .where(F.col("_text").isNotNull() & F.col("_src").isNotNull() & ~F.col("_src").isin(target, "und"))
+        df.select(F.col(text).alias("_text"), F.col(source).alias("_src"))
+        .where(F.col("_text").isNotNull())
         .distinct()
     )
-    mem = bounded_broadcast(translator.memory.withColumnsRenamed({"lang": "_src", "text": "_text", "translation": "_mem"}))
-    looked = pairs.join(mem, ["_src", "_text"], "left")
-    misses = looked.where(F.col("_mem").isNull()).select("_src", "_text")
-    tokens = misses.select("_src", "_text", F.posexplode(whitespace_tokens(F.col("_text"))).alias("_pos", "_tok"))
-    glo = bounded_broadcast(translator.glossary.withColumnsRenamed({"lang": "_src", "token": "_key", "translation": "_tr"}))
-    swapped = tokens.withColumn("_key", F.lower("_tok")).join(glo, ["_src", "_key"], "left")
-    rebuilt = swapped.groupBy("_src", "_text").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_tr", "_tok").alias("w")))), lambda x: x["w"]),
-            " ",
-        ).alias("_glossed")
-    )
-    per_text = looked.join(rebuilt, ["_src", "_text"], "left").select(
-        "_src", "_text", F.coalesce("_mem", "_glossed", F.lit("")).alias("_translated")
+    per_pair = translate_texts(pairs, translator, "_src", target)
+    joined = df.join(
+        per_pair, df[text].eqNullSafe(per_pair["_text"]) & df[source].eqNullSafe(per_pair["_src"]), "left"
     )
-    out = df.join(
-        per_text, (df[source] == per_text["_src"]) & (df[text] == per_text["_text"]), "left"
-    ).drop("_src", "_text")
-    translated = F.when(F.col(source).isin(target, "und") | F.col(source).isNull(), F.col(text)).otherwise(F.col("_translated"))
-    return out.withColumns({"TargetLanguageCode": F.lit(target), "TranslatedText": translated}).drop("_translated")
+    return joined.drop("_text", "_src")
 
 
 def lexicon_table(lexicon: DataFrame) -> DataFrame:
@@ -152,23 +188,8 @@ def lexicon_table(lexicon: DataFrame) -> DataFrame:
     return clean.groupBy("token").agg(F.max("polarity").alias("polarity"))
 
 
-def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``Sentiment`` and its four shares (Positive, Negative, Neutral, Mixed).
-
-    p and n count tokens of polarity +1 and -1; m = min(p, n).  The shares
-    are (p-m)/t, (n-m)/t, (t-p-n)/t and 2m/t over t tokens; an empty text is
-    NEUTRAL with Neutral 1.
-    """
-    texts = _distinct_texts(df, text)
-    tokens = texts.select("_text", F.explode(word_tokens(F.col("_text"))).alias("token"))
-    tagged = tokens.join(bounded_broadcast(lexicon), "token", "left")
-    counts = tagged.groupBy("_text").agg(
-        F.count(F.lit(1)).alias("_t"),
-        F.count_if(F.col("polarity") == 1).alias("_p"),
-        F.count_if(F.col("polarity") == -1).alias("_n"),
-    )
-    work = _join_back(df, text, counts)
-    p, n, t = (F.coalesce(F.col(c), F.lit(0)) for c in ("_p", "_n", "_t"))
+def sentiment_columns(p: Column, n: Column, t: Column) -> dict[str, Column]:
+    """Label and four shares from positive, negative and total token counts."""
     m = F.least(p, n)
     label = (
         F.when((p > 0) & (n == 0), F.lit("POSITIVE"))
@@ -181,16 +202,38 @@ def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     def share(x: Column, empty: float) -> Column:
         return F.when(t == 0, F.lit(empty)).otherwise(x.cast("double") / tt)
 
-    out = work.withColumns(
-        {
-            "Sentiment": label,
-            "Positive": share(p - m, 0.0),
-            "Negative": share(n - m, 0.0),
-            "Neutral": share(t - p - n, 1.0),
-            "Mixed": share(m * 2, 0.0),
-        }
+    return {
+        "Sentiment": label,
+        "Positive": share(p - m, 0.0),
+        "Negative": share(n - m, 0.0),
+        "Neutral": share(t - p - n, 1.0),
+        "Mixed": share(m * 2, 0.0),
+    }
+
+
+def score_texts(texts: DataFrame, lexicon: DataFrame, source: str = "_text") -> DataFrame:
+    """Per distinct text: ``Sentiment`` and its four shares, from the ``source`` column.
+
+    p and n count tokens of polarity +1 and -1; m = min(p, n).  The shares
+    are (p-m)/t, (n-m)/t, (t-p-n)/t and 2m/t over t tokens; an empty text is
+    NEUTRAL with Neutral 1.
+    """
+    carried = _carried(texts)
+    tokens = texts.select("_text", *carried, F.explode_outer(word_tokens(F.col(source))).alias("token"))
+    tagged = tokens.join(bounded_broadcast(lexicon), "token", "left")
+    counts = tagged.groupBy("_text").agg(
+        F.count("token").alias("_t"),
+        F.count_if(F.col("polarity") == 1).alias("_p"),
+        F.count_if(F.col("polarity") == -1).alias("_n"),
+        *[F.any_value(c).alias(c) for c in carried],
     )
-    return out.drop("_p", "_n", "_t")
+    cols = sentiment_columns(F.col("_p"), F.col("_n"), F.col("_t"))
+    return counts.select("_text", *carried, *[v.alias(k) for k, v in cols.items()])
+
+
+def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """Add ``Sentiment`` and its four shares (see ``score_texts``) to every row."""
+    return attach(df, text, score_texts(text_table(df, text), lexicon))
 
 
 @dataclass
@@ -221,12 +264,17 @@ def entity_matches(text: Column, gazetteer: Gazetteer) -> Column:
     )
 
 
+def tag_texts(texts: DataFrame, gazetteer: Gazetteer, source: str = "_text") -> DataFrame:
+    """Per distinct text: ``Entities`` found in the ``source`` column."""
+    ents = F.when(F.col(source).isNull(), F.array().cast("array<struct<text:string,type:string>>")).otherwise(
+        entity_matches(F.col(source), gazetteer)
+    )
+    return texts.withColumn("Entities", ents)
+
+
 def extract_entities(df: DataFrame, text: str, gazetteer: Gazetteer) -> DataFrame:
     """Add ``Entities``: the matched phrases with their types, repeats kept."""
-    texts = _distinct_texts(df, text)
-    tagged = texts.select("_text", entity_matches(F.col("_text"), gazetteer).alias("_ents"))
-    out = _join_back(df, text, tagged)
-    return out.withColumn("Entities", F.coalesce(F.col("_ents"), F.array().cast(tagged.schema["_ents"].dataType))).drop("_ents")
+    return tag_texts(df, gazetteer, text)
 
 
 @dataclass
@@ -234,10 +282,12 @@ class EnrichmentResources:
     profiles: LanguageProfiles
     translator: Translator
     lexicon: DataFrame
-    gazetteer: Gazetteer
+    gazetteer: Gazetteer | None
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, sf_dir: str) -> "EnrichmentResources":
+    def from_dir(cls, spark: SparkSession, sf_dir: str, entities: bool = True) -> "EnrichmentResources":
+        """The lookup tables under ``sf_dir``; the gazetteer is read only when ``entities``."""
+
         def t(name: str) -> DataFrame:
             return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
@@ -245,21 +295,38 @@ class EnrichmentResources:
             LanguageProfiles.from_table(t("lang_profiles")),
             Translator.from_tables(t("trans_memory"), t("glossary")),
             lexicon_table(t("lexicon")),
-            Gazetteer.from_table(t("gazetteer")),
+            Gazetteer.from_table(t("gazetteer")) if entities else None,
         )
 
 
-def enrich(df: DataFrame, text: str, resources: EnrichmentResources) -> DataFrame:
-    """Detect, translate, then score and tag the **translated** text.
+STEPS = ("language", "translation", "sentiment", "entities")
 
-    All four steps run on the distinct texts, joined back to the rows once.
+
+def enrich_texts(texts: DataFrame, resources: EnrichmentResources, steps=STEPS) -> DataFrame:
+    """Run enrichment steps on a table of distinct texts (column ``_text``).
+
+    Sentiment and entities read the **translated** text.  Each step keeps one
+    row per text, so the steps chain without joining back.
+    """
+    out = texts
+    needs_translation = any(s in steps for s in ("translation", "sentiment", "entities"))
+    if "language" in steps or needs_translation:
+        out = detect_languages(out, resources.profiles)
+    if needs_translation:
+        out = translate_texts(out, resources.translator)
+    if "sentiment" in steps:
+        out = score_texts(out, resources.lexicon, source="TranslatedText")
+    if "entities" in steps:
+        out = tag_texts(out, resources.gazetteer, source="TranslatedText")
+    return out
+
+
+def enrich(df: DataFrame, text: str, resources: EnrichmentResources, steps=STEPS) -> DataFrame:
+    """Detect, translate, then score and tag the **translated** text of every row.
+
+    All steps run once per distinct text and are joined back to the rows once.
     """
-    texts = _distinct_texts(df, text).withColumnRenamed("_text", "_source_text")
-    out = detect_language(texts, "_source_text", resources.profiles).drop("score")
-    out = translate(out, "_source_text", "SourceLanguageCode", resources.translator)
-    out = score_sentiment(out, "TranslatedText", resources.lexicon)
-    out = extract_entities(out, "TranslatedText", resources.gazetteer)
-    return df.join(out, df[text].eqNullSafe(out["_source_text"]), "left").drop("_source_text")
+    return attach(df, text, enrich_texts(text_table(df, text), resources, steps))
 
 
 ENRICHMENT_KEYS = ["SourceLanguageCode", "TargetLanguageCode", "TranslatedText", "Sentiment", "SentimentScore", "Entities"]

@@ -20,6 +20,7 @@ from tidepool.sinks.tables import (
     write_partitioned_table,
 )
 from tidepool.sources.catalog import crawl_to_catalog, scan_external_parquet
+from tidepool.sources.tables import read_table
 
 FLIGHT_COLUMNS = [
     "year", "month", "dayofmonth", "dayofweek", "deptime", "crsdeptime", "arrtime", "crsarrtime",
@@ -63,7 +64,7 @@ WAREHOUSE_TABLE = "warehouse.flight_legs"
 
 
 def read_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/flight_legs.parquet")
+    return read_table(spark, sf_dir, "flight_legs", spread=True)
 
 
 def delay_frame(legs: DataFrame) -> DataFrame:

@@ -15,19 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.payloads import n_top_level_keys, payload_status
-from tidepool.operators.enrich import (
-    EnrichmentResources,
-    Gazetteer,
-    LanguageProfiles,
-    Translator,
-    detect_language,
-    enrich,
-    extract_entities,
-    lexicon_table,
-    merge_into_record,
-    score_sentiment,
-    translate,
-)
+from tidepool.operators.enrich import EnrichmentResources, LanguageProfiles, detect_language, enrich, merge_into_record
 from tidepool.operators.numbering import number_within_groups
 from tidepool.operators.posts import (
     REALTIME_COLUMNS,
@@ -102,44 +90,35 @@ def language_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return posts.groupBy("SourceLanguageCode").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def _translated(spark: SparkSession, sf_dir: str) -> DataFrame:
-    profiles = LanguageProfiles.from_table(_table(spark, sf_dir, "lang_profiles"))
-    translator = Translator.from_tables(_table(spark, sf_dir, "trans_memory"), _table(spark, sf_dir, "glossary"))
-    posts = detect_language(realtime_projection(spark, sf_dir), "text", profiles)
-    return translate(posts, "text", "SourceLanguageCode", translator)
+def _enriched(spark: SparkSession, sf_dir: str, steps: tuple[str, ...]) -> DataFrame:
+    resources = EnrichmentResources.from_dir(spark, sf_dir, entities="entities" in steps)
+    return enrich(realtime_projection(spark, sf_dir), "text", resources, steps)
 
 
 def translate_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _translated(spark, sf_dir).select(
+    """Each projected post with its source language and English text."""
+    return _enriched(spark, sf_dir, ("translation",)).select(
         "shard_id", "sequence_number", "SourceLanguageCode", "TargetLanguageCode", "TranslatedText"
     )
 
 
-def _sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return score_sentiment(_translated(spark, sf_dir), "TranslatedText", lexicon_table(_table(spark, sf_dir, "lexicon")))
-
-
 def sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _sentiment(spark, sf_dir).select(
+    """Sentiment label and shares of each post's translated text."""
+    return _enriched(spark, sf_dir, ("sentiment",)).select(
         "shard_id", "sequence_number", "Sentiment", "Positive", "Negative", "Neutral", "Mixed"
     )
 
 
 def sentiment_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Posts per sentiment label and their share of all projected posts."""
-    counts = _sentiment(spark, sf_dir).groupBy("Sentiment").agg(F.count(F.lit(1)).alias("posts"))
+    counts = _enriched(spark, sf_dir, ("sentiment",)).groupBy("Sentiment").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy())
     return counts.withColumn("share", F.col("posts") / total)
 
 
-def _entities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    gazetteer = Gazetteer.from_table(_table(spark, sf_dir, "gazetteer"))
-    return extract_entities(_translated(spark, sf_dir), "TranslatedText", gazetteer)
-
-
 def entities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per entity occurrence in each translated post."""
-    tagged = _entities(spark, sf_dir)
+    tagged = _enriched(spark, sf_dir, ("entities",))
     return tagged.select("shard_id", "sequence_number", F.posexplode("Entities").alias("entity_pos", "e")).select(
         "shard_id",
         "sequence_number",
@@ -155,7 +134,7 @@ def entity_type_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each post contributes one row per distinct type it mentions, carrying its
     number of mentions, so one aggregate gives both counts.
     """
-    tagged = _entities(spark, sf_dir).select(F.col("Entities.type").alias("types"))
+    tagged = _enriched(spark, sf_dir, ("entities",)).select(F.col("Entities.type").alias("types"))
     per_type = F.transform(
         F.array_distinct(F.col("types")),
         lambda ty: F.struct(ty.alias("type"), F.size(F.filter(F.col("types"), lambda x: x == ty)).alias("n")),
