@@ -48,18 +48,21 @@ def map_literal(pairs: list[tuple]) -> Column:
     return F.map_from_arrays(F.lit(list(keys)), F.lit(list(values)))
 
 
+# Columns identifying a distinct text by two independent hashes of it, so
+# that token rows carry 12 bytes instead of the whole text.
+TEXT_KEYS = ["_h1", "_h2"]
+
+
 def text_table(df: DataFrame, text: str) -> DataFrame:
-    """The distinct non-null values of ``text``, as column ``_text``."""
-    return df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    """The distinct non-null values of ``text`` as ``_text``, with hash keys ``_h1``, ``_h2``."""
+    texts = df.select(F.col(text).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    return texts.select("_text", F.xxhash64("_text").alias("_h1"), F.hash("_text").alias("_h2"))
 
 
 def attach(df: DataFrame, text: str, per_text: DataFrame) -> DataFrame:
     """Join per-text results back to the rows (rows with NULL text get NULLs)."""
-    return df.join(per_text, df[text].eqNullSafe(per_text["_text"]), "left").drop("_text")
-
-
-def _carried(texts: DataFrame, *also: str) -> list[str]:
-    return [c for c in texts.columns if c not in ("_text", *also)]
+    joined = df.join(per_text, df[text].eqNullSafe(per_text["_text"]), "left")
+    return joined.drop("_text", *TEXT_KEYS)
 
 
 @dataclass
@@ -74,38 +77,43 @@ class LanguageProfiles:
         return cls(clean.groupBy("lang", "token").agg(F.max("weight").cast("bigint").alias("weight")))
 
 
-def detect_languages(texts: DataFrame, profiles: LanguageProfiles, source: str = "_text") -> DataFrame:
-    """Per distinct text (one row each, other columns carried): ``SourceLanguageCode``, ``score``.
+def detect_languages(
+    table: DataFrame, profiles: LanguageProfiles, source: str = "_text", keys: list[str] | None = None
+) -> DataFrame:
+    """Add ``SourceLanguageCode`` and ``score`` to a table with unique ``keys``.
 
-    score(lang) sums the profile weight of every token (repeats count).  The
-    highest score wins, ties go to the alphabetically first code, and a text
-    where every score is 0 (or with no tokens) is ``und`` with score 0.
-    Tokens are exploded with their text, matched by a left hash join (texts
-    without a hit survive) and summed back per text: no join back needed.
+    score(lang) sums the profile weight of every token of ``source`` (repeats
+    count).  The highest score wins, ties go to the alphabetically first
+    code, and a text where every score is 0 (or with no tokens) is ``und``
+    with score 0.  Token rows carry only the keys; per-key winners are joined
+    back to ``table``.
     """
-    carried = _carried(texts)
-    tokens = texts.select("_text", *carried, F.explode_outer(language_tokens(F.col(source))).alias("token"))
-    hits = tokens.join(bounded_broadcast(profiles.table), "token", "left")
-    sums = hits.groupBy("_text", "lang").agg(
-        F.sum("weight").alias("_s"), *[F.any_value(c).alias(c) for c in carried]
-    )
-    ranked = F.when(F.col("lang").isNotNull(), F.struct((-F.col("_s")).alias("neg"), F.col("lang")))
-    best = sums.groupBy("_text").agg(
-        F.min_by("lang", ranked).alias("_code"),
-        F.max(F.when(F.col("lang").isNotNull(), F.col("_s"))).alias("_best"),
-        *[F.any_value(c).alias(c) for c in carried],
+    keys = keys or TEXT_KEYS
+    tokens = table.select(*keys, F.explode(language_tokens(F.col(source))).alias("token"))
+    hits = tokens.join(bounded_broadcast(profiles.table), "token")
+    sums = hits.groupBy(*keys, "lang").agg(F.sum("weight").alias("_s"))
+    best = sums.groupBy(*keys).agg(
+        F.min_by("lang", F.struct((-F.col("_s")).alias("neg"), F.col("lang"))).alias("_code"),
+        F.max("_s").alias("_best"),
     )
+    out = table.join(best, keys, "left")
     scored = F.coalesce(F.col("_best"), F.lit(0)) > 0
-    return best.select(
-        "_text",
-        *carried,
-        F.when(scored, F.col("_code")).otherwise(F.lit("und")).alias("SourceLanguageCode"),
-        F.when(scored, F.col("_best")).otherwise(F.lit(0)).cast("bigint").alias("score"),
-    )
+    return out.withColumns(
+        {
+            "SourceLanguageCode": F.when(scored, F.col("_code")).otherwise(F.lit("und")),
+            "score": F.when(scored, F.col("_best")).otherwise(F.lit(0)).cast("bigint"),
+        }
+    ).drop("_code", "_best")
+
 
+def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles, key: str | None = None) -> DataFrame:
+    """Add ``SourceLanguageCode`` and ``score`` to every row.
 
-def detect_language(df: DataFrame, text: str, profiles: LanguageProfiles) -> DataFrame:
-    """Add ``SourceLanguageCode`` and ``score`` to every row (see ``detect_languages``)."""
+    With a unique row ``key`` (e.g. a document id) rows are scored directly;
+    otherwise each distinct text is scored once and joined back.
+    """
+    if key:
+        return detect_languages(df, profiles, text, [key])
     return attach(df, text, detect_languages(text_table(df, text), profiles))
 
 
@@ -127,41 +135,40 @@ class Translator:
         return cls(mem, glo)
 
 
-def translate_texts(texts: DataFrame, translator: Translator, source: str = "SourceLanguageCode", target: str = "en") -> DataFrame:
-    """Per distinct text with its source language: ``TargetLanguageCode``, ``TranslatedText``.
+def translate_texts(
+    table: DataFrame,
+    translator: Translator,
+    source: str = "SourceLanguageCode",
+    text: str = "_text",
+    keys: list[str] | None = None,
+    target: str = "en",
+) -> DataFrame:
+    """Add ``TargetLanguageCode`` and ``TranslatedText`` to a table with unique ``keys``.
 
     Text in the target language (or ``und``) passes through; otherwise a
     whole-text hit in the translation memory wins; otherwise each white-space
     token is replaced by its glossary translation (looked up in lower case)
     when there is one, and the tokens are joined by single spaces.
     """
-    carried = _carried(texts)
+    keys = keys or TEXT_KEYS
     mem = bounded_broadcast(translator.memory.withColumnsRenamed({"lang": "_mlang", "text": "_mtext", "translation": "_mem"}))
-    looked = texts.join(mem, (F.col(source) == F.col("_mlang")) & (F.col("_text") == F.col("_mtext")), "left").drop(
+    looked = table.join(mem, (F.col(source) == F.col("_mlang")) & (F.col(text) == F.col("_mtext")), "left").drop(
         "_mlang", "_mtext"
     )
     needs_glossary = ~F.col(source).isin(target, "und") & F.col("_mem").isNull()
-    tokens = looked.select(
-        "_text",
-        *carried,
-        "_mem",
-        F.posexplode_outer(F.when(needs_glossary, whitespace_tokens(F.col("_text")))).alias("_pos", "_tok"),
+    tokens = looked.where(needs_glossary).select(
+        *keys, F.col(source).alias("_glang"), F.posexplode(whitespace_tokens(F.col(text))).alias("_pos", "_tok")
     )
     glo = bounded_broadcast(translator.glossary.withColumnsRenamed({"lang": "_glang", "token": "_key", "translation": "_tr"}))
-    swapped = tokens.join(
-        glo, (F.col(source) == F.col("_glang")) & (F.lower(F.col("_tok")) == F.col("_key")), "left"
-    )
-    words = F.array_sort(F.collect_list(F.when(F.col("_tok").isNotNull(), F.struct("_pos", F.coalesce("_tr", "_tok").alias("w")))))
-    rebuilt = swapped.groupBy("_text").agg(
-        F.array_join(F.transform(words, lambda x: x["w"]), " ").alias("_glossed"),
-        F.any_value("_mem").alias("_mem"),
-        *[F.any_value(c).alias(c) for c in carried],
-    )
+    swapped = tokens.withColumn("_key", F.lower("_tok")).join(glo, ["_glang", "_key"], "left")
+    words = F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_tr", "_tok").alias("w"))))
+    rebuilt = swapped.groupBy(*keys).agg(F.array_join(F.transform(words, lambda x: x["w"]), " ").alias("_glossed"))
+    out = looked.join(rebuilt, keys, "left")
     translated = (
-        F.when(F.col(source).isin(target, "und") | F.col(source).isNull(), F.col("_text"))
-        .otherwise(F.coalesce(F.col("_mem"), F.col("_glossed")))
+        F.when(F.col(source).isin(target, "und") | F.col(source).isNull(), F.col(text))
+        .otherwise(F.coalesce(F.col("_mem"), F.col("_glossed"), F.lit("")))
     )
-    return rebuilt.select("_text", *carried, F.lit(target).alias("TargetLanguageCode"), translated.alias("TranslatedText"))
+    return out.withColumns({"TargetLanguageCode": F.lit(target), "TranslatedText": translated}).drop("_mem", "_glossed")
 
 
 def translate(df: DataFrame, text: str, source: str, translator: Translator, target: str = "en") -> DataFrame:
@@ -174,12 +181,13 @@ def translate(df: DataFrame, text: str, source: str, translator: Translator, tar
         df.select(F.col(text).alias("_text"), F.col(source).alias("_src"))
         .where(F.col("_text").isNotNull())
         .distinct()
+        .withColumns({"_h1": F.xxhash64("_text", "_src"), "_h2": F.hash("_text", "_src")})
     )
-    per_pair = translate_texts(pairs, translator, "_src", target)
+    per_pair = translate_texts(pairs, translator, "_src", "_text", TEXT_KEYS, target)
     joined = df.join(
         per_pair, df[text].eqNullSafe(per_pair["_text"]) & df[source].eqNullSafe(per_pair["_src"]), "left"
     )
-    return joined.drop("_text", "_src")
+    return joined.drop("_text", "_src", *TEXT_KEYS)
 
 
 def lexicon_table(lexicon: DataFrame) -> DataFrame:
@@ -211,24 +219,23 @@ def sentiment_columns(p: Column, n: Column, t: Column) -> dict[str, Column]:
     }
 
 
-def score_texts(texts: DataFrame, lexicon: DataFrame, source: str = "_text") -> DataFrame:
-    """Per distinct text: ``Sentiment`` and its four shares, from the ``source`` column.
+def score_texts(table: DataFrame, lexicon: DataFrame, source: str = "_text", keys: list[str] | None = None) -> DataFrame:
+    """Add ``Sentiment`` and its four shares, scoring the ``source`` column.
 
     p and n count tokens of polarity +1 and -1; m = min(p, n).  The shares
     are (p-m)/t, (n-m)/t, (t-p-n)/t and 2m/t over t tokens; an empty text is
     NEUTRAL with Neutral 1.
     """
-    carried = _carried(texts)
-    tokens = texts.select("_text", *carried, F.explode_outer(word_tokens(F.col(source))).alias("token"))
-    tagged = tokens.join(bounded_broadcast(lexicon), "token", "left")
-    counts = tagged.groupBy("_text").agg(
-        F.count("token").alias("_t"),
+    keys = keys or TEXT_KEYS
+    tokens = table.select(*keys, F.explode(word_tokens(F.col(source))).alias("token"))
+    tagged = tokens.join(bounded_broadcast(lexicon), "token")
+    counts = tagged.groupBy(*keys).agg(
         F.count_if(F.col("polarity") == 1).alias("_p"),
         F.count_if(F.col("polarity") == -1).alias("_n"),
-        *[F.any_value(c).alias(c) for c in carried],
     )
-    cols = sentiment_columns(F.col("_p"), F.col("_n"), F.col("_t"))
-    return counts.select("_text", *carried, *[v.alias(k) for k, v in cols.items()])
+    out = table.join(counts, keys, "left").withColumn("_t", F.size(word_tokens(F.col(source))))
+    cols = sentiment_columns(F.coalesce(F.col("_p"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0)), F.col("_t"))
+    return out.withColumns(cols).drop("_p", "_n", "_t")
 
 
 def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
@@ -303,19 +310,24 @@ STEPS = ("language", "translation", "sentiment", "entities")
 
 
 def enrich_texts(texts: DataFrame, resources: EnrichmentResources, steps=STEPS) -> DataFrame:
-    """Run enrichment steps on a table of distinct texts (column ``_text``).
+    """Run enrichment steps on a table of distinct texts (``_text`` with hash keys).
 
-    Sentiment and entities read the **translated** text.  Each step keeps one
-    row per text, so the steps chain without joining back.
+    Sentiment and entities read the **translated** text.  Each step joins its
+    per-text results back to the text table; the table is checkpointed to the
+    shared checkpoint folder between steps, which cuts the lineage (a lost
+    executor recomputes one step, not the chain) and keeps later steps from
+    re-deriving earlier ones.
     """
-    out = texts
+    out = texts.checkpoint()
     needs_translation = any(s in steps for s in ("translation", "sentiment", "entities"))
     if "language" in steps or needs_translation:
-        out = detect_languages(out, resources.profiles)
+        out = detect_languages(out, resources.profiles).checkpoint()
     if needs_translation:
-        out = translate_texts(out, resources.translator)
+        out = translate_texts(out, resources.translator).checkpoint()
     if "sentiment" in steps:
         out = score_texts(out, resources.lexicon, source="TranslatedText")
+        if "entities" in steps:
+            out = out.checkpoint()
     if "entities" in steps:
         out = tag_texts(out, resources.gazetteer, source="TranslatedText")
     return out

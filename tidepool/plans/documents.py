@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.enrich import LanguageProfiles, detect_language, train_language_profiles
+from tidepool.sources.tables import read_table
 from tidepool.session import work_dir
 from tidepool.sinks.tables import write_partitioned_table
 
@@ -19,7 +20,7 @@ PROFILE_TABLE = "nlp.language_profiles"
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return read_table(spark, sf_dir, "documents", spread=True)
 
 
 def split_holdout(docs: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -35,5 +36,5 @@ def language_profile_training(spark: SparkSession, sf_dir: str, top_k: int = 500
     profiles = train_language_profiles(train, "text", "lang", top_k)
     write_partitioned_table(spark, profiles, PROFILE_TABLE, work_dir(spark, "nlp", "language_profiles"), (), "snappy")
     learned = LanguageProfiles.from_table(spark.table(PROFILE_TABLE))
-    predicted = detect_language(held_out.select("doc_id", "text"), "text", learned)
+    predicted = detect_language(held_out.select("doc_id", "text"), "text", learned, key="doc_id")
     return predicted.select("doc_id", F.col("SourceLanguageCode").alias("lang_pred"))

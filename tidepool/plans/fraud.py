@@ -24,6 +24,7 @@ from tidepool.operators.transforms import (
     split_by_time,
     stratified_sample,
 )
+from tidepool.sources.tables import read_table
 from tidepool.session import new_run_dir
 from tidepool.sinks.files import write_named_csv
 
@@ -71,7 +72,7 @@ MODEL_COLUMNS = [
 
 
 def read_txns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/card_txns.parquet")
+    return read_table(spark, sf_dir, "card_txns", spread=True)
 
 
 def typed_txns(txns: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tidepool.operators.nested import (
     is_valid,
     valid_flat_items,
 )
+from tidepool.sources.tables import read_table
 from tidepool.session import new_run_dir, work_dir
 from tidepool.sinks.files import copy_bodies, write_json_documents
 from tidepool.sinks.tables import latest_per_key, upsert_keyed_table
@@ -33,7 +34,7 @@ ORDER_COLUMNS = ["_landed_at", "_file_name", "_position"]
 
 
 def read_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/movie_files.parquet")
+    return read_table(spark, sf_dir, "movie_files", spread=True)
 
 
 def parsed_files(files: DataFrame) -> DataFrame:

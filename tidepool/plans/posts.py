@@ -23,6 +23,7 @@ from tidepool.operators.posts import (
     project_realtime_posts,
     project_search_posts,
 )
+from tidepool.sources.tables import read_table
 from tidepool.session import new_run_dir, work_dir
 from tidepool.streaming.records import publish_records
 
@@ -33,7 +34,7 @@ SEQ_WIDTH = 64
 
 
 def read_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{sf_dir}/post_records.parquet")
+    return read_table(spark, sf_dir, "post_records", spread=True)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

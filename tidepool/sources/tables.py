@@ -15,8 +15,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     already arrive in many partitions and are read as they are.
     """
     df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Redistribute ``df`` over all cores when it arrives in fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
     return df
