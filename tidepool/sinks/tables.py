@@ -109,6 +109,14 @@ def rebuild_table(
     return out.limit(preview)
 
 
+def preview_table(spark: SparkSession, table: str, n: int = 10, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows of a table; in a fixed order when ``order_by`` is given."""
+    out = spark.table(table)
+    if order_by:
+        out = out.orderBy(*order_by)
+    return out.limit(n)
+
+
 def describe_table(spark: SparkSession, table: str) -> DataFrame:
     """Columns of a catalog table, as ``DESCRIBE TABLE`` reports them."""
     return spark.sql(f"DESCRIBE TABLE {quoted(table)}")

@@ -82,3 +82,24 @@ def scan_json_records(spark: SparkSession, path: str, fields: list[str] | None =
     for f in fields or []:
         out = out.withColumn(f, F.get_json_object(F.col("object"), f"$.{f}"))
     return out
+
+
+def scan_json_document(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """Rows of whole-file JSON documents: a bare array, or an array under ``root``.
+
+    Each file is read whole (``wholetext``) and parsed once into a VARIANT;
+    its items are exploded with their position, so the order inside a file is
+    kept for later "last one wins" decisions.  Returns ``file_name``,
+    ``landed_at`` (the file's modification time), ``position`` and ``item``
+    (a VARIANT).  Files that are not such a document yield no rows; use
+    ``tidepool.operators.nested.document_items`` on the raw rows to report them.
+    """
+    from tidepool.operators.nested import document_items, explode_items
+
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+    docs = document_items(files, "body", root or "movies")
+    return explode_items(docs, ["file_name", "landed_at"]).withColumnRenamed("_item", "item")

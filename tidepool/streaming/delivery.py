@@ -218,3 +218,34 @@ def upsert_stream(
     ).start()
     query.awaitTermination()
     return query
+
+
+def ingest_new_files(
+    spark: SparkSession,
+    source: str,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    fmt: str = "text",
+    whole_files: bool = True,
+    available_now: bool = True,
+    interval_s: int = 60,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Process every file as it lands under ``source``, exactly once per file.
+
+    Files already processed are recorded in the checkpoint, so a rerun with
+    no new files does nothing and a restart resumes with the next file.
+    ``process(batch, batch_id)`` receives the new files' rows (for text,
+    one row per whole file with its path) and must be idempotent per batch.
+    """
+    reader = spark.readStream.format(fmt)
+    if fmt == "text" and whole_files:
+        reader = reader.option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.load(source).withColumn("file_name", F.col("_metadata.file_path"))
+    query = _trigger(
+        stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), available_now, interval_s
+    ).start()
+    query.awaitTermination()
+    return query

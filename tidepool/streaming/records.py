@@ -92,3 +92,23 @@ def to_envelopes(records: DataFrame, record_id: str = "sequence_number", data: s
     return records.select(
         F.col(record_id).alias("recordId"), _strip_line_breaks(F.base64(F.col(data))).alias("data")
     )
+
+
+def replay_records(
+    spark: SparkSession, path: str, shard: int, start: str | None = None, seq_width: int = 64
+) -> DataFrame:
+    """A stream of one shard's records from sequence number ``start`` (inclusive).
+
+    ``start=None`` means LATEST: only records numbered above the shard's
+    highest sequence number when the replay begins.  Sequence numbers are
+    compared as integers.
+    """
+    static = spark.read.parquet(path)
+    key = F.lpad(F.col("sequence_number").cast("string"), seq_width, "0")
+    if start is None:
+        top = static.where(F.col("shard_id") == shard).agg(F.max(key).alias("m")).first()["m"]
+        bound = key > F.lit(top) if top is not None else F.lit(True)
+    else:
+        bound = key >= F.lpad(F.lit(str(start)), seq_width, "0")
+    stream = spark.readStream.schema(static.schema).parquet(path)
+    return stream.where((F.col("shard_id") == shard) & bound)
