@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.operators.transforms import q
@@ -34,7 +34,7 @@ def _reason(rule: ColumnRule, kind: str, default: str) -> str:
     return rule.reasons.get(kind, default)
 
 
-def constraint_reasons(df: DataFrame, rules: Sequence[ColumnRule], primary_key: str | None = None) -> Column:
+def constraint_reasons(rules: Sequence[ColumnRule], duplicate: Column | None = None) -> Column:
     """A sorted array of distinct reasons why a row is refused (empty if none)."""
     checks: list[Column] = []
     for rule in rules:
@@ -52,27 +52,39 @@ def constraint_reasons(df: DataFrame, rules: Sequence[ColumnRule], primary_key:
             checks.append(
                 F.when(F.length(c) > rule.max_length, F.lit(_reason(rule, "length", f"{rule.name}_too_long")))
             )
-    if primary_key:
-        checks.append(F.when(duplicate_key_count(df, primary_key) > 1, F.lit("duplicate_id")))
+    if duplicate is not None:
+        checks.append(F.when(duplicate, F.lit("duplicate_id")))
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
 
 
-def duplicate_key_count(df: DataFrame, key: str) -> Column:
-    """Rows sharing this row's non-null key.
+def with_key_counts(df: DataFrame, key: str) -> DataFrame:
+    """Add ``_key_rows``: how many rows share this row's non-null key.
 
-    The window is partitioned by the key; rows whose key is NULL are spread
-    by a hash of their content instead, so they never pile up in one task.
+    Counts come from an aggregate with a map-side partial step, joined back
+    on the key; AQE splits the partition of a key that holds a large share of
+    the rows.  Rows with a NULL key skip the join (they would otherwise all
+    meet in one task) and get NULL.
     """
     k = F.col(q(key))
-    spread = F.when(k.isNull(), F.xxhash64(*[F.col(q(c)) for c in df.columns]))
-    return F.when(k.isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(k, spread)))
+    counts = df.where(k.isNotNull()).groupBy(k.alias("_key")).agg(F.count(F.lit(1)).alias("_key_rows"))
+    keyed = df.where(k.isNotNull()).join(counts, k == F.col("_key"), "left").drop("_key")
+    unkeyed = df.where(k.isNull()).withColumn("_key_rows", F.lit(None).cast("bigint"))
+    return keyed.unionByName(unkeyed)
 
 
 def enforce_constraints(
     df: DataFrame, rules: Sequence[ColumnRule], primary_key: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """(accepted, refused); refused rows carry a ``reasons`` array."""
-    checked = df.withColumn("reasons", constraint_reasons(df, rules, primary_key))
+    """(accepted, refused); refused rows carry a ``reasons`` array.
+
+    With a ``primary_key``, a key held by more than one row refuses all of
+    its rows.
+    """
+    if primary_key:
+        counted = with_key_counts(df, primary_key)
+        checked = counted.withColumn("reasons", constraint_reasons(rules, F.col("_key_rows") > 1)).drop("_key_rows")
+    else:
+        checked = df.withColumn("reasons", constraint_reasons(rules))
     accepted = checked.where(F.size("reasons") == 0).drop("reasons")
     refused = checked.where(F.size("reasons") > 0)
     return accepted, refused

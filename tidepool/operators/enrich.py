@@ -370,9 +370,11 @@ def train_language_profiles(docs: DataFrame, text: str, label: str, top_k: int =
     Tokens are counted per language (a word count with map-side partial
     aggregation).  A token's weight in a language grows with how frequent it
     is there and how specific it is to that language:
-    ``round(10000 * p(t|l)^2 / sum_l' p(t|l'))``.  Each language keeps its
-    ``top_k`` heaviest tokens, so the profile size is fixed by ``top_k``
-    whatever the corpus size.
+    ``round(10000 * p(t|l)^2 / sum_l' p(t|l'))``.  Language totals are one
+    row per language (broadcast); the per-token sums are an aggregate over
+    the token.  Each language keeps its ``top_k`` heaviest tokens, picked with
+    a per-partition top-k before the shuffle, so the profile size is fixed by
+    ``top_k`` whatever the corpus size.
     """
     from pyspark.sql import Window
 
@@ -380,10 +382,12 @@ def train_language_profiles(docs: DataFrame, text: str, label: str, top_k: int =
         F.col(label).alias("lang"), F.explode(language_tokens(F.col(text))).alias("token")
     )
     counts = tokens.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"))
-    per_lang = Window.partitionBy("lang")
-    per_token = Window.partitionBy("token")
-    shares = counts.withColumn("p", F.col("n") / F.sum("n").over(per_lang))
-    weighted = shares.withColumn("w", F.round(F.lit(10000.0) * F.col("p") * F.col("p") / F.sum("p").over(per_token)))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    shares = counts.join(bounded_broadcast(totals), "lang").withColumn("p", F.col("n") / F.col("total"))
+    spread = shares.groupBy("token").agg(F.sum("p").alias("p_all"))
+    weighted = shares.join(spread, "token").withColumn(
+        "w", F.round(F.lit(10000.0) * F.col("p") * F.col("p") / F.col("p_all"))
+    )
     ranked = weighted.withColumn(
         "_r", F.row_number().over(Window.partitionBy("lang").orderBy(F.col("w").desc(), F.col("token")))
     )
