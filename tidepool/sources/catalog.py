@@ -61,12 +61,48 @@ def crawl_to_catalog(
     return full, schema
 
 
+def read_first_lines(spark: SparkSession, files: list[str], limit: int = 1 << 20) -> DataFrame:
+    """``(path, header)``: the first line of every file, read on the executors.
+
+    Only the head of each file is read (up to the first line break, at most
+    ``limit`` bytes), through the pyarrow file system of the path's scheme.
+    """
+    paths = spark.createDataFrame([(f,) for f in files], "path string")
+
+    def first_lines(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        for batch in batches:
+            heads = []
+            for uri in batch.column(0).to_pylist():
+                if uri.startswith("file:"):
+                    filesystem, local = pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+                elif "://" not in uri:
+                    filesystem, local = pafs.LocalFileSystem(), uri
+                else:
+                    filesystem, local = pafs.FileSystem.from_uri(uri)
+                buf = b""
+                with filesystem.open_input_stream(local) as stream:
+                    while b"\n" not in buf and len(buf) < limit:
+                        chunk = stream.read(65536)
+                        if not chunk:
+                            break
+                        buf += chunk
+                heads.append(buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(heads, pa.string())], names=["path", "header"])
+
+    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism))
+    return paths.repartition(parts).mapInArrow(first_lines, "path string, header string")
+
+
 def group_files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """CSV files under ``path`` grouped by their exact header line."""
-    groups: dict[str, list[str]] = {}
-    for f in fs.list_files(spark, path):
-        groups.setdefault(fs.read_first_line(spark, f), []).append(f)
-    return groups
+    files = fs.list_files(spark, path)
+    if not files:
+        return {}
+    heads = read_first_lines(spark, files).groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return {r["header"]: list(r["paths"]) for r in heads.collect()}
 
 
 def recrawl_evolve_schema(
