@@ -85,3 +85,7 @@ def test_distinct_tails_within_five_percent(spark, sf001):
         carrier, tails, legs = exact[r.carrier]
         assert r.legs == legs
         assert abs(r.tails - tails) <= 0.05 * tails
+
+
+def test_carrier_delay_causes(spark, sf001):
+    assert rows_of(flights.carrier_delay_causes(spark, sf001)) == sql_rows(sf001, flights.CARRIER_DELAY_CAUSES_SQL)

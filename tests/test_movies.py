@@ -149,3 +149,19 @@ def test_copy_manifest_and_bytes(spark, sf001, files, tmp_out):
         assert manifest[f["file_name"]] == (len(data), hashlib.sha256(data).hexdigest())
         with open(f"{tmp_out}/files/{f['file_name']}", "rb") as fh:
             assert fh.read() == data
+
+
+def test_genre_summary(spark, sf001, files):
+    per_genre: dict = {}
+    for item in latest_items(files).values():
+        for g in set(item["info"]["genres"] or []):
+            if g is None:
+                continue
+            items, years, ranks = per_genre.setdefault(g, [0, set(), []])
+            per_genre[g][0] += 1
+            years.add(item["year"])
+            if item["info"]["rank"] is not None:
+                ranks.append(item["info"]["rank"])
+    want = {g: (n, len(ys), round(sum(rs) / len(rs), 9) if rs else None) for g, (n, ys, rs) in per_genre.items()}
+    got = {r.genre: (r["items"], r.years, round(r.mean_rank, 9) if r.mean_rank is not None else None) for r in movies.genre_summary(spark, sf001).collect()}
+    assert got == want

@@ -142,3 +142,15 @@ def test_publish_numbers_each_shard_densely(spark, sf001, tmp_out, expected):
     first_max = {s: max(v) for s, v in by_shard.items()}
     for s, v in first_max.items():
         assert min(r.sequence_number for r in again if r.shard_id == s) == v + 1
+
+
+def test_hashtag_counts(spark, sf001, expected):
+    import re
+
+    mentions, with_tag = Counter(), Counter()
+    for r in expected:
+        tags = re.findall(r"(?<!\w)#\w+", r["text"].lower())
+        mentions.update(tags)
+        with_tag.update(set(tags))
+    got = {r.hashtag: (r.mentions, r.posts) for r in posts.hashtag_counts(spark, sf001).collect()}
+    assert got == {t: (mentions[t], with_tag[t]) for t in mentions}

@@ -302,3 +302,39 @@ DISTINCT_TAILS_EXACT_SQL = f"""
 SELECT {_UNQUOTE.format(c='uniquecarrier')} AS carrier, COUNT(DISTINCT tailnum) AS tails, COUNT(*) AS legs
 FROM flight_legs WHERE tailnum IS NOT NULL AND tailnum NOT IN ('', '0', 'NA') GROUP BY 1
 """
+
+
+def carrier_delay_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delay minutes per carrier and cause, and the legs reporting any cause.
+
+    Carriers are compared on what drives their late arrivals; a hub or a
+    large carrier is summed in every partition before its rows meet.
+    """
+    names = ["carrier_min", "weather_min", "nas_min", "security_min", "late_aircraft_min"]
+    legs = read_legs(spark, sf_dir).select(carrier().alias("carrier"), *[integer_text(c).alias(c) for c in CAUSE_COLUMNS])
+    any_cause = F.lit(False)
+    for c in CAUSE_COLUMNS:
+        any_cause = any_cause | F.col(c).isNotNull()
+    return (
+        legs.where(F.col("carrier").isNotNull())
+        .groupBy("carrier")
+        .agg(
+            F.count(F.lit(1)).alias("legs"),
+            F.count_if(any_cause).alias("legs_with_cause"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(n) for c, n in zip(CAUSE_COLUMNS, names)],
+        )
+    )
+
+
+CARRIER_DELAY_CAUSES_SQL = f"""
+SELECT {_UNQUOTE.format(c='uniquecarrier')} AS carrier, COUNT(*) AS legs,
+       COUNT(*) FILTER (WHERE {_int('carrierdelay')} IS NOT NULL OR {_int('weatherdelay')} IS NOT NULL
+                          OR {_int('nasdelay')} IS NOT NULL OR {_int('securitydelay')} IS NOT NULL
+                          OR {_int('lateaircraftdelay')} IS NOT NULL) AS legs_with_cause,
+       COALESCE(SUM({_int('carrierdelay')}), 0) AS carrier_min,
+       COALESCE(SUM({_int('weatherdelay')}), 0) AS weather_min,
+       COALESCE(SUM({_int('nasdelay')}), 0) AS nas_min,
+       COALESCE(SUM({_int('securitydelay')}), 0) AS security_min,
+       COALESCE(SUM({_int('lateaircraftdelay')}), 0) AS late_aircraft_min
+FROM flight_legs WHERE uniquecarrier IS NOT NULL GROUP BY 1
+"""

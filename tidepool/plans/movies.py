@@ -204,3 +204,18 @@ def ingest_landed_files(spark: SparkSession, landing: str, run: str, table: str
     )
     query.awaitTermination()
     return spark.table(table).select(*MOVIE_COLUMNS) if spark.catalog.tableExists(table) else None
+
+
+def genre_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per genre of the keyed movie table: items, distinct release years and mean rank.
+
+    Each item counts once per distinct genre it lists.
+    """
+    rows = keyed_rows(read_files(spark, sf_dir)).select(
+        F.explode(F.array_distinct("genres")).alias("genre"), "year", "rank"
+    )
+    return rows.where(F.col("genre").isNotNull()).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct("year").alias("years"),
+        F.avg("rank").alias("mean_rank"),
+    )

@@ -250,3 +250,23 @@ WITH s AS (SELECT MIN(sequence_number) AS start FROM post_records
 SELECT ROW_NUMBER() OVER (ORDER BY sequence_number) AS ordinal, sequence_number, partition_key, arrival_ts, data
 FROM post_records, s WHERE shard_id = 1 AND sequence_number >= s.start
 """
+
+
+HASHTAG = "#[\\p{L}\\p{N}_]+"
+
+
+def hashtag_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hashtags of the projected posts, case-folded: mentions and posts using each.
+
+    A hashtag is ``#`` followed by letters, digits or underscores, not glued
+    to a preceding letter, digit or underscore.  These are the keywords a
+    search-mode capture would ask for.
+    """
+    tags = F.regexp_extract_all(F.lower(F.col("text")), F.lit("(?<![\\p{L}\\p{N}_])" + HASHTAG), 0)
+    posts = realtime_projection(spark, sf_dir).select(tags.alias("tags"))
+    per_tag = F.transform(
+        F.array_distinct(F.col("tags")),
+        lambda t: F.struct(t.alias("hashtag"), F.size(F.filter(F.col("tags"), lambda x: x == t)).alias("n")),
+    )
+    rows = posts.select(F.explode(per_tag).alias("e")).select("e.hashtag", "e.n")
+    return rows.groupBy("hashtag").agg(F.sum("n").cast("bigint").alias("mentions"), F.count(F.lit(1)).alias("posts"))
