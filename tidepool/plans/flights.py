@@ -7,6 +7,8 @@ Input ``flight_legs`` is one row per leg as a header-read CSV export gives it:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tidepool.sinks.tables import (
 from tidepool.sources.catalog import crawl_to_catalog, scan_external_parquet
 from tidepool.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FLIGHT_COLUMNS = [
     "year", "month", "dayofmonth", "dayofweek", "deptime", "crsdeptime", "arrtime", "crsarrtime",
     "uniquecarrier", "flightnum", "tailnum", "actualelapsedtime", "crselapsedtime", "airtime",
@@ -137,10 +141,11 @@ def warehouse_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Truncate-and-load every leg into the typed 29-column warehouse table."""
     rows = typed_legs(read_legs(spark, sf_dir))
     create_table_if_absent(spark, WAREHOUSE_TABLE, WAREHOUSE_DDL, work_dir(spark, "warehouse", "flight_legs"))
-    declared = spark.table(WAREHOUSE_TABLE).schema
-    if [f.name for f in declared.fields] != rows.columns:
+    declared = [(f.name, f.dataType) for f in spark.table(WAREHOUSE_TABLE).schema.fields]
+    if declared != [(f.name, f.dataType) for f in rows.schema.fields]:
         raise ValueError("rows do not match the declared warehouse table")
-    truncate_and_load(spark, rows, WAREHOUSE_TABLE)
+    loaded = truncate_and_load(spark, rows, WAREHOUSE_TABLE)
+    log.info("warehouse load: %s rows loaded into %s", loaded, WAREHOUSE_TABLE)
     return spark.table(WAREHOUSE_TABLE)
 
 
