@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of, sql_rows
+from tests.conftest import data_dir, rows_of, sql_rows
 from tidepool.operators.transforms import split_by_time
 from tidepool.plans import contacts, forecast, fraud
 
@@ -30,8 +30,10 @@ from tidepool.plans import contacts, forecast, fraud
         (contacts.rejected_rows, contacts.REJECTED_ROWS_SQL),
     ],
 )
-def test_matches_sql(spark, sf001, query, sql):
-    assert rows_of(query(spark, sf001)) == sql_rows(sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, scale, query, sql):
+    tables = data_dir(scale)
+    assert rows_of(query(spark, tables)) == sql_rows(tables, sql)
 
 
 def test_scoring_sample_sizes_and_stability(spark, sf001):

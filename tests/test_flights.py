@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows_of, sql_rows
+from tests.conftest import data_dir, rows_of, sql_rows
 from tidepool.functions.parsing import integer_text, strip_wrapping_quotes
 from tidepool.plans import flights
 from tidepool.sources.csv import infer_text_schema
@@ -25,8 +25,10 @@ from tidepool.sources.csv import infer_text_schema
         (flights.table_preview, flights.TABLE_PREVIEW_SQL),
     ],
 )
-def test_matches_sql(spark, sf001, query, sql):
-    assert rows_of(query(spark, sf001)) == sql_rows(sf001, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, scale, query, sql):
+    tables = data_dir(scale)
+    assert rows_of(query(spark, tables)) == sql_rows(tables, sql)
 
 
 def test_reruns_replace_tables(spark, sf0001):

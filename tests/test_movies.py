@@ -9,6 +9,8 @@ from collections import Counter
 
 import pytest
 
+from tests.conftest import data_dir
+
 from tests.post_reference import load
 from tidepool.plans import movies
 
@@ -54,6 +56,12 @@ def flat(item) -> tuple:
     )
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    """The jobs are checked on the regular tables and on the copy with nulls and repeated keys."""
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
 def files(sf001):
     return load(sf001, "movie_files")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests import post_reference as ref
-from tests.conftest import normalise
+from tests.conftest import data_dir, normalise
 from tidepool.plans import posts
 
 
@@ -15,6 +15,12 @@ def bag(rows, cols):
     return Counter(tuple(normalise(r[c]) for c in cols) for r in rows)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request):
+    """The jobs are checked on the regular tables and on the copy with nulls and repeated keys."""
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
 def expected(sf001):
     rows = ref.projected(sf001)
