@@ -98,3 +98,28 @@ def test_end_to_end_rejects_unknown_mode(spark, sf001):
 
     with pytest.raises(ValueError):
         streams.post_stream_end_to_end(spark, sf001, mode="batch")
+
+
+def test_replay_reads_one_shard_from_a_start(spark, tmp_out):
+    from tidepool.streaming.records import publish_records, replay_records
+
+    # Made-up records keyed by invented handles.
+    rows = [(f"user{i % 7}", f'{{"n": {i}}}', i) for i in range(200)]
+    df = spark.createDataFrame(rows, "key string, payload string, ord int")
+    published = publish_records(spark, df, f"{tmp_out}/stream", "key", "payload", [F.col("ord")]).collect()
+    shard = published[0].shard_id
+    mine = sorted(r.sequence_number for r in published if r.shard_id == shard)
+    start = mine[len(mine) // 2]
+    query = (
+        replay_records(spark, f"{tmp_out}/stream", shard, str(start))
+        .writeStream.format("memory").queryName("replayed").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    got = sorted(r.sequence_number for r in spark.table("replayed").collect())
+    assert got == [n for n in mine if n >= start]
+    latest = (
+        replay_records(spark, f"{tmp_out}/stream", shard, None)
+        .writeStream.format("memory").queryName("latest").trigger(availableNow=True).start()
+    )
+    latest.awaitTermination()
+    assert spark.table("latest").count() == 0

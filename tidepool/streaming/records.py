@@ -36,7 +36,9 @@ def publish_records(
 
     The shard is derived from the key; within each shard records are numbered
     1, 2, 3... in ``order``, continuing after the shard's last number already
-    in the table.  Returns the records appended by this call.
+    in the table.  The table is partitioned by shard, so finding a shard's
+    last number and replaying one shard read only that shard's files.
+    Returns the records appended by this call.
     """
     routed = df.withColumn("shard_id", shard_of(F.col(key), shards))
     offsets = None
@@ -46,7 +48,7 @@ def publish_records(
     out = numbered.select(
         "shard_id", "sequence_number", F.col(key).alias("partition_key"), F.col(payload).alias("data")
     ).checkpoint()
-    out.write.mode("append").parquet(path)
+    out.write.mode("append").partitionBy("shard_id").parquet(path)
     return out
 
 
