@@ -83,6 +83,10 @@ def write_partitioned_table(
     version folder.
     """
     version = new_version_dir(location)
+    if partition_by:
+        # Group rows by partition value so each folder gets few, well-sized
+        # files; AQE splits a value that holds a large share of the rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -182,7 +186,7 @@ def upsert_keyed_table(
     affected = existing.join(touched, list(partition_by), "left_semi")
     merged = latest_per_key(affected.unionByName(new), keys, order_by, keep)
     version = new_version_dir(location)
-    merged.write.partitionBy(*partition_by).parquet(version)
+    merged.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(version)
     specs, adds = [], []
     for row in touched.toLocalIterator():
         spec = ", ".join(f"{q(c)}={_partition_literal(row[c])}" for c in partition_by)
