@@ -59,24 +59,3 @@ def whole_token_pattern(keyword: str) -> str:
 def contains_token(text, keyword: str) -> Column:
     """True when ``keyword`` occurs in ``text`` as a whole token, ignoring case."""
     return F.regexp_like(_col(text), F.lit(whole_token_pattern(keyword)))
-
-
-def phrase_pattern(phrases: list[str]) -> str:
-    """One regular expression that finds gazetteer phrases as whole token runs.
-
-    Longer phrases (more words) come first in the alternation, so at a token
-    where several phrases start the longest wins; a match must start after
-    white space (or at the start) and end before white space (or at the end).
-    Words inside a phrase may be separated by any run of white space.
-    """
-    ordered = sorted(set(phrases), key=lambda p: (-len(p.split(" ")), -len(p), p))
-    alts = []
-    for phrase in ordered:
-        words = phrase.split(" ")
-        alts.append((WHITESPACE_CLASS + "+").join(java_quote(w) for w in words))
-    return "(?<!" + NOT_WHITESPACE_CLASS + ")(?:" + "|".join(alts) + ")(?!" + NOT_WHITESPACE_CLASS + ")"
-
-
-def normalise_spaces(c) -> Column:
-    """Collapse every run of white space into one space."""
-    return F.regexp_replace(_col(c), WHITESPACE_CLASS + "+", " ")

@@ -15,12 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import language_tokens, normalise_spaces, phrase_pattern, whitespace_tokens, word_tokens
+from tidepool.functions.text import language_tokens, whitespace_tokens, word_tokens
 
 # Largest lookup table broadcast to every task, in rows.
 MAX_BROADCAST_ROWS = 1_000_000
-# Largest table turned into a literal (gazetteer patterns), in rows.
-MAX_LOOKUP_ENTRIES = 200_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -32,22 +30,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def collect_bounded(df: DataFrame, what: str, bound: int = MAX_LOOKUP_ENTRIES) -> list:
-    """Rows of a lookup table after checking that it has at most ``bound`` rows."""
-    rows = df.limit(bound + 1).collect()
-    if len(rows) > bound:
-        raise ValueError(f"{what} has more than {bound} entries; too large to ship with the plan")
-    return rows
-
-
-def map_literal(pairs: list[tuple]) -> Column:
-    """A MAP literal from (key, value) pairs."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys, values = zip(*pairs)
-    return F.map_from_arrays(F.lit(list(keys)), F.lit(list(values)))
-
-
 # Columns identifying a distinct text by two independent hashes of it, so
 # that token rows carry 12 bytes instead of the whole text.
 TEXT_KEYS = ["_h1", "_h2"]
@@ -245,43 +227,86 @@ def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
 
 @dataclass
 class Gazetteer:
-    """Entity phrases as one matching pattern plus a phrase -> type map."""
+    """Entity phrases ``(phrase, type)``, one row per phrase, and the longest phrase's word count."""
 
-    pattern: str
-    types: Column
+    table: DataFrame
+    max_words: int
 
     @classmethod
     def from_table(cls, gazetteer: DataFrame) -> "Gazetteer":
-        rows = collect_bounded(gazetteer.select("phrase", "type").distinct(), "gazetteer")
-        pairs = {}
-        for r in rows:
-            if r["phrase"] and r["type"] is not None:
-                pairs.setdefault(r["phrase"], r["type"])
-        return cls(phrase_pattern(sorted(pairs)), map_literal(sorted(pairs.items())))
-
-
-def entity_matches(text: Column, gazetteer: Gazetteer) -> Column:
-    """Array of ``struct(text, type)`` for every longest-first, left-to-right match."""
-    found = F.regexp_extract_all(text, F.lit(gazetteer.pattern), 0)
-    return F.transform(
-        found,
-        lambda m: F.struct(
-            normalise_spaces(m).alias("text"), F.try_element_at(gazetteer.types, normalise_spaces(m)).alias("type")
+        clean = (
+            gazetteer.where(F.col("phrase").isNotNull() & (F.col("phrase") != "") & F.col("type").isNotNull())
+            .groupBy("phrase")
+            .agg(F.min("type").alias("type"))
+        )
+        longest = clean.agg(F.max(F.size(F.split("phrase", " "))).alias("m")).first()["m"] or 0
+        return cls(clean, int(longest))
+
+
+ENTITY_TYPE = "array<struct<text:string,type:string>>"
+
+
+def _ngrams(tokens: Column, n: int) -> Column:
+    """``struct(pos, n, phrase)`` for every run of ``n`` consecutive tokens."""
+    return F.when(
+        F.size(tokens) >= n,
+        F.transform(
+            F.sequence(F.lit(0), F.size(tokens) - n),
+            lambda i: F.struct(
+                i.alias("pos"), F.lit(n).alias("n"), F.array_join(F.slice(tokens, i + 1, n), " ").alias("phrase")
+            ),
         ),
-    )
+    ).otherwise(F.array().cast(f"array<struct<pos:int,n:int,phrase:string>>"))
+
+
+def _longest_left_to_right(candidates: Column) -> Column:
+    """Greedy resolution: scanning left to right, take the longest match and skip past it."""
+    start = F.struct(F.lit(0).alias("free"), F.array().cast(ENTITY_TYPE).alias("out"))
+
+    def step(acc: Column, c: Column) -> Column:
+        taken = F.struct(
+            (c["pos"] - c["neg_n"]).alias("free"),
+            F.array_append(acc["out"], F.struct(c["phrase"].alias("text"), c["type"].alias("type"))).alias("out"),
+        )
+        return F.when(c["pos"] >= acc["free"], taken).otherwise(acc)
 
+    return F.aggregate(candidates, start, step, lambda acc: acc["out"])
 
-def tag_texts(texts: DataFrame, gazetteer: Gazetteer, source: str = "_text") -> DataFrame:
-    """Per distinct text: ``Entities`` found in the ``source`` column."""
-    ents = F.when(F.col(source).isNull(), F.array().cast("array<struct<text:string,type:string>>")).otherwise(
-        entity_matches(F.col(source), gazetteer)
+
+def tag_texts(
+    table: DataFrame, gazetteer: Gazetteer, source: str = "_text", keys: list[str] | None = None
+) -> DataFrame:
+    """Add ``Entities``: gazetteer phrases found in ``source``, repeats kept, in order.
+
+    Tokens are maximal runs of non-white-space characters.  Every run of 1 to
+    ``max_words`` consecutive tokens, joined by single spaces, is looked up in
+    the gazetteer with a hash join (broadcast when the gazetteer is within a
+    checked size).  Per text, the candidates are sorted by position and
+    length, and a left-to-right scan keeps the longest phrase at each
+    position and resumes after it.
+    """
+    keys = keys or TEXT_KEYS
+    empty = F.array().cast(ENTITY_TYPE)
+    if gazetteer.max_words == 0:
+        return table.withColumn("Entities", empty)
+    tokens = whitespace_tokens(F.col(source))
+    grams = F.concat(*[_ngrams(tokens, n) for n in range(1, gazetteer.max_words + 1)])
+    found = (
+        table.select(*keys, F.explode(grams).alias("g"))
+        .select(*keys, "g.pos", "g.n", "g.phrase")
+        .join(bounded_broadcast(gazetteer.table), "phrase")
+    )
+    per_text = found.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("pos", (-F.col("n")).alias("neg_n"), "phrase", "type"))).alias("_cands")
     )
-    return texts.withColumn("Entities", ents)
+    resolved = per_text.select(*keys, _longest_left_to_right(F.col("_cands")).alias("_ents"))
+    out = table.join(resolved, keys, "left")
+    return out.withColumn("Entities", F.coalesce(F.col("_ents"), empty)).drop("_ents")
 
 
 def extract_entities(df: DataFrame, text: str, gazetteer: Gazetteer) -> DataFrame:
-    """Add ``Entities``: the matched phrases with their types, repeats kept."""
-    return tag_texts(df, gazetteer, text)
+    """Add ``Entities`` to every row: the matched phrases with their types, repeats kept."""
+    return attach(df, text, tag_texts(text_table(df, text), gazetteer))
 
 
 @dataclass
