@@ -343,3 +343,15 @@ SELECT {_UNQUOTE.format(c='uniquecarrier')} AS carrier, COUNT(*) AS legs,
        COALESCE(SUM({_int('lateaircraftdelay')}), 0) AS late_aircraft_min
 FROM flight_legs WHERE uniquecarrier IS NOT NULL GROUP BY 1
 """
+
+
+def warehouse_load_from_csv(spark: SparkSession, csv_path: str, table: str = WAREHOUSE_TABLE) -> DataFrame:
+    """Load a folder of 29-column flight CSV files (one header line each) in truncate mode."""
+    from tidepool.sources.csv import scan_csv_header
+
+    legs = scan_csv_header(spark, csv_path, multi_line=False).select(*FLIGHT_COLUMNS)
+    rows = typed_legs(legs)
+    create_table_if_absent(spark, table, WAREHOUSE_DDL, work_dir(spark, "warehouse", table.replace(".", "_")))
+    loaded = truncate_and_load(spark, rows, table)
+    log.info("warehouse load from CSV: %s rows loaded into %s", loaded, table)
+    return spark.table(table)
