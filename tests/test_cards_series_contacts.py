@@ -7,7 +7,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, rows_of, sql_rows
 from tidepool.operators.transforms import split_by_time

@@ -237,8 +237,6 @@ def search_capture(
     return kept
 
 
-_PROJ_SQL_NOTE = "Oracle statements for these jobs live in the tests, which build JSON expectations in Python."
-
 STREAM_SHARD_LISTING_SQL = """
 SELECT shard_id, COUNT(*) AS records, MIN(sequence_number) AS first_sequence, MAX(sequence_number) AS last_sequence
 FROM post_records GROUP BY shard_id

@@ -46,20 +46,6 @@ def list_files(spark: SparkSession, path: str, suffix: str | None = None) -> lis
     return sorted(out)
 
 
-def read_first_line(spark: SparkSession, path: str, limit: int = 1 << 20) -> str:
-    """First line of a text file, read as UTF-8 (at most ``limit`` bytes)."""
-    fs, hpath = _fs_and_path(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(
-            spark._jvm.java.io.InputStreamReader(stream, "UTF-8"), 65536
-        )
-        line = reader.readLine()
-        return (line or "")[:limit]
-    finally:
-        stream.close()
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)
