@@ -22,6 +22,7 @@ from tidepool.plans import contacts, forecast, fraud
         (fraud.typed_scan, fraud.TYPED_SCAN_SQL),
         (fraud.fraud_rate_by_category, fraud.FRAUD_RATE_BY_CATEGORY_SQL),
         (fraud.card_daily_spend, fraud.CARD_DAILY_SPEND_SQL),
+        (fraud.category_hour_profile, fraud.CATEGORY_HOUR_PROFILE_SQL),
         (forecast.series_prep, forecast.SERIES_PREP_SQL),
         (forecast.series_since_year, forecast.SERIES_SINCE_YEAR_SQL),
         (forecast.bad_dates, forecast.BAD_DATES_SQL),

@@ -123,3 +123,13 @@ def test_replay_reads_one_shard_from_a_start(spark, tmp_out):
     )
     latest.awaitTermination()
     assert spark.table("latest").count() == 0
+
+
+def test_end_to_end_search_mode_delivers_enriched_posts(spark, sf001):
+    import json
+
+    out = streams.post_stream_end_to_end(spark, sf001, mode="search", keyword=None).collect()
+    want = [p for p in ref.projected(sf001) if p["handle"] is not None]
+    assert len(out) == len(want)
+    record = json.loads(out[0].data)
+    assert {"handle", "text", "day", "SourceLanguageCode", "TranslatedText", "Sentiment", "Entities"} <= set(record)

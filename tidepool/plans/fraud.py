@@ -258,3 +258,31 @@ WITH t AS (SELECT trans_num, ANY_VALUE(cc_num) AS cc_num, ANY_VALUE(CAST({_TS} A
            FROM card_txns WHERE {_TS} IS NOT NULL GROUP BY trans_num)
 SELECT cc_num, day, COUNT(*) AS txns, SUM(amt) AS spend FROM t GROUP BY cc_num, day
 """
+
+
+def category_hour_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transactions, frauds and fraud rate per merchant category and hour of day.
+
+    Each distinct transaction counts once; transactions with an unreadable
+    time, a NULL category or a label other than 0/1 are left out.
+    """
+    txns = read_txns(spark, sf_dir).where(F.col("is_fraud").isin(0, 1)).select(
+        "trans_num", "category", F.hour(parse_timestamp("trans_date_trans_time", TIME_FORMAT)).alias("hour"), "is_fraud"
+    )
+    once = txns.where(F.col("hour").isNotNull() & F.col("category").isNotNull()).groupBy(
+        "category", "hour", "trans_num"
+    ).agg(F.max("is_fraud").alias("is_fraud"))
+    return (
+        once.groupBy("category", "hour")
+        .agg(F.count(F.lit(1)).alias("txns"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+        .withColumn("fraud_rate", F.col("frauds") / F.col("txns"))
+    )
+
+
+CATEGORY_HOUR_PROFILE_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_num, category, hour({_TS}) AS hour, is_fraud FROM card_txns
+           WHERE is_fraud IN (0, 1) AND {_TS} IS NOT NULL AND category IS NOT NULL)
+SELECT category, hour, COUNT(*) AS txns, COUNT(*) FILTER (WHERE is_fraud = 1) AS frauds,
+       COUNT(*) FILTER (WHERE is_fraud = 1) / COUNT(*) AS fraud_rate
+FROM t GROUP BY category, hour
+"""
