@@ -91,3 +91,29 @@ def test_distinct_tails_within_five_percent(spark, sf001):
 
 def test_carrier_delay_causes(spark, sf001):
     assert rows_of(flights.carrier_delay_causes(spark, sf001)) == sql_rows(sf001, flights.CARRIER_DELAY_CAUSES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_schema_crawl_matches_python(spark, scale):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from tests.conftest import data_dir
+
+    tables = data_dir(scale)
+    table = pq.read_table(f"{tables}/flight_legs.parquet")
+    want = []
+    for position, name in enumerate(table.column_names, start=1):
+        values = [v for v in table.column(name).to_pylist() if v is not None]
+        if not values:
+            kind = "string"
+        elif all(re.fullmatch(r"-?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in values):
+            kind = "bigint"
+        elif all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in values):
+            kind = "double"
+        else:
+            kind = "string"
+        want.append((position, name, kind))
+    assert [tuple(r) for r in flights.schema_crawl(spark, tables).collect()] == want
+    assert spark.catalog.tableExists("crawl_db.raw_flight_legs")
