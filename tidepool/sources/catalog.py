@@ -153,6 +153,13 @@ def recrawl_evolve_schema(
         selects.append(f"SELECT {', '.join(exprs)} FROM {quoted(part)}")
     spark.sql(f"DROP VIEW IF EXISTS {quoted(table)}")
     spark.sql(f"CREATE VIEW {quoted(table)} AS " + " UNION ALL ".join(selects))
+    # Header groups whose files have vanished leave the catalog (their files,
+    # if any remain, are not touched).
+    db, name = table.split(".") if "." in table else (None, table)
+    current = {part.split(".")[-1] for part, _ in readers}
+    for t in spark.catalog.listTables(db) if db else spark.catalog.listTables():
+        if t.name.startswith(f"{name}__files") and t.name not in current:
+            spark.sql(f"DROP TABLE IF EXISTS {quoted((db + '.' if db else '') + t.name)}")
     return spark.table(table)
 
 
