@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import language_tokens, whitespace_tokens, word_tokens
+from tidepool.operators.transforms import evaluate_once
 
 # Largest lookup table broadcast to every task, in rows.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -289,10 +290,13 @@ def tag_texts(
     empty = F.array().cast(ENTITY_TYPE)
     if gazetteer.max_words == 0:
         return table.withColumn("Entities", empty)
-    tokens = whitespace_tokens(F.col(source))
+    # The token array is computed once per text; the n-gram lambdas read it
+    # many times and must not re-run the tokenizer.
+    tokenized = evaluate_once(table.select(*keys, F.col(source).alias("_src")), "_toks", whitespace_tokens(F.col("_src")))
+    tokens = F.col("_toks")
     grams = F.concat(*[_ngrams(tokens, n) for n in range(1, gazetteer.max_words + 1)])
     found = (
-        table.select(*keys, F.explode(grams).alias("g"))
+        tokenized.select(*keys, F.explode(grams).alias("g"))
         .select(*keys, "g.pos", "g.n", "g.phrase")
         .join(bounded_broadcast(gazetteer.table), "phrase")
     )
