@@ -147,3 +147,10 @@ def test_json_document_files_and_copies(spark, tmp_out):
     for n in manifest:
         with open(f"{tmp_out}/copy/{n}", "rb") as fh, open(f"{tmp_out}/docs/{n}", "rb") as src:
             assert fh.read() == src.read()
+
+
+def test_keyed_upsert_with_empty_batch_changes_nothing(spark, tmp_out):
+    first = spark.createDataFrame([(2000, "A", "x", 1)], "year int, title string, v string, o int")
+    upsert_keyed_table(spark, first, "kv.empty_batch", f"{tmp_out}/t", ["year", "title"], ["o"], ["year"])
+    upsert_keyed_table(spark, first.where(F.lit(False)), "kv.empty_batch", f"{tmp_out}/t", ["year", "title"], ["o"], ["year"])
+    assert [tuple(r) for r in spark.table("kv.empty_batch").select("year", "title", "v", "o").collect()] == [(2000, "A", "x", 1)]

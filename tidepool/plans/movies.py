@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.nested import (
@@ -23,7 +23,7 @@ from tidepool.operators.nested import (
     valid_flat_items,
 )
 from tidepool.sources.tables import read_table
-from tidepool.session import new_run_dir, work_dir
+from tidepool.session import dataset_tag, new_run_dir, work_dir
 from tidepool.sinks.files import copy_bodies, write_json_documents
 from tidepool.sinks.tables import latest_per_key, upsert_keyed_table
 
@@ -64,24 +64,27 @@ def load_keyed(spark: SparkSession, files: DataFrame, table: str, location: str,
     """Upsert the valid items of ``files`` into the keyed table; returns the table.
 
     Invalid items and unparseable files are written to ``quarantine``; the
-    number of items put is observed during the write and logged.
+    upsert logs the number of items put.
     """
     ok, _ = movie_items(files)
     if quarantine:
         rejected_items(files).write.parquet(quarantine)
-    obs = Observation("movie_items")
     upsert_keyed_table(
-        spark, ok.observe(obs, F.count(F.lit(1)).alias("items")), table, location,
-        keys=["year", "title"], order_by=ORDER_COLUMNS, partition_by=["year"],
+        spark, ok, table, location, keys=["year", "title"], order_by=ORDER_COLUMNS, partition_by=["year"]
     )
-    log.info("movie items put: %s", obs.get.get("items"))
     return spark.table(table)
 
 
 def keyed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Flatten every landed file and upsert its items by (year, title)."""
+    """Flatten every landed file and upsert its items by (year, title).
+
+    The keyed table belongs to the landed files' dataset
+    (``movies.items_<dataset>``): it is created on the first run and later
+    runs upsert into it.
+    """
+    tag = dataset_tag(sf_dir)
     table = load_keyed(
-        spark, read_files(spark, sf_dir), MOVIES_TABLE, work_dir(spark, "movies", "items"),
+        spark, read_files(spark, sf_dir), f"{MOVIES_TABLE}_{tag}", work_dir(spark, "movies", "items", tag),
         quarantine=new_run_dir(spark, "movies", "quarantine"),
     )
     return table.select(*MOVIE_COLUMNS)

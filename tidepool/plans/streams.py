@@ -22,6 +22,7 @@ from tidepool.streaming.delivery import (
     commit_batch,
     deliver_buffered,
     deliver_with_backup,
+    read_committed,
     read_delivered_index,
     record_stream,
     upsert_stream,
@@ -62,11 +63,12 @@ def delivery_with_backup(spark: SparkSession, sf_dir: str, run: str | None = Non
 
 
 def read_delivery_results(spark: SparkSession, out: str) -> DataFrame:
-    output = spark.read.parquet(f"{out}/output/batch=*").select(
+    output = read_committed(spark, f"{out}/output/batch=*", "sequence_number string").select(
         "sequence_number", F.lit("output").alias("destination"), F.lit(None).cast("string").alias("error_type")
     )
-    errors = spark.read.option("basePath", f"{out}/errors").parquet(f"{out}/errors/batch=*")
-    errors = errors.select("sequence_number", F.lit("error").alias("destination"), F.col("error_type").cast("string"))
+    errors = read_committed(
+        spark, f"{out}/errors/batch=*", "sequence_number string, error_type string", base=f"{out}/errors"
+    ).select("sequence_number", F.lit("error").alias("destination"), F.col("error_type").cast("string"))
     return output.unionByName(errors)
 
 
@@ -147,7 +149,7 @@ def post_stream_end_to_end(
     )
     query.awaitTermination()
     schema = "shard_id int, sequence_number bigint, data string"
-    return spark.read.schema(schema).json(f"{run}/delivered/batch=*")
+    return read_committed(spark, f"{run}/delivered/batch=*", schema, fmt="json")
 
 
 BOUNDED_CAPTURE_SQL = """

@@ -83,6 +83,21 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "tidepool", *parts])
 
 
+def dataset_tag(tables_dir: str) -> str:
+    """A short catalog-safe tag for a folder of input tables.
+
+    Jobs that keep state between runs (keyed tables that later runs upsert
+    into) name that state after the dataset it was built from, so reruns on
+    the same inputs find their table and other datasets never mix into it.
+    """
+    import hashlib
+    import re
+
+    base = re.sub(r"[^0-9A-Za-z]+", "_", tables_dir.rstrip("/").rsplit("/", 1)[-1]).strip("_").lower()
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:8]
+    return f"{base or 'tables'}_{digest}"
+
+
 def new_run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, never-used folder for one run of a job."""
     return work_dir(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")

@@ -13,6 +13,7 @@ it, so
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.transforms import q
 
+log = logging.getLogger(__name__)
+
 # Most distinct partition values one keyed upsert may touch; each touched
 # partition is a catalog call from the driver.
 MAX_TOUCHED_PARTITIONS = 100_000
@@ -169,18 +172,26 @@ def upsert_keyed_table(
     read nor rewritten.  Applying the same input twice leaves the table as it
     was, so a retried batch is harmless.  Returns the table.
     """
-    new = latest_per_key(df, keys, order_by, keep)
+    from pyspark.sql import Observation
+
+    obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
+    new = latest_per_key(df, keys, order_by, keep).observe(obs, F.count(F.lit(1)).alias("rows"))
     if not table_exists(spark, table):
         write_partitioned_table(spark, new, table, location, partition_by, compression="snappy")
+        log.info("%s: %s items put", table, obs.get["rows"])
         return spark.table(table)
     existing = spark.table(table).select(*df.columns)
     if not partition_by:
         merged = latest_per_key(existing.unionByName(new), keys, order_by, keep)
         merged = merged.checkpoint()
+        log.info("%s: %s items put", table, obs.get["rows"])
         write_partitioned_table(spark, merged, table, location, (), compression="snappy")
         return spark.table(table)
     touched = new.select(*[F.col(q(c)) for c in partition_by]).distinct().checkpoint()
     n_touched = touched.count()
+    log.info("%s: %s items put into %s partitions", table, obs.get["rows"], n_touched)
+    if n_touched == 0:
+        return spark.table(table)
     if n_touched > MAX_TOUCHED_PARTITIONS:
         raise ValueError(f"{n_touched} partitions touched; split the batch")
     affected = existing.join(touched, list(partition_by), "left_semi")

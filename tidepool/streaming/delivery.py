@@ -133,9 +133,28 @@ def deliver_buffered(
     return query
 
 
+def read_committed(
+    spark: SparkSession, pattern: str, schema: str, fmt: str = "parquet", base: str | None = None
+) -> DataFrame:
+    """Read committed batch outputs matching ``pattern`` with a known schema.
+
+    A sink that received no rows yet (no committed batch, or batches with no
+    files) reads as an empty DataFrame instead of failing schema inference.
+    """
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
+    try:
+        return reader.format(fmt).load(pattern)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_delivered_index(spark: SparkSession, out: str) -> DataFrame:
     """``(sequence_number, line)`` of everything delivered so far."""
-    return spark.read.parquet(f"{out.rstrip('/')}/batch=*/_index")
+    return read_committed(spark, f"{out.rstrip('/')}/batch=*/_index", "sequence_number string, line string")
 
 
 def read_delivered_lines(spark: SparkSession, out: str) -> DataFrame:
