@@ -221,7 +221,7 @@ def search_capture(
     lo, hi = window
     records = read_records(spark, sf_dir).where(F.col("arrival_ts").between(F.lit(lo), F.lit(hi)))
     project = project_search_posts if mode == "search" else project_realtime_posts
-    kept = filter_keyword(project(records), keyword).persist()
+    kept = filter_keyword(project(records), keyword).checkpoint()
     record = F.to_json(F.struct(*[c for c in kept.columns if c not in ("shard_id", "sequence_number")]), {"ignoreNullFields": "false"})
     publish_records(
         spark,
