@@ -11,7 +11,7 @@ import pytest
 
 from tests.conftest import data_dir
 
-from tests.post_reference import load
+from tests.post_rules import load
 from tidepool.plans import movies
 
 CHECKS = [("year", None), ("title", None), ("info", None), ("genres", "info"), ("directors", "info"), ("actors", "info"), ("rank", "info")]

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests import post_reference as ref
+from tests import post_rules as ref
 from tests.conftest import data_dir, normalise
 from tidepool.plans import posts
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests import post_reference as ref
+from tests import post_rules as ref
 from tidepool.plans import streams
 from tidepool.streaming.delivery import (
     commit_batch,
