@@ -96,3 +96,20 @@ def test_strict_payload_status(spark):
     got = [r[0] for r in df.select(status).collect()]
     assert got == ["ok", "ok", "bad_json", "bad_json", "bad_json", "bad_json", "bad_json", "bad_utf8", "ok", "bad_json"]
     assert df.select(json_object(F.lit('{"k": [1, {"z": null}]}')).isNotNull()).first()[0]
+
+
+def test_named_csv_multi_file_mode(spark, tmp_out):
+    import os
+
+    df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("g"))
+    targets = write_named_csv(spark, df, f"{tmp_out}/many/export.csv", parts=3)
+    names = sorted(f for f in os.listdir(f"{tmp_out}/many") if not f.startswith("."))
+    assert names == ["export-00000.csv", "export-00001.csv", "export-00002.csv"]
+    assert sorted(os.path.basename(t) for t in targets) == names
+    rows = []
+    for n in names:
+        with open(f"{tmp_out}/many/{n}") as fh:
+            lines = fh.read().splitlines()
+        assert lines[0] == "id,g"
+        rows += lines[1:]
+    assert sorted(int(r.split(",")[0]) for r in rows) == list(range(100))
