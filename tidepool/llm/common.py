@@ -46,18 +46,27 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(steps)) < int(steps * max_rows / total))
 
 
+def free_name(columns: Sequence[str], name: str) -> str:
+    """``name``, with as many underscores appended as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def map_texts(
-    docs: DataFrame, columns: Sequence[str], fields: str, scorer: Callable[[list], Sequence[Sequence]]
+    docs: DataFrame, keep: Sequence[str], text: str | Column, fields: str, scorer: Callable[[list], Sequence[Sequence]]
 ) -> DataFrame:
-    """Apply a Python scorer to texts, a few hundred at a time.
+    """Columns ``keep`` of every row, and ``fields`` that a Python scorer finds for its text.
 
-    ``columns`` are the columns to keep followed by the text column.
-    ``scorer`` takes a list of texts and returns one sequence for each of
-    ``fields`` (a DDL string).  Other columns never reach Python.
+    ``fields`` is a DDL string.  ``scorer`` takes a list of texts, a few
+    hundred at a time, and returns one sequence for each field.  Columns not
+    kept never reach Python.
     """
-    kept = docs.select(*columns)
+    text = F.col(f"`{text}`") if isinstance(text, str) else text
+    read_from = docs.select(*(F.col(f"`{c}`") for c in keep), text.alias(free_name(keep, "text")))
     schema = StructType(
-        [StructField(f.name, f.dataType) for f in kept.schema.fields[:-1]] + _parse_datatype_string(fields).fields
+        [StructField(f.name, f.dataType) for f in read_from.schema.fields[:-1]] + _parse_datatype_string(fields).fields
     )
     arrow = to_arrow_schema(schema)
 
@@ -65,9 +74,9 @@ def map_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
-                scores = scorer(part.column(part.num_columns - 1).to_pylist())
-                arrays = [part.column(i).cast(arrow.field(i).type) for i in range(part.num_columns - 1)]
-                arrays += [pa.array(v, arrow.field(len(arrays) + i).type) for i, v in enumerate(scores)]
+                arrays = [part.column(i).cast(arrow.field(i).type) for i in range(len(keep))]
+                scores = scorer(part.column(len(keep)).to_pylist())
+                arrays += [pa.array(v, arrow.field(len(keep) + i).type) for i, v in enumerate(scores)]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
-    return kept.mapInArrow(run, schema)
+    return read_from.mapInArrow(run, schema)

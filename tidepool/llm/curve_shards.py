@@ -68,22 +68,22 @@ def assign_shards(
     ``steps`` are the quantised dimensions, ``order`` the columns that order
     rows within a cell.  Row counts of the shards differ by one at most, and
     a shard covers a run of the curve.  Rows equal in all of ``order`` may
-    swap places.
+    swap places.  Columns named ``shard`` or ``slot`` are replaced.
     """
-    spark = rows.sparkSession
     cell = F.lit(0).cast("long")
     for step in steps:
         cell = cell * (1 << bits) + step
     # The grid has 2 ** (bits * dimensions) rows, whatever the data.
-    grid = hilbert_cells(spark, len(steps), bits)
-    placed = staged(
-        rows.withColumn("_cell", cell).join(F.broadcast(grid.toDF("_cell", "_place")), "_cell").drop("_cell"), "curve"
-    )
+    grid = hilbert_cells(rows.sparkSession, len(steps), bits)
+    kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
+    keys = [F.col(f"`{c}`").alias(f"key{i}") for i, c in enumerate(order)]
+    placed = rows.select(cell.alias("cell"), *keys, F.struct(*kept).alias("row"), F.lit(0).alias("all"))
+    placed = staged(placed.join(F.broadcast(grid), "cell"), "curve")
     total = placed.count()
-    numbered = number_within_groups(placed.withColumn("_all", F.lit(0)), "_all", [F.col("_place"), *map(F.col, order)], "_n")
-    numbered = numbered.withColumn("shard", F.expr(f"int(((_n - 1) * {shards}) div {max(total, 1)})"))
+    numbered = number_within_groups(placed, "all", [F.col(c) for c in ("place", *(f"key{i}" for i in range(len(order))))])
+    numbered = numbered.withColumn("shard", F.expr(f"int(((n - 1) * {shards}) div {max(total, 1)})"))
     first = F.expr(f"(bigint(shard) * {total} + {shards - 1}) div {shards}")
-    return numbered.withColumn("slot", F.col("_n") - 1 - first).drop("_n", "_all", "_place")
+    return numbered.select("row.*", "shard", (F.col("n") - 1 - first).alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:

@@ -15,7 +15,7 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import map_texts, read
+from tidepool.llm.common import free_name, map_texts, read
 
 #: Edits allowed, as a share of an item's characters.
 EDIT_SHARE = 0.08
@@ -103,8 +103,8 @@ def _matcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, in
     return matches
 
 
-def _searched(docs: DataFrame, items: list[tuple[int, str]], keep: list[str], text: str) -> DataFrame:
-    """Columns ``keep`` of every row, and ``hits``."""
+def _searched(docs: DataFrame, items: list[tuple[int, str]], keep: list[str], text: str, hits: str) -> DataFrame:
+    """Columns ``keep`` of every row, and the items it holds in column ``hits``."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
     ready: list[Callable] = []
 
@@ -113,7 +113,7 @@ def _searched(docs: DataFrame, items: list[tuple[int, str]], keep: list[str], te
             ready.append(_matcher(shared.value))
         return [[[{"item_id": i, "distance": d} for i, d in ready[0](t or "")] for t in texts]]
 
-    return map_texts(docs.withColumn("_normal", normal(F.col(text))), [*keep, "_normal"], f"hits {HITS}", scorer)
+    return map_texts(docs, keep, normal(F.col(f"`{text}`")), f"{hits} {HITS}", scorer)
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -132,15 +132,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         f"`{id_column}`", "bigint(null) item_id", "int(null) distance"
     )
     for items in _blocks(_items(benchmark)):
-        hits = _searched(docs, items, [id_column], text)
+        hits = _searched(docs, items, [id_column], text, "hits")
         found = found.unionByName(hits.select(id_column, F.inline("hits")))
     return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
+    hits = free_name(docs.columns, "hits")
     for items in _blocks(_items(benchmark)):
-        docs = _searched(docs, items, docs.columns, text).where(F.size("hits") == 0).drop("hits")
+        docs = _searched(docs, items, docs.columns, text, hits).where(F.size(hits) == 0).drop(hits)
     return docs
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import bounded_sample, fold, map_texts, read
+from tidepool.llm.common import bounded_sample, fold, free_name, map_texts, read
 
 #: Hash buckets of the n-grams, and the lengths of the n-grams.
 BUCKETS = 1 << 16
@@ -148,7 +148,20 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str =
     Ties go to the language whose name sorts first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, [*keep, text], "lang_pred string, score double", lambda texts: predict(shared.value, texts))
+    return map_texts(docs, keep, text, "lang_pred string, score double", lambda texts: predict(shared.value, texts))
+
+
+def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text is in no language: null, empty or without letters.
+
+    A model that has learned no language rejects nothing.
+    """
+    if not model.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = free_name(docs.columns, "found")
+    judged = map_texts(docs, docs.columns, text, f"{found} string", lambda texts: predict(shared.value, texts)[:1])
+    return judged.where(F.col(found) != UNDETERMINED).drop(found)
 
 
 def document_languages(spark: SparkSession, tables_dir: str, max_training_rows: int = 20_000) -> DataFrame:

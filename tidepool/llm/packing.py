@@ -71,7 +71,7 @@ def tokenised_pieces(docs: DataFrame, ranks: bytes, room: int, id_column: str =
         return [rows]
 
     fields = "pieces array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
-    found = map_texts(docs, [id_column, text], fields, scorer)
+    found = map_texts(docs, [id_column], text, fields, scorer)
     return found.select(id_column, F.posexplode("pieces").alias("piece", "p")).select(id_column, "piece", "p.*")
 
 

@@ -142,7 +142,7 @@ def score(docs: DataFrame, model: QualityModel, keep: list[str], text: str = "te
     Null and empty texts are one empty passage and all get the same score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, [*keep, text], "score double", lambda texts: [predict(shared.value, texts)])
+    return map_texts(docs, keep, text, "score double", lambda texts: [predict(shared.value, texts)])
 
 
 def document_quality(spark: SparkSession, tables_dir: str, max_training_rows: int = 6_000) -> DataFrame:

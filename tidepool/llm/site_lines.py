@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import read, staged
+from tidepool.llm.common import free_name, read, staged
 
 
 def _line_key(line: Column) -> Column:
@@ -52,8 +52,9 @@ def drop_boilerplate(
     kept = F.when(
         F.col("b.lines").isNull(), lines
     ).otherwise(F.filter(lines, lambda line: ~F.array_contains(F.col("b.lines"), _line_key(line))))
-    columns = [F.array_join("_kept", "\n").alias(c) if c == text else F.col(f"p.`{c}`") for c in pages.columns]
-    return joined.withColumn("_kept", kept).select(*columns, (F.size(lines) - F.size("_kept")).alias("lines_dropped"))
+    rest = free_name(pages.columns, "rest")
+    columns = [F.array_join(rest, "\n").alias(c) if c == text else F.col(f"p.`{c}`") for c in pages.columns]
+    return joined.withColumn(rest, kept).select(*columns, (F.size(lines) - F.size(rest)).alias("lines_dropped"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,7 +151,7 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "t
         x = np.array([_features(ready[0], t) for t in texts])
         return [1 / (1 + np.exp(-x @ shared.value.weights))]
 
-    return map_texts(docs, [*keep, text], "score double", scorer)
+    return map_texts(docs, keep, text, "score double", scorer)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str, max_training_rows: int = 12_000) -> DataFrame:
