@@ -110,6 +110,16 @@ def _entries(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, owners, np.repeat(counts, counts)
 
 
+def _by_home(owners: np.ndarray, homes: int, **columns: np.ndarray) -> pd.DataFrame:
+    """Entries packed into a row for each of ``homes`` to which their owners belong."""
+    home = np.mod(owners, homes)
+    order = np.lexsort((owners, home))
+    starts = np.flatnonzero(np.diff(home[order], prepend=-1))
+    cuts = list(zip(starts, np.append(starts[1:], len(order))))
+    packed = {name: [values[order[a:b]].tobytes() for a, b in cuts] for name, values in {"owners": owners, **columns}.items()}
+    return pd.DataFrame({"home": home[order][starts], **packed})
+
+
 def _possible(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Classes of equal sets that share enough tokens with others to link with any."""
     parts = max(1, -(-(classes.agg(F.sum("low")).first()[0] or 0) // PART_TOKENS))
@@ -127,10 +137,16 @@ def _possible(docs: DataFrame, classes: DataFrame) -> DataFrame:
     def shared(rows: pd.DataFrame) -> pd.DataFrame:
         _, owners, count = _entries(rows)
         keys, n = np.unique(owners[count > 1], return_counts=True)
-        return pd.DataFrame({"key": keys, "shared": n})
+        return _by_home(keys, parts, n=n)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, place = np.unique(np.frombuffer(b"".join(rows["owners"]), np.int64), return_inverse=True)
+        n = np.bincount(place, np.frombuffer(b"".join(rows["n"]), np.int64), len(keys))
+        return pd.DataFrame({"key": keys, "shared": n.astype(np.int64)})
 
     sent = docs.select("text").mapInArrow(send, _POSTINGS)
-    counted = sent.groupBy("part").applyInPandas(shared, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    counted = sent.groupBy("part").applyInPandas(shared, "home long, owners binary, n binary")
+    counted = counted.groupBy("home").applyInPandas(add, "key long, shared long")
     alone = F.col("low") - F.coalesce("shared", F.lit(0))
     return classes.join(counted, "key", "left").where(alone <= F.expr(_SPARE)).select("key", "size", "first_id")
 
@@ -152,14 +168,8 @@ def _families(sets: DataFrame, classes: DataFrame) -> DataFrame:
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         tokens, owners, n = _entries(rows)
-        home = np.mod(owners, parts)
-        order = np.lexsort((owners, home))
-        order = order[n[order] > 1]
-        home = home[order]
-        starts = np.flatnonzero(np.diff(home, prepend=-1))
-        cuts = list(zip(starts, np.append(starts[1:], len(home))))
-        packed = lambda values: [values[order[a:b]].tobytes() for a, b in cuts]
-        return pd.DataFrame({"home": home[starts], "tokens": packed(tokens), "owners": packed(owners), "n": packed(n)})
+        known = n > 1
+        return _by_home(owners[known], parts, tokens=tokens[known], n=n[known])
 
     def rarest(rows: pd.DataFrame, sizes: pd.DataFrame) -> pd.DataFrame:
         tokens = np.frombuffer(b"".join(rows["tokens"]), np.uint64)
@@ -173,7 +183,7 @@ def _families(sets: DataFrame, classes: DataFrame) -> DataFrame:
         return pd.DataFrame({"token": tokens[kept].view(np.int64), "owner": owners[kept]})
 
     counted = sets.select("key", "tokens").mapInArrow(send, _POSTINGS).groupBy("part").applyInPandas(
-        count, "home long, tokens binary, owners binary, n binary"
+        count, "home long, owners binary, tokens binary, n binary"
     )
     sizes = classes.select("key", "size", F.pmod("key", F.lit(parts)).cast("long").alias("home"))
     rare = staged(counted.groupBy("home").cogroup(sizes.groupBy("home")).applyInPandas(rarest, "token long, owner long"), "rare")
