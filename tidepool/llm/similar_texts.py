@@ -177,7 +177,7 @@ def _families(sets: DataFrame, classes: DataFrame) -> DataFrame:
         order = np.lexsort((tokens, np.frombuffer(b"".join(rows["n"]), np.int64), owners))
         tokens, owners = tokens[order], owners[order]
         keys, starts, shared = np.unique(owners, return_index=True, return_counts=True)
-        size = sizes.drop_duplicates("key").set_index("key")["size"].reindex(keys).to_numpy(np.int64)
+        size = sizes.drop_duplicates("key").set_index("key")["size"].reindex(keys, fill_value=0).to_numpy(np.int64)
         wanted = _spare(size) + 1 - (size - shared)  # tokens that nobody shares are the rarest
         kept = np.arange(len(owners)) - np.repeat(starts, shared) < np.repeat(wanted, shared)
         return pd.DataFrame({"token": tokens[kept].view(np.int64), "owner": owners[kept]})
@@ -261,8 +261,9 @@ def link_similar(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     classes = described.where("size > 0").groupBy("key", "size", "low").agg(F.min("id").alias("first_id"))
     classes = staged(classes, "classes")
     possible = staged(_possible(binary, classes), "possible")
-    texts = binary.join(possible.select(F.col("first_id").alias("id")), "id", "left_semi")
-    sets = staged(map_texts(texts, [], "text", "key long, tokens binary", _pack).join(possible, "key", "left_semi"), "sets")
+    # The list of ids grows with the corpus, so it is never broadcast.
+    chosen = possible.select(F.col("first_id").alias("id")).hint("merge")
+    sets = staged(map_texts(binary.join(chosen, "id", "left_semi"), [], "text", "key long, tokens binary", _pack), "sets")
     links = staged(_links(sets, _families(sets, possible)), "links")
     roots = connected_components(links).withColumnRenamed("node", "key")
     joined = classes.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
