@@ -48,7 +48,7 @@ def test_buffered_delivery_survives_restart(spark, sf001, tmp_out):
     import glob
     import os
 
-    sizes = [os.path.getsize(p) for p in glob.glob(f"{out}/batch=*/*.txt")]
+    sizes = [os.path.getsize(p) for p in glob.glob(f"{out}/batch=*/file=*/*.txt")]
     assert sizes and max(sizes) <= 4096 or max(len(k[1].encode()) + 1 for k in want) > 4096
 
 

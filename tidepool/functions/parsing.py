@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns end in \z: a plain $ would also match before a final line break.
 # Integer text as exports write it: optional minus sign and ASCII digits,
 # optionally followed by a point and only zeros ("12.0").
-INTEGER_TEXT = r"^-?[0-9]+(\.0+)?$"
+INTEGER_TEXT = r"^-?[0-9]+(\.0+)?\z"
 # Plain integer text, the only form a crawler types as bigint.
-STRICT_INTEGER_TEXT = r"^-?[0-9]+$"
+STRICT_INTEGER_TEXT = r"^-?[0-9]+\z"
 # A decimal number: sign, digits with at most one point, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-UNSIGNED_DIGITS = r"^[0-9]+$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -37,6 +38,12 @@ def unsigned_int(c, to_type: str = "int") -> Column:
     return F.when(c.rlike(UNSIGNED_DIGITS), c.try_cast(to_type))
 
 
+def signed_int(c, to_type: str = "int") -> Column:
+    """ASCII digits with an optional minus sign, within the range of ``to_type``."""
+    c = _col(c)
+    return F.when(c.rlike(STRICT_INTEGER_TEXT), c.try_cast(to_type))
+
+
 def strip_wrapping_quotes(c) -> Column:
     """Remove one pair of single quotes wrapping the whole value (``'XYZ'``)."""
     return F.regexp_replace(_col(c), r"(?s)^'(.*)'$", "$1")

@@ -46,7 +46,7 @@ def constraint_reasons(rules: Sequence[ColumnRule], duplicate: Column | None = N
                 F.when(c.isNotNull() & ((c < INT32_MIN) | (c > INT32_MAX)), F.lit(_reason(rule, "range", f"{rule.name}_out_of_range")))
             )
         if rule.int32_text:
-            ok = (c == F.lit("")) | (c.rlike("^[0-9]+$") & c.try_cast("int").isNotNull())
+            ok = (c == F.lit("")) | (c.rlike(r"^[0-9]+\z") & c.try_cast("int").isNotNull())
             checks.append(F.when(c.isNotNull() & ~ok, F.lit(_reason(rule, "int", f"{rule.name}_not_integer"))))
         if rule.max_length is not None:
             checks.append(

@@ -1,9 +1,8 @@
 """Text enrichment from lookup tables: language, translation, sentiment, entities.
 
 Every result depends on the text alone, so each step works on the *distinct*
-texts: their tokens are exploded, looked up with a hash join against the
-lookup table (broadcast when the table is within a checked size, a shuffle
-join otherwise), summed back per text, and joined back to the rows.  A text
+texts: their tokens are exploded, joined to the lookup table (Spark broadcasts it
+only while its size in bytes is below the session's threshold), summed back per text, and joined back to the rows.  A text
 that occurs millions of times is scored once, and the join back lets AQE
 split a hot text's rows over several tasks.
 """
@@ -18,18 +17,8 @@ from pyspark.sql import functions as F
 from tidepool.functions.text import language_tokens, whitespace_tokens, word_tokens
 from tidepool.operators.transforms import evaluate_once
 
-# Largest lookup table broadcast to every task, in rows.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Larger tables are left to the planner, which then shuffles both sides.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
+# Weight of a token that makes up a whole language and occurs in no other.
+WEIGHT_SCALE = 10**12
 
 # Columns identifying a distinct text by two independent hashes of it, so
 # that token rows carry 12 bytes instead of the whole text.
@@ -73,7 +62,7 @@ def detect_languages(
     """
     keys = keys or TEXT_KEYS
     tokens = table.select(*keys, F.explode(language_tokens(F.col(source))).alias("token"))
-    hits = tokens.join(bounded_broadcast(profiles.table), "token")
+    hits = tokens.join(profiles.table, "token")
     sums = hits.groupBy(*keys, "lang").agg(F.sum("weight").alias("_s"))
     best = sums.groupBy(*keys).agg(
         F.min_by("lang", F.struct((-F.col("_s")).alias("neg"), F.col("lang"))).alias("_code"),
@@ -134,7 +123,7 @@ def translate_texts(
     when there is one, and the tokens are joined by single spaces.
     """
     keys = keys or TEXT_KEYS
-    mem = bounded_broadcast(translator.memory.withColumnsRenamed({"lang": "_mlang", "text": "_mtext", "translation": "_mem"}))
+    mem = translator.memory.withColumnsRenamed({"lang": "_mlang", "text": "_mtext", "translation": "_mem"})
     looked = table.join(mem, (F.col(source) == F.col("_mlang")) & (F.col(text) == F.col("_mtext")), "left").drop(
         "_mlang", "_mtext"
     )
@@ -142,7 +131,7 @@ def translate_texts(
     tokens = looked.where(needs_glossary).select(
         *keys, F.col(source).alias("_glang"), F.posexplode(whitespace_tokens(F.col(text))).alias("_pos", "_tok")
     )
-    glo = bounded_broadcast(translator.glossary.withColumnsRenamed({"lang": "_glang", "token": "_key", "translation": "_tr"}))
+    glo = translator.glossary.withColumnsRenamed({"lang": "_glang", "token": "_key", "translation": "_tr"})
     swapped = tokens.withColumn("_key", F.lower("_tok")).join(glo, ["_glang", "_key"], "left")
     words = F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("_tr", "_tok").alias("w"))))
     rebuilt = swapped.groupBy(*keys).agg(F.array_join(F.transform(words, lambda x: x["w"]), " ").alias("_glossed"))
@@ -211,7 +200,7 @@ def score_texts(table: DataFrame, lexicon: DataFrame, source: str = "_text", key
     """
     keys = keys or TEXT_KEYS
     tokens = table.select(*keys, F.explode(word_tokens(F.col(source))).alias("token"))
-    tagged = tokens.join(bounded_broadcast(lexicon), "token")
+    tagged = tokens.join(lexicon, "token")
     counts = tagged.groupBy(*keys).agg(
         F.count_if(F.col("polarity") == 1).alias("_p"),
         F.count_if(F.col("polarity") == -1).alias("_n"),
@@ -298,7 +287,7 @@ def tag_texts(
     found = (
         tokenized.select(*keys, F.explode(grams).alias("g"))
         .select(*keys, "g.pos", "g.n", "g.phrase")
-        .join(bounded_broadcast(gazetteer.table), "phrase")
+        .join(gazetteer.table, "phrase")
     )
     per_text = found.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("pos", (-F.col("n")).alias("neg_n"), "phrase", "type"))).alias("_cands")
@@ -393,34 +382,20 @@ def merge_into_record(record_json: Column) -> Column:
     return F.to_json(F.map_concat(kept, new_map))
 
 
-def train_language_profiles(docs: DataFrame, text: str, label: str, top_k: int = 500) -> DataFrame:
+def train_language_profiles(docs: DataFrame, text: str, label: str) -> DataFrame:
     """Learn ``(lang, token, weight)`` profiles from a labelled corpus.
 
-    Tokens are counted per language (a word count with map-side partial
-    aggregation).  A token's weight in a language grows with how frequent it
-    is there and how specific it is to that language:
-    ``round(10000 * p(t|l)^2 / sum_l' p(t|l'))``.  Language totals are one
-    row per language (broadcast); the per-token sums are an aggregate over
-    the token.  Each language keeps its ``top_k`` heaviest tokens, picked with
-    a per-partition top-k before the shuffle, so the profile size is fixed by
-    ``top_k`` whatever the corpus size.
+    Tokens are counted per language.  A token's weight in a language grows
+    with how frequent it is there and how specific it is to that language:
+    ``p(t|l)^2 / sum_l' p(t|l')``, scaled to whole numbers of at least 1.
+    Every token seen is kept.
     """
-    from pyspark.sql import Window
-
     tokens = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
         F.col(label).alias("lang"), F.explode(language_tokens(F.col(text))).alias("token")
     )
-    counts = tokens.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n"))
+    counts = tokens.groupBy("lang", "token").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = counts.join(bounded_broadcast(totals), "lang").withColumn("p", F.col("n") / F.col("total"))
+    shares = counts.join(totals, "lang").withColumn("p", F.col("n") / F.col("total"))
     spread = shares.groupBy("token").agg(F.sum("p").alias("p_all"))
-    weighted = shares.join(spread, "token").withColumn(
-        "w", F.round(F.lit(10000.0) * F.col("p") * F.col("p") / F.col("p_all"))
-    )
-    ranked = weighted.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("lang").orderBy(F.col("w").desc(), F.col("token")))
-    )
-    return (
-        ranked.where((F.col("_r") <= F.lit(top_k)) & (F.col("w") > 0))
-        .select("lang", "token", F.col("w").cast("int").alias("weight"))
-    )
+    weight = F.ceil(F.lit(WEIGHT_SCALE) * F.col("p") * F.col("p") / F.col("p_all")).cast("bigint")
+    return shares.join(spread, "token").select("lang", "token", weight.alias("weight"))

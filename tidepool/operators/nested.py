@@ -102,7 +102,7 @@ def valid_flat_items(items: Column) -> Column:
     )
 
 
-def floats_to_decimal(df: DataFrame, precision: int = 38, scale: int = 6) -> DataFrame:
+def floats_to_decimal(df: DataFrame, precision: int = 38, scale: int = 18) -> DataFrame:
     """Cast every float and double column, at any depth, to ``decimal(precision, scale)``."""
     from pyspark.sql import types as T
 

@@ -95,10 +95,9 @@ def project_realtime_posts(records: DataFrame, extra: Sequence[str] = ()) -> Dat
 
 
 def split_created_at(created_at: Column) -> dict[str, Column]:
-    ts = F.when(
-        created_at.rlike("^[A-Za-z]{3} "),
-        F.try_to_timestamp(F.substring(created_at, 5, 1 << 20), F.lit(CREATED_AT_FORMAT)),
-    )
+    ts = F.try_to_timestamp(F.substring(created_at, 5, F.length(created_at)), F.lit(CREATED_AT_FORMAT))
+    # The weekday must be the one of the date.
+    ts = F.when(F.concat(F.date_format(ts, "EEE"), F.lit(" ")) == F.substring(created_at, 1, 4), ts)
     return {
         "day": F.dayofmonth(ts),
         "month": F.month(ts),

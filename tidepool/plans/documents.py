@@ -20,7 +20,7 @@ PROFILE_TABLE = "nlp.language_profiles"
 
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents", spread=True)
+    return read_table(spark, sf_dir, "documents")
 
 
 def split_holdout(docs: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -30,10 +30,10 @@ def split_holdout(docs: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame
     return labelled.where(~held), labelled.where(held)
 
 
-def language_profile_training(spark: SparkSession, sf_dir: str, top_k: int = 500) -> DataFrame:
+def language_profile_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn profiles from training documents, save them, predict held-out languages."""
     train, held_out = split_holdout(read_documents(spark, sf_dir))
-    profiles = train_language_profiles(train, "text", "lang", top_k)
+    profiles = train_language_profiles(train, "text", "lang")
     write_partitioned_table(spark, profiles, PROFILE_TABLE, work_dir(spark, "nlp", "language_profiles"), (), "snappy")
     learned = LanguageProfiles.from_table(spark.table(PROFILE_TABLE))
     predicted = detect_language(held_out.select("doc_id", "text"), "text", learned, key="doc_id")

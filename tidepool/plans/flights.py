@@ -68,7 +68,7 @@ WAREHOUSE_TABLE = "warehouse.flight_legs"
 
 
 def read_legs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "flight_legs", spread=True)
+    return read_table(spark, sf_dir, "flight_legs")
 
 
 def delay_frame(legs: DataFrame) -> DataFrame:

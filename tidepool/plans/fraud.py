@@ -72,7 +72,7 @@ MODEL_COLUMNS = [
 
 
 def read_txns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "card_txns", spread=True)
+    return read_table(spark, sf_dir, "card_txns")
 
 
 def typed_txns(txns: DataFrame) -> DataFrame:

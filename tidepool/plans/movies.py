@@ -34,7 +34,7 @@ ORDER_COLUMNS = ["_landed_at", "_file_name", "_position"]
 
 
 def read_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "movie_files", spread=True)
+    return read_table(spark, sf_dir, "movie_files")
 
 
 def parsed_files(files: DataFrame) -> DataFrame:

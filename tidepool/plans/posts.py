@@ -25,16 +25,15 @@ from tidepool.operators.posts import (
 )
 from tidepool.sources.tables import read_table
 from tidepool.session import new_run_dir, work_dir
-from tidepool.streaming.records import publish_records
+from tidepool.streaming.records import publish_records, sequence_order
 
 KEYWORD = "c++"
 SEARCH_KEYWORD = "#finals"
 SEARCH_WINDOW = (dt.datetime(2024, 3, 2), dt.datetime(2024, 3, 3))
-SEQ_WIDTH = 64
 
 
 def read_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "post_records", spread=True)
+    return read_table(spark, sf_dir, "post_records")
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -42,8 +41,8 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def seq_key(c: str = "sequence_number"):
-    """Sequence numbers compared as integers (left-padded digit strings)."""
-    return F.lpad(F.col(c), SEQ_WIDTH, "0")
+    """Sequence numbers compared as integers of any length."""
+    return sequence_order(F.col(c))
 
 
 def realtime_projection(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tidepool.streaming.delivery import (
     record_stream,
     upsert_stream,
 )
-from tidepool.streaming.records import publish_records
+from tidepool.streaming.records import publish_records, sequence_order
 
 RECORDS_GLOB = "post_records.parquet"
 CAPTURE_START = dt.datetime(2024, 3, 3, 12, 0, 0)
@@ -73,7 +73,7 @@ def read_delivery_results(spark: SparkSession, out: str) -> DataFrame:
 
 
 def seq_key(c: str = "sequence_number"):
-    return F.lpad(F.col(c), 64, "0")
+    return sequence_order(F.col(c))
 
 
 def redelivery_dedup(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.aggregatePushdown": "true",
+    # A JSON object that repeats a key is still one object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

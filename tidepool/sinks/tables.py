@@ -15,18 +15,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.transforms import q
+from tidepool.session import new_run_dir
 
 log = logging.getLogger(__name__)
 
-# Most distinct partition values one keyed upsert may touch; each touched
-# partition is a catalog call from the driver.
-MAX_TOUCHED_PARTITIONS = 100_000
 
 
 def new_version_dir(location: str) -> str:
@@ -149,11 +148,25 @@ def latest_per_key(
 
 
 def _partition_literal(value) -> str:
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return str(value)
 
 
+def written_partitions(spark: SparkSession, path: str, schema, partition_by: Sequence[str]) -> Iterator[tuple[str, str]]:
+    """Partition spec and folder of every partition written under ``path``.
+
+    Folder names are read back, since Spark escapes special characters in them.
+    """
+    file = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_folder")
+    found = spark.read.schema(schema).parquet(path).select(*[F.col(q(c)) for c in partition_by], file).distinct()
+    for row in found.toLocalIterator():
+        folder = unquote(row["_folder"]).replace("\\", "\\\\").replace("'", "\\'")
+        yield ", ".join(f"{q(c)}={_partition_literal(row[c])}" for c in partition_by), folder
+
+
 def upsert_keyed_table(
     spark: SparkSession,
     df: DataFrame,
@@ -192,22 +205,16 @@ def upsert_keyed_table(
     log.info("%s: %s items put into %s partitions", table, obs.get["rows"], n_touched)
     if n_touched == 0:
         return spark.table(table)
-    if n_touched > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"{n_touched} partitions touched; split the batch")
-    affected = existing.join(touched, list(partition_by), "left_semi")
+    same = [existing[q(c)].eqNullSafe(touched[q(c)]) for c in partition_by]
+    affected = existing.join(touched, same, "left_semi")
     merged = latest_per_key(affected.unionByName(new), keys, order_by, keep)
     version = new_version_dir(location)
     merged.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(version)
-    specs, adds = [], []
-    for row in touched.toLocalIterator():
-        spec = ", ".join(f"{q(c)}={_partition_literal(row[c])}" for c in partition_by)
-        sub = "/".join(f"{c}={row[c]}" for c in partition_by)
-        specs.append(f"PARTITION ({spec})")
-        adds.append(f"PARTITION ({spec}) LOCATION '{version}/{sub}'")
-    # Swap the touched partitions to the new version folder in two catalog
-    # calls; the table is external, so dropping a partition keeps its files.
-    spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS {', '.join(specs)}")
-    spark.sql(f"ALTER TABLE {quoted(table)} ADD {' '.join(adds)}")
+    # Each touched partition is pointed at its new folder; none is ever dropped,
+    # so a run that stops halfway leaves every row readable and can be repeated.
+    for spec, folder in written_partitions(spark, version, merged.schema, partition_by):
+        spark.sql(f"ALTER TABLE {quoted(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {quoted(table)} PARTITION ({spec}) SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -248,15 +255,14 @@ def create_table_if_absent(spark: SparkSession, table: str, ddl: str, location:
 def truncate_and_load(spark: SparkSession, df: DataFrame, table: str) -> int:
     """Empty ``table`` and load ``df`` into it in one overwrite; returns rows loaded.
 
-    The row count is gathered by the write itself through an observation, so
-    no second pass over the data is needed.
+    The rows are written to a staging folder first, so a source that fails
+    leaves the table as it was.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("loaded")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.insertInto(table, overwrite=True)
-    return int(obs.get["rows"])
+    staging = new_run_dir(spark, "truncate_load")
+    df.write.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    staged.write.insertInto(table, overwrite=True)
+    return staged.count()
 
 
 def truncate_load_jdbc(

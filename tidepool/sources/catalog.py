@@ -61,11 +61,10 @@ def crawl_to_catalog(
     return full, schema
 
 
-def read_first_lines(spark: SparkSession, files: list[str], limit: int = 1 << 20) -> DataFrame:
+def read_first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     """``(path, header)``: the first line of every file, read on the executors.
 
-    Only the head of each file is read (up to the first line break, at most
-    ``limit`` bytes), through the pyarrow file system of the path's scheme.
+    Only the head of each file is read (up to the first line break), through the pyarrow file system of the path's scheme.
     """
     paths = spark.createDataFrame([(f,) for f in files], "path string")
 
@@ -84,7 +83,7 @@ def read_first_lines(spark: SparkSession, files: list[str], limit: int = 1 << 20
                     filesystem, local = pafs.FileSystem.from_uri(uri)
                 buf = b""
                 with filesystem.open_input_stream(local) as stream:
-                    while b"\n" not in buf and len(buf) < limit:
+                    while b"\n" not in buf:
                         chunk = stream.read(65536)
                         if not chunk:
                             break

@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """The Parquet table ``name`` under ``tables_dir``.
-
-    With ``spread=True`` an input that the scan splits into fewer partitions
-    than the cluster has cores (a small file with a single row group) is
-    redistributed round-robin first, so CPU-heavy per-row work (regular
-    expressions, JSON parsing, tokenising) uses every core.  Large inputs
-    already arrive in many partitions and are read as they are.
-    """
-    df = spark.read.parquet(f"{tables_dir}/{name}.parquet")
-    return spread_partitions(df) if spread else df
-
-
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Redistribute ``df`` over all cores when it arrives in fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` under ``tables_dir``."""
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")

@@ -12,9 +12,14 @@ delivered is ever deleted.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.payloads import json_object, utf8_text
 from tidepool.sources import files as fs
 
+CAPTURE_INTERVAL_S = 10
 DELIVERY_INTERVAL_S = 300
 DELIVERY_TARGET_BYTES = 5 * 1024 * 1024
 
@@ -45,11 +51,20 @@ def _trigger(writer, available_now: bool, interval_s: int):
     return writer.trigger(processingTime=f"{int(interval_s)} seconds")
 
 
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/batch={int(batch_id)}"
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch by its number and its query's checkpoint.
+
+    A query with a new checkpoint numbers its batches from 0 again; these must
+    not be taken for the ones that an earlier query has delivered.
+    """
+    return f"{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-{int(batch_id)}"
+
+
+def batch_folder(out: str, batch_id: int | str) -> str:
+    return f"{out.rstrip('/')}/batch={batch_id}"
 
 
-def commit_batch(spark: SparkSession, out: str, batch_id: int, write: Callable[[str], None]) -> bool:
+def commit_batch(spark: SparkSession, out: str, batch_id: int | str, write: Callable[[str], None]) -> bool:
     """Write one micro-batch's output exactly once under ``out/batch=<id>``.
 
     ``write(path)`` writes the batch to a new attempt folder (hidden from
@@ -59,7 +74,7 @@ def commit_batch(spark: SparkSession, out: str, batch_id: int, write: Callable[[
     final = batch_folder(out, batch_id)
     if fs.exists(spark, final):
         return False
-    attempt = f"{out.rstrip('/')}/_attempts/{int(batch_id)}-{uuid.uuid4().hex[:12]}"
+    attempt = f"{out.rstrip('/')}/_attempts/{batch_id}-{uuid.uuid4().hex[:12]}"
     write(attempt)
     if fs.exists(spark, final):
         fs.remove_own_folder(spark, attempt)
@@ -77,24 +92,44 @@ def capture_bounded(
     ts: str = "arrival_ts",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep records with ``start <= ts <= start + duration`` and stop after the duration.
+    """Keep the records with ``start <= ts <= start + duration``, then stop.
 
-    Records past the limit (and all later ones) are dropped, as are earlier
-    ones.  The query is stopped once ``duration_s`` seconds have passed or the
-    available input is consumed, whichever comes first.
+    The window is one of arrival times, not of running time: a replay
+    (``available_now``) reads all available input however long that takes,
+    and a live capture stops once a committed batch holds a record from after
+    the window.
     """
     end = start + dt.timedelta(seconds=duration_s)
-    kept = stream.where((F.col(ts) >= F.lit(start)) & (F.col(ts) <= F.lit(end)))
+    seen = stream.observe("arrivals", F.max(ts).alias("latest")) if not available_now else stream
+    kept = seen.where((F.col(ts) >= F.lit(start)) & (F.col(ts) <= F.lit(end)))
     query = _trigger(
         kept.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint),
         available_now,
-        duration_s,
+        min(duration_s, CAPTURE_INTERVAL_S),
     ).start()
-    query.awaitTermination(timeout=duration_s)
-    query.stop()
+    if available_now:
+        query.awaitTermination()
+        return query
+    while not query.awaitTermination(timeout=1):
+        latest = [p.observedMetrics["arrivals"]["latest"] for p in query.recentProgress if "arrivals" in p.observedMetrics]
+        if any(t is not None and t > end for t in latest):
+            query.stop()
     return query
 
 
+def _fill_files(target_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each line the name of the file it goes to."""
+    task, number, filled = TaskContext.get().partitionId(), 0, 0
+    for batch in batches:
+        names = []
+        for size in pc.binary_length(batch.column(0)).to_pylist():
+            if filled and filled + size + 1 > target_bytes:
+                number, filled = number + 1, 0
+            filled += size + 1
+            names.append(f"{task}-{number}")
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string())], names=["line", "file"])
+
+
 def deliver_buffered(
     spark: SparkSession,
     stream: DataFrame,
@@ -107,23 +142,21 @@ def deliver_buffered(
     """Deliver valid-UTF-8 payloads as newline-terminated text files.
 
     A micro-batch is flushed every ``interval_s`` seconds.  Within a batch,
-    files are capped at ``target_bytes``: the number of records per file is
-    the target divided by the batch's longest line, so no file exceeds the
-    target unless a single record does.  Alongside the text files each batch
+    every task fills one file after another up to ``target_bytes``; only a
+    single longer record makes a larger file.  Alongside the text files each batch
     keeps an index of ``(sequence_number, line)`` in Parquet.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("sequence_number", utf8_text(F.col("data")).alias("line")).where(F.col("line").isNotNull())
         lines = lines.persist()
-        longest = lines.agg(F.max(F.octet_length("line") + 1).alias("m")).first()["m"] or 1
-        per_file = max(1, target_bytes // longest)
+        packed = lines.select("line").mapInArrow(partial(_fill_files, target_bytes), "line string, file string")
 
         def write(path: str) -> None:
-            lines.select("line").write.option("maxRecordsPerFile", per_file).text(path)
+            packed.write.partitionBy("file").text(path)
             lines.write.parquet(f"{path}/_index")
 
-        commit_batch(spark, out, batch_id, write)
+        commit_batch(spark, out, batch_name(checkpoint, batch_id), write)
         lines.unpersist()
 
     query = _trigger(
@@ -159,7 +192,7 @@ def read_delivered_index(spark: SparkSession, out: str) -> DataFrame:
 
 def read_delivered_lines(spark: SparkSession, out: str) -> DataFrame:
     """The delivered text lines themselves."""
-    return spark.read.text(f"{out.rstrip('/')}/batch=*/*.txt")
+    return spark.read.text(f"{out.rstrip('/')}/batch=*/file=*/*.txt")
 
 
 def classify_payload(data: Column) -> tuple[Column, Column]:
@@ -193,15 +226,15 @@ def deliver_with_backup(
     transform = transform or (lambda df: df)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        commit_batch(spark, f"{out}/backup", batch_id, lambda p: batch.write.parquet(p))
+        batch, name = batch.persist(), batch_name(checkpoint, batch_id)
+        commit_batch(spark, f"{out}/backup", name, lambda p: batch.write.parquet(p))
         destination, error = classify_payload(F.col("data"))
         routed = batch.withColumns({"destination": destination, "error_type": error})
         last_error = None
         for _ in range(max(1, retries)):
             try:
                 good = transform(routed.where(F.col("destination") == "output"))
-                commit_batch(spark, f"{out}/output", batch_id, lambda p: good.write.parquet(p))
+                commit_batch(spark, f"{out}/output", name, lambda p: good.write.parquet(p))
                 last_error = None
                 break
             except Exception as exc:
@@ -209,7 +242,7 @@ def deliver_with_backup(
         if last_error is not None:
             raise last_error
         bad = routed.where(F.col("destination") == "error")
-        commit_batch(spark, f"{out}/errors", batch_id, lambda p: bad.write.partitionBy("error_type").parquet(p))
+        commit_batch(spark, f"{out}/errors", name, lambda p: bad.write.partitionBy("error_type").parquet(p))
         batch.unpersist()
 
     query = _trigger(

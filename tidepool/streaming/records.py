@@ -96,8 +96,14 @@ def to_envelopes(records: DataFrame, record_id: str = "sequence_number", data: s
     )
 
 
+def sequence_order(number) -> Column:
+    """Text that orders sequence numbers, digit strings of any length, as integers."""
+    digits = F.regexp_replace(number, r"^0+(?=[0-9])", "")
+    return F.concat(F.lpad(F.length(digits).cast("string"), 10, "0"), digits)
+
+
 def replay_records(
-    spark: SparkSession, path: str, shard: int, start: str | None = None, seq_width: int = 64
+    spark: SparkSession, path: str, shard: int, start: str | None = None
 ) -> DataFrame:
     """A stream of one shard's records from sequence number ``start`` (inclusive).
 
@@ -106,11 +112,11 @@ def replay_records(
     compared as integers.
     """
     static = spark.read.parquet(path)
-    key = F.lpad(F.col("sequence_number").cast("string"), seq_width, "0")
+    key = sequence_order(F.col("sequence_number").cast("string"))
     if start is None:
         top = static.where(F.col("shard_id") == shard).agg(F.max(key).alias("m")).first()["m"]
         bound = key > F.lit(top) if top is not None else F.lit(True)
     else:
-        bound = key >= F.lpad(F.lit(str(start)), seq_width, "0")
+        bound = key >= sequence_order(F.lit(str(start)))
     stream = spark.readStream.schema(static.schema).parquet(path)
     return stream.where((F.col("shard_id") == shard) & bound)
