@@ -7,6 +7,11 @@ service takes ``(timestamp, target_value, item_id)`` rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +69,36 @@ def bad_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return series.where(exact_date_timestamp(ds).isNull()).select("index", "ds", reason.alias("reason"))
 
 
+def season_and_trend(days: DataFrame) -> DataFrame:
+    """``features`` of every ``timestamp``: years since 2000 and two yearly waves."""
+    years = F.datediff("timestamp", F.lit(dt.date(2000, 1, 1))) / F.lit(365.2425)
+    waves = [wave(2 * math.pi * k * years) for k in (1, 2) for wave in (F.sin, F.cos)]
+    names = ["trend", "sin1", "cos1", "sin2", "cos2"]
+    shaped = days.select("*", *(c.alias(n) for n, c in zip(names, [years, *waves])))
+    return VectorAssembler(inputCols=names, outputCol="features").transform(shaped).drop(*names)
+
+
+def series_forecast(
+    spark: SparkSession, sf_dir: str, start: dt.date = dt.date(2024, 1, 1), horizon: int = 366, item_id: str = "1"
+) -> DataFrame:
+    """Forecast the series for ``horizon`` days from ``start``, learning from earlier days only.
+
+    Trend and yearly season are fitted to the median of each day with a loss
+    that outliers hardly move.  A series without history is forecast as 0.
+    """
+    points = read_series(spark, sf_dir).select(exact_date("ds").alias("timestamp"), "y")
+    finite = F.col("y").isNotNull() & ~F.isnan("y") & (F.abs("y") < float("inf"))
+    history = points.where((F.col("timestamp") < F.lit(start)) & finite).groupBy("timestamp").agg(F.median("y").alias("y"))
+    history = history.checkpoint()
+    days = spark.range(horizon).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("timestamp"))
+    if history.isEmpty():
+        forecast = days.withColumn("target_value", F.lit(0.0))
+    else:
+        fit = LinearRegression(labelCol="y", predictionCol="target_value", loss="huber", regParam=1e-4)
+        forecast = fit.fit(season_and_trend(history)).transform(season_and_trend(days))
+    return forecast.select("timestamp", "target_value", F.lit(item_id).alias("item_id"))
+
+
 _EXACT = "CASE WHEN regexp_full_match(ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(ds, '%Y-%m-%d') END"
 
 SERIES_PREP_SQL = f"""

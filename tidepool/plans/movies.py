@@ -222,3 +222,11 @@ def genre_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count_distinct("year").alias("years"),
         F.avg("rank").alias("mean_rank"),
     )
+
+
+def rank_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Items and mean rank of the keyed movie table per release decade."""
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int")
+    return keyed_rows(read_files(spark, sf_dir)).groupBy(decade.alias("decade")).agg(
+        F.count(F.lit(1)).alias("items"), F.avg("rank").alias("mean_rank")
+    )

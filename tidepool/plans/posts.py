@@ -267,3 +267,24 @@ def hashtag_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     rows = posts.select(F.explode(per_tag).alias("e")).select("e.hashtag", "e.n")
     return rows.groupBy("hashtag").agg(F.sum("n").cast("bigint").alias("mentions"), F.count(F.lit(1)).alias("posts"))
+
+
+def hourly_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Projected posts and distinct handles per arrival hour and shard, to size delivery buffers."""
+    posts = project_realtime_posts(read_records(spark, sf_dir), extra=["arrival_ts"])
+    return posts.groupBy(F.date_trunc("hour", "arrival_ts").alias("hour"), "shard_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("handle").alias("handles")
+    )
+
+
+def entity_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per entity: the posts that mention it, in all and by sentiment.
+
+    A post counts once for each entity that it mentions.
+    """
+    posts = _enriched(spark, sf_dir, ("sentiment", "entities"))
+    mentions = posts.select("Sentiment", F.explode(F.array_distinct("Entities")).alias("e"))
+    return mentions.groupBy("e.text", "e.type").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *(F.count_if(F.col("Sentiment") == s.upper()).alias(s) for s in ("positive", "negative", "neutral", "mixed")),
+    )
