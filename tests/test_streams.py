@@ -9,6 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests import post_rules as ref
+from tests.conftest import rows_of
 from tidepool.plans import streams
 from tidepool.streaming.delivery import (
     commit_batch,
@@ -133,3 +134,20 @@ def test_end_to_end_search_mode_delivers_enriched_posts(spark, sf001):
     assert len(out) == len(want)
     record = json.loads(out[0].data)
     assert {"handle", "text", "day", "SourceLanguageCode", "TranslatedText", "Sentiment", "Entities"} <= set(record)
+
+
+def test_redelivery_dedup_restarts_on_its_run(spark, sf0001, tmp_out):
+    first = rows_of(streams.redelivery_dedup(spark, sf0001, run=tmp_out))
+    assert first and rows_of(streams.redelivery_dedup(spark, sf0001, run=tmp_out)) == first
+
+
+def test_a_batch_is_published_once(spark, tmp_out):
+    from tidepool.streaming.records import publish_records
+
+    path = f"{tmp_out}/stream"
+    rows = spark.createDataFrame([("ann", "a", 1), ("bob", "b", 2)], "key string, payload string, ord int")
+    publish = lambda batch: rows_of(publish_records(spark, rows, path, "key", "payload", [F.col("ord")], shards=1, batch=batch))
+    first = publish("0")
+    assert [r[1] for r in first] == [1, 2]
+    assert publish("0") == first and spark.read.parquet(path).count() == 2
+    assert [r[1] for r in publish("1")] == [3, 4]

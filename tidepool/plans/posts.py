@@ -24,7 +24,7 @@ from tidepool.operators.posts import (
     project_search_posts,
 )
 from tidepool.sources.tables import read_table
-from tidepool.session import new_run_dir, work_dir
+from tidepool.session import new_run_dir
 from tidepool.streaming.records import publish_records, sequence_order
 
 KEYWORD = "c++"
@@ -227,7 +227,7 @@ def search_capture(
         kept.select(
             F.col("handle").alias("key"), record.alias("payload"), F.col("sequence_number").alias("source_sequence")
         ).where(F.col("key").isNotNull()),
-        work_dir(spark, "streams", "search_posts"),
+        new_run_dir(spark, "streams", "search_posts"),
         key="key",
         payload="payload",
         order=[seq_key("source_sequence"), F.col("payload")],

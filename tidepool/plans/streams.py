@@ -9,6 +9,7 @@ returns what it delivered, read back from its sinks.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from tidepool.operators.enrich import EnrichmentResources, enrich, merge_into_record
 from tidepool.operators.posts import filter_keyword, project_realtime_posts, project_search_posts
 from tidepool.session import new_run_dir
-from tidepool.sinks.tables import upsert_keyed_table
+from tidepool.sinks.tables import latest_per_key
 from tidepool.streaming.delivery import (
+    batch_name,
     capture_bounded,
     commit_batch,
     deliver_buffered,
@@ -25,14 +27,12 @@ from tidepool.streaming.delivery import (
     read_committed,
     read_delivered_index,
     record_stream,
-    upsert_stream,
 )
 from tidepool.streaming.records import publish_records, sequence_order
 
 RECORDS_GLOB = "post_records.parquet"
 CAPTURE_START = dt.datetime(2024, 3, 3, 12, 0, 0)
 CAPTURE_SECONDS = 600
-DEDUP_BUCKETS = 16
 
 
 def post_stream(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -79,24 +79,29 @@ def seq_key(c: str = "sequence_number"):
 def redelivery_dedup(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:
     """Keep one record per (partition_key, data): the smallest sequence number.
 
-    Each micro-batch is upserted into a keyed table bucketed by a hash of the
-    key; only the buckets a batch touches are rewritten.
+    Each micro-batch commits its own first records once and rewrites nothing;
+    reading them compares the batches.  A restart on the same ``run`` goes on
+    after the last committed batch.
     """
     run = run or new_run_dir(spark, "streams", "dedup")
-    table = "streams.post_records_unique"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    stream = post_stream(spark, sf_dir).withColumn("_seq", seq_key())
+    first = lambda rows: latest_per_key(
+        rows, ["partition_key", "data"], ["_seq", "shard_id", "arrival_ts"], keep="first"
+    )
 
-    def upsert(batch: DataFrame) -> None:
-        keyed = batch.withColumns(
-            {"_seq": seq_key(), "_bucket": F.pmod(F.xxhash64("partition_key", "data"), F.lit(DEDUP_BUCKETS))}
-        )
-        upsert_keyed_table(
-            spark, keyed, table, f"{run}/table", ["partition_key", "data"], ["_seq", "shard_id", "arrival_ts"],
-            partition_by=["_bucket"], keep="first",
-        )
+    def process(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(f"{run}/checkpoint", batch_id)
+        commit_batch(spark, f"{run}/first", name, lambda p: first(batch).write.parquet(p))
 
-    upsert_stream(spark, post_stream(spark, sf_dir), f"{run}/checkpoint", upsert)
-    return spark.table(table).select("shard_id", "sequence_number", "partition_key", "arrival_ts", "data")
+    run_batches(stream, process, f"{run}/checkpoint")
+    committed = read_committed(spark, f"{run}/first/batch=*", stream.schema)
+    return first(committed).select("shard_id", "sequence_number", "partition_key", "arrival_ts", "data")
+
+
+def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process all available input in micro-batches, then stop."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def post_stream_end_to_end(
@@ -120,6 +125,7 @@ def post_stream_end_to_end(
     project = project_realtime_posts if mode == "realtime" else project_search_posts
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(f"{run}/checkpoint", batch_id)
         posts = project(batch)
         if keyword:
             posts = filter_keyword(posts, keyword)
@@ -132,22 +138,15 @@ def post_stream_end_to_end(
         )
         published = publish_records(
             spark, posts, f"{run}/stream", key="key", payload="payload",
-            order=[F.col("source_sequence"), F.col("payload")],
+            order=[F.col("source_sequence"), F.col("payload")], batch=name,
         )
         texts = published.withColumn("text", F.get_json_object("data", "$.text"))
         enriched = enrich(texts, "text", resources).select(
             "shard_id", "sequence_number", merge_into_record(F.col("data")).alias("data")
         )
-        commit_batch(spark, f"{run}/delivered", batch_id, lambda p: enriched.write.json(p))
-
-    query = (
-        post_stream(spark, sf_dir)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+        commit_batch(spark, f"{run}/delivered", name, lambda p: enriched.write.json(p))
+
+    run_batches(post_stream(spark, sf_dir), process, f"{run}/checkpoint")
     schema = "shard_id int, sequence_number bigint, data string"
     return read_committed(spark, f"{run}/delivered/batch=*", schema, fmt="json")
 

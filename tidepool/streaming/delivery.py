@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidepool.functions.payloads import json_object, utf8_text
 from tidepool.sources import files as fs
@@ -167,7 +168,7 @@ def deliver_buffered(
 
 
 def read_committed(
-    spark: SparkSession, pattern: str, schema: str, fmt: str = "parquet", base: str | None = None
+    spark: SparkSession, pattern: str, schema: str | StructType, fmt: str = "parquet", base: str | None = None
 ) -> DataFrame:
     """Read committed batch outputs matching ``pattern`` with a known schema.
 
@@ -181,7 +182,9 @@ def read_committed(
         reader = reader.option("basePath", base)
     try:
         return reader.format(fmt).load(pattern)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -252,26 +255,6 @@ def deliver_with_backup(
     return query
 
 
-def upsert_stream(
-    spark: SparkSession,
-    stream: DataFrame,
-    checkpoint: str,
-    upsert: Callable[[DataFrame], object],
-    interval_s: int = 60,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Apply an idempotent keyed upsert to every micro-batch."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch)
-
-    query = _trigger(
-        stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now, interval_s
-    ).start()
-    query.awaitTermination()
-    return query
-
-
 def ingest_new_files(
     spark: SparkSession,
     source: str,

@@ -7,6 +7,7 @@ batch DataFrames and on each micro-batch of a streaming query alike.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.payloads import json_object, utf8_text
 from tidepool.operators.numbering import number_within_groups
 from tidepool.sources import files as fs
+from tidepool.streaming.delivery import batch_folder, commit_batch, read_committed
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -31,6 +33,7 @@ def publish_records(
     payload: str,
     order: Sequence[Column],
     shards: int = 3,
+    batch: str | None = None,
 ) -> DataFrame:
     """Append ``df`` to the stream table at ``path`` as sharded, numbered records.
 
@@ -38,7 +41,9 @@ def publish_records(
     1, 2, 3... in ``order``, continuing after the shard's last number already
     in the table.  The table is partitioned by shard, so finding a shard's
     last number and replaying one shard read only that shard's files.
-    Returns the records appended by this call.
+
+    A ``batch`` is published once: when it comes again after a restart,
+    nothing is appended.  Returns the records of this batch as published.
     """
     routed = df.withColumn("shard_id", shard_of(F.col(key), shards))
     offsets = None
@@ -46,10 +51,12 @@ def publish_records(
         offsets = spark.read.parquet(path).groupBy("shard_id").agg(F.max("sequence_number").alias("_start"))
     numbered = number_within_groups(routed, "shard_id", order, "sequence_number", offsets)
     out = numbered.select(
-        "shard_id", "sequence_number", F.col(key).alias("partition_key"), F.col(payload).alias("data")
-    ).checkpoint()
-    out.write.mode("append").partitionBy("shard_id").parquet(path)
-    return out
+        "sequence_number", F.col(key).alias("partition_key"), F.col(payload).alias("data"), "shard_id"
+    )
+    batch = batch or f"once-{uuid.uuid4().hex}"
+    commit_batch(spark, path, batch, lambda folder: out.write.partitionBy("shard_id").parquet(folder))
+    published = read_committed(spark, batch_folder(path, batch), out.schema)
+    return published.select("shard_id", "sequence_number", "partition_key", "data")
 
 
 def decode_records(df: DataFrame, data: str = "data") -> DataFrame:
@@ -119,4 +126,4 @@ def replay_records(
     else:
         bound = key >= sequence_order(F.lit(str(start)))
     stream = spark.readStream.schema(static.schema).parquet(path)
-    return stream.where((F.col("shard_id") == shard) & bound)
+    return stream.where((F.col("shard_id") == shard) & bound).drop("batch")
