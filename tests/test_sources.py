@@ -113,3 +113,24 @@ def test_named_csv_multi_file_mode(spark, tmp_out):
         assert lines[0] == "id,g"
         rows += lines[1:]
     assert sorted(int(r.split(",")[0]) for r in rows) == list(range(100))
+
+
+def test_recrawl_tells_files_of_the_same_name_apart(spark, tmp_out):
+    from pathlib import Path
+
+    from tidepool.sources.catalog import recrawl_evolve_schema
+
+    for folder, text in {"a": "x,y\n1,2\n", "b b": "y,x\n3,4\n", "c": "x,y\n5,6\n"}.items():
+        Path(tmp_out, folder).mkdir()
+        Path(tmp_out, folder, "data.csv").write_text(text)
+    merged = recrawl_evolve_schema(spark, tmp_out, "crawl_test.same_names")
+    assert sorted((r.x, r.y) for r in merged.collect()) == [("1", "2"), ("4", "3"), ("5", "6")]
+
+
+def test_objects_after_a_broken_one_are_read(spark):
+    from tidepool.sources.records import split_json_objects
+
+    # The texts are broken on purpose.
+    files = spark.createDataFrame([('{"a":1}{"a":oops}{"a":2}',), ('{"a":1}\n{"a":\n{"a":3}\n',)], "value string")
+    got = [(r.position, r.object) for r in split_json_objects(files.coalesce(1)).collect()]
+    assert got == [(0, '{"a":1}'), (1, None), (2, '{"a":2}'), (0, '{"a":1}'), (1, None), (2, '{"a":3}')]

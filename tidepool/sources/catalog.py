@@ -104,6 +104,11 @@ def group_files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]
     return {r["header"]: list(r["paths"]) for r in heads.collect()}
 
 
+def plain_path(uri: str) -> str:
+    """A file's path with its scheme, if any, replaced by one slash."""
+    return re.sub("^[a-z0-9]+:/+", "/", uri)
+
+
 def recrawl_evolve_schema(
     spark: SparkSession,
     path: str,
@@ -137,8 +142,7 @@ def recrawl_evolve_schema(
         opts = csv_reader_options(True)
         opts["pathGlobFilter"] = "{" + ",".join(sorted(names)) + "}"
         opts["recursiveFileLookup"] = "true"
-        df = spark.read.options(**opts).csv(root)
-        cols = df.columns
+        cols = spark.read.options(**csv_reader_options(True)).csv(files[0]).columns
         for c in cols:
             if c not in merged_cols:
                 merged_cols.append(c)
@@ -146,16 +150,19 @@ def recrawl_evolve_schema(
         col_ddl = ", ".join(f"{q(c)} string" for c in cols)
         opts_sql = sql_options(opts)
         spark.sql(f"CREATE TABLE {quoted(part)} ({col_ddl}) USING csv OPTIONS ({opts_sql}) LOCATION '{root}'")
-        readers.append((part, cols))
-    for part, cols in readers:
+        readers.append((part, cols, files))
+    for part, cols, files in readers:
         exprs = [q(c) if c in cols else f"CAST(NULL AS STRING) AS {q(c)}" for c in merged_cols]
-        selects.append(f"SELECT {', '.join(exprs)} FROM {quoted(part)}")
+        # Files of another group can have the same name in another folder.
+        listed = ", ".join("'" + plain_path(f).replace("\\", "\\\\").replace("'", "\\'") + "'" for f in files)
+        own = f"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[a-z0-9]+:/+', '/') IN ({listed})"
+        selects.append(f"SELECT {', '.join(exprs)} FROM {quoted(part)} WHERE {own}")
     spark.sql(f"DROP VIEW IF EXISTS {quoted(table)}")
     spark.sql(f"CREATE VIEW {quoted(table)} AS " + " UNION ALL ".join(selects))
     # Header groups whose files have vanished leave the catalog (their files,
     # if any remain, are not touched).
     db, name = table.split(".") if "." in table else (None, table)
-    current = {part.split(".")[-1] for part, _ in readers}
+    current = {part.split(".")[-1] for part, _, _ in readers}
     for t in spark.catalog.listTables(db) if db else spark.catalog.listTables():
         if t.name.startswith(f"{name}__files") and t.name not in current:
             spark.sql(f"DROP TABLE IF EXISTS {quoted((db + '.' if db else '') + t.name)}")

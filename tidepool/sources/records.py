@@ -18,7 +18,8 @@ def split_json_objects(files: DataFrame, keep: list[str] | None = None) -> DataF
     """Whole-file rows ``(value, *keep)`` -> one row per JSON object, in file order.
 
     Output: the ``keep`` columns, ``position`` and ``object`` (the object's
-    JSON text; NULL for a tail that does not parse).
+    JSON text; NULL for text that does not parse, after which reading goes on
+    at the next object that follows a line break or a closing brace).
     """
     keep = list(keep or [])
     kept_fields = [files.schema[c] for c in keep]
@@ -29,10 +30,12 @@ def split_json_objects(files: DataFrame, keep: list[str] | None = None) -> DataF
 
     def split(batches):
         import json
+        import re
 
         import pyarrow as pa
 
         decoder = json.JSONDecoder()
+        next_object = re.compile(r"[\n}]\s*(?={)")
         space = " \t\n\r"
         for batch in batches:
             texts = batch.column(0).to_pylist()
@@ -52,7 +55,12 @@ def split_json_objects(files: DataFrame, keep: list[str] | None = None) -> DataF
                         rows.append(r)
                         positions.append(pos)
                         objects.append(None)
-                        break
+                        pos += 1
+                        following = next_object.search(text, i)
+                        if following is None:
+                            break
+                        i = following.end()
+                        continue
                     rows.append(r)
                     positions.append(pos)
                     objects.append(text[i:end])
