@@ -199,7 +199,7 @@ def ingest_landed_files(spark: SparkSession, landing: str, run: str, table: str
         docs.unpersist()
 
     query = (
-        record_stream(spark, landing, max_files_per_trigger=1)
+        record_stream(spark, landing)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{run}/checkpoint")
         .trigger(availableNow=True)
