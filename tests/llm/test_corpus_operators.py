@@ -130,6 +130,19 @@ def test_lines_are_dropped_by_share_of_the_site(spark):
     assert site_lines.drop_boilerplate(single).first().text == "Menu\ntext"
 
 
+def test_copies_on_one_site_keep_their_content(spark):
+    story = [f"Part {i} of a story that was copied" for i in range(12)]
+    texts = ["\n".join(["Menu", *story])] * 10
+    texts += ["\n".join(["Menu", *story[:11], f"Ending {i}"]) for i in range(10)]
+    texts += [f"Menu\nOwn text of page {i}" for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in site_lines.drop_boilerplate(docs).collect()}
+    assert all(set(story[:11]) <= set(got[i].text.split("\n")) for i in range(20))
+    assert all(got[i].text == f"Own text of page {i - 20}" and got[i].lines_dropped == 1 for i in range(20, 40))
+    exact = site_lines.drop_boilerplate(docs.where("doc_id < 10 or doc_id >= 20")).where("doc_id < 10").collect()
+    assert [r.text for r in exact] == ["\n".join(story)] * 10
+
+
 def test_toxic_and_poor_documents_are_found_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     held = quality.document_quality(spark, sf001).join(labels, "doc_id").where("held_out")

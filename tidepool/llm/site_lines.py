@@ -2,7 +2,9 @@
 
 A line that a site repeats on more than a given share of its pages is part of
 the site's template, not of the page.  Lines are compared without surrounding
-blanks, by a 64-bit hash.
+blanks, by a 64-bit hash.  Copies of a page repeat its content, not a template:
+equal texts count as one page, and a page that consists almost wholly of
+repeated lines keeps them.
 """
 
 from __future__ import annotations
@@ -23,12 +25,15 @@ def boilerplate(
     """One row per host with ``lines``, the keys of its boilerplate lines.
 
     A line is boilerplate if it stands on more than ``max_ratio`` of the
-    host's pages and on ``min_pages`` pages at least.  A host has at most its
-    mean number of lines per page, divided by ``max_ratio``, of them.
+    host's pages and on ``min_pages`` pages at least, where pages with equal
+    texts are one.  A host has at most its mean number of lines per page,
+    divided by ``max_ratio``, of them.
     """
     keys = F.array_distinct(F.transform(F.split(text, "\n"), _line_key))
-    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("pages"))
-    counted = pages.select(F.col(host).alias("host"), F.explode(keys).alias("line")).groupBy("host", "line")
+    texts = pages.select(F.col(host).alias("host"), F.xxhash64(text).alias("text_key"), keys.alias("keys"))
+    texts = texts.groupBy("host", "text_key").agg(F.first("keys").alias("keys"))
+    totals = texts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    counted = texts.select("host", F.explode("keys").alias("line")).groupBy("host", "line")
     counted = counted.agg(F.count(F.lit(1)).alias("n")).where((F.col("n") >= min_pages) & (F.col("line") != _line_key(F.lit(""))))
     joined = counted.alias("c").join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
     return (
@@ -39,12 +44,15 @@ def boilerplate(
 
 
 def drop_boilerplate(
-    pages: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.01, min_pages: int = 5
+    pages: DataFrame, text: str = "text", host: str = "source", max_ratio: float = 0.01, min_pages: int = 5,
+    max_share: float = 0.75,
 ) -> DataFrame:
     """All rows of ``pages`` without boilerplate lines, and ``lines_dropped``.
 
     Other columns stay as they are.  Pages without a host form one site.  A
-    null text stays null; a text made only of boilerplate becomes empty.
+    null text stays null.  A page stays whole if boilerplate makes up more than
+    ``max_share`` of its characters: it is one of many near copies, or has
+    nothing else to say.
     """
     found = staged(boilerplate(pages, text, host, max_ratio, min_pages), "site_lines")
     joined = pages.alias("p").join(found.alias("b"), F.col(f"p.`{host}`").eqNullSafe(F.col("b.host")), "left")
@@ -54,7 +62,10 @@ def drop_boilerplate(
     ).otherwise(F.filter(lines, lambda line: ~F.array_contains(F.col("b.lines"), _line_key(line))))
     rest = free_name(pages.columns, "rest")
     columns = [F.array_join(rest, "\n").alias(c) if c == text else F.col(f"p.`{c}`") for c in pages.columns]
-    return joined.withColumn(rest, kept).select(*columns, (F.size(lines) - F.size(rest)).alias("lines_dropped"))
+    chars = lambda part: F.length(F.array_join(part, ""))
+    whole = chars(lines) - chars(F.col(rest)) > max_share * chars(lines)
+    joined = joined.withColumn(rest, kept).withColumn(rest, F.when(whole, lines).otherwise(F.col(rest)))
+    return joined.select(*columns, (F.size(lines) - F.size(rest)).alias("lines_dropped"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
