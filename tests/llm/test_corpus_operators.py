@@ -193,7 +193,7 @@ def test_packing_keeps_every_token(spark):
         own = [r for r in rows if r.doc_id == i]
         assert [r.start for r in own] == np.cumsum([0, *(r.length for r in own)])[:-1].tolist() and sum(r.length for r in own) == len(ids)
         assert all(r.length == 512 for r in own[1:])
-        assert all(zlib.crc32(ids[r.start : r.start + r.length].tobytes()) == r.ids_crc32 for r in own)
+        assert all(ids[r.start : r.start + r.length].tolist() == r.ids for r in own)
     used = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == used.get(r.sequence_id, 0)
@@ -206,6 +206,17 @@ def test_packing_keeps_every_token(spark):
         assert own.sum() <= room.tokens and len(own) <= room.documents and (own.astype(float) ** 2).sum() <= room.attention
 
 
+def test_packed_rows_hold_the_ids_that_their_digests_stand_for(spark, tmp_out):
+    docs = spark.createDataFrame([(i, made_up(random.Random(i), 900 * i)) for i in (0, 1, 2, 3, 3)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_out}/documents.parquet")
+    places = ["doc_id", "piece", "start", "length", "sequence_id", "offset"]
+    packed = packing.pack_documents(docs).orderBy("sequence_id", "offset").collect()
+    digests = packing.document_sequences(spark, tmp_out).orderBy("sequence_id", "offset").collect()
+    assert [[r[c] for c in places] for r in packed] == [[r[c] for c in places] for r in digests]
+    assert [zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in packed] == [r.ids_crc32 for r in digests]
+    assert sum(r.ids[-1] == packing.END_ID for r in packed) == 5
+
+
 def test_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 700)
     rng = np.random.default_rng(6)

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import map_texts, read, staged
+from tidepool.llm.common import free_name, map_texts, read, staged
 
 #: The id that ends every document.
 END_ID = 0
@@ -54,7 +54,7 @@ def cut(length: int, room: int) -> list[int]:
 
 
 def tokenised_pieces(docs: DataFrame, ranks: bytes, room: int, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per piece of every row: id, ``piece``, ``start``, ``length``, ``ids_crc32``."""
+    """One row per piece of every row: id, ``piece``, ``start``, ``length`` and its token ``ids``."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     ready: list[Callable] = []
 
@@ -63,14 +63,12 @@ def tokenised_pieces(docs: DataFrame, ranks: bytes, room: int, id_column: str =
             ready.append(load_encoder(shared.value))
         rows = []
         for value in texts:
-            ids = np.array([*ready[0](value or ""), END_ID], "<u4")
+            ids = np.array([*ready[0](value or ""), END_ID], np.int32)
             ends = np.cumsum(cut(len(ids), room)).tolist()
-            rows.append([
-                {"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b].tobytes())} for a, b in zip([0, *ends], ends)
-            ])
+            rows.append([{"start": a, "length": b - a, "ids": ids[a:b]} for a, b in zip([0, *ends], ends)])
         return [rows]
 
-    fields = "pieces array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
+    fields = "pieces array<struct<start: bigint, length: bigint, ids: array<int>>>"
     found = map_texts(docs, [id_column], text, fields, scorer)
     return found.select(id_column, F.posexplode("pieces").alias("piece", "p")).select(id_column, "piece", "p.*")
 
@@ -108,24 +106,28 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), order: Sequence[str
 
     ``pieces`` has a ``length`` of 1 to ``capacity.tokens``.  Pieces are dealt
     evenly into groups that are packed side by side.  Equally long pieces are
-    placed in ``order``.
+    placed in ``order``.  Only lengths and ``order`` are packed; the other
+    columns join their places afterwards.
     """
-    pieces = staged(pieces, "pieces")
+    row = free_name([*pieces.columns, "sequence_id", "offset"], "row")
+    pieces = staged(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    schema = pieces.selectExpr("*", "0L as sequence_id", "0L as offset").schema
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop(columns="_group").sort_values(["length", *order], ascending=[False] + [True] * len(order), kind="stable")
+        rows = rows.sort_values(["length", *order], ascending=[False] + [True] * len(order), kind="stable")
         sequence, offset = best_fit(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=key[0] * (1 << 32) + sequence, offset=offset)
+        return pd.DataFrame({row: rows[row], "sequence_id": key[0] * (1 << 32) + sequence, "offset": offset})
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(place, schema)
+    dealt = pieces.select(row, "length", *order, F.pmod(F.xxhash64(*order), F.lit(groups)).alias("_group"))
+    places = dealt.groupBy("_group").applyInPandas(place, f"{row} bigint, sequence_id bigint, offset bigint")
+    return pieces.join(places, row).drop(row)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: Capacity = Capacity()) -> DataFrame:
     """Tokenise whole texts, end each with ``END_ID``, cut the too long ones, and pack all.
 
+    One row per piece with its token ``ids``, which fill the places from
+    ``offset`` on in the sequence ``sequence_id``.
     ``tokenizer_dir``, by default the environment's ``TOKENIZER_DIR``, holds
     the rank file.  Null and empty texts are a piece of one token.
     """
@@ -134,6 +136,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     return pack(tokenised_pieces(docs, ranks, capacity.tokens), capacity)
 
 
+def ids_crc32(ids: pd.Series) -> pd.Series:
+    """CRC-32 of each list of ids, written as little-endian 32-bit numbers."""
+    return ids.map(lambda own: zlib.crc32(own.astype("<u4").tobytes()))
+
+
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 2048 tokens."""
-    return pack_documents(read(spark, tables_dir, "documents"))
+    """All documents packed into sequences of at most 2048 tokens; a digest stands for each piece's ids."""
+    packed = pack_documents(read(spark, tables_dir, "documents"))
+    digest = F.pandas_udf(ids_crc32, "bigint")("ids").alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset")
