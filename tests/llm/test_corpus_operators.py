@@ -85,6 +85,16 @@ def test_edit_distance_and_leaks(spark):
     assert {tuple(r) for r in found.collect()} == {(0, 0, 0), (1, 0, 1)}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["So: who wrote Hamlet?", "who wrote Hamlets", "xwho wrote Hamlet", "Who  wrote HAMLET", "who wrote Hamlt", "Yes!", "yes it is", None, "", "who wrote hamlets or who wrote hamlet"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = benchmark_of(spark, "Who wrote Hamlet?", "yes", "?", None)
+    found = decontamination.find_leaks(docs, items)
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 0), (3, 0, 0), (5, 1, 0), (9, 0, 0)]
+    assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} == {1, 2, 4, 6, 7, 8}
+    assert [tuple(r) for r in decontamination.find_leaks(docs, benchmark_of(spark, "yes")).collect()] == [(5, 0, 0)]
+
+
 def test_similar_documents_equal_brute_force(spark):
     rng = random.Random(3)
     texts = []

@@ -4,6 +4,9 @@ An item that occurs in a document with at most ``k`` edits, cut into ``k + 1``
 pieces, leaves one piece at least untouched.  So exact hits of pieces, found
 for all items in one pass over a text, are the only places to look at; Myers'
 bit-parallel algorithm then measures the edit distance there.
+
+Short items would match by chance if edits were allowed.  They are found word
+for word only, and those of one or two words only as a whole document.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ from tidepool.llm.common import free_name, map_texts, read
 
 #: Edits allowed, as a share of an item's characters.
 EDIT_SHARE = 0.08
-#: Shorter items are too common to tell a leak from chance; they are not searched.
+#: Shorter items must occur without edits, from one word's border to another's.
 LEAST_CHARS = 40
+#: Items of fewer words must be the whole document.
+LEAST_WORDS = 3
 #: Characters of items that are searched in one pass over the documents.
 BLOCK_CHARS = 16_000_000
 
@@ -34,7 +39,7 @@ def normal(text: Column) -> Column:
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items to search, a bounded number of characters at a time."""
-    items = items.where(F.length("text") >= LEAST_CHARS)
+    items = items.where(F.length("text") > 0)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // BLOCK_CHARS)
     for block in range(blocks):
@@ -73,10 +78,18 @@ def edit_distance(pattern: str, text: str) -> int:
     return best
 
 
+def _edits(item: str) -> int:
+    return int(len(item) * EDIT_SHARE) if len(item) >= LEAST_CHARS else 0
+
+
 def _matcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, int]]]:
     where: dict[str, list[tuple[int, int]]] = defaultdict(list)
+    whole: dict[str, list[int]] = defaultdict(list)
     for number, (_, text) in enumerate(items):
-        for offset, piece in pieces(text, int(len(text) * EDIT_SHARE)):
+        if len(text) < LEAST_CHARS and text.count(" ") < LEAST_WORDS - 1:
+            whole[text].append(number)
+            continue
+        for offset, piece in pieces(text, _edits(text)):
             where[piece].append((number, offset))
     automaton = ahocorasick.Automaton()
     for piece, places in where.items():
@@ -85,12 +98,16 @@ def _matcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, in
 
     def matches(text: str) -> list[tuple[int, int]]:
         looked: dict[int, int] = {}  # end of the last stretch measured for an item
-        found: dict[int, int] = {}
-        for end, (size, places) in automaton.iter(text):
+        found: dict[int, int] = dict.fromkeys(whole.get(text, ()), 0)
+        for end, (size, places) in automaton.iter(text) if where else ():
             for number, offset in places:
                 item_id, item = items[number]
-                edits = int(len(item) * EDIT_SHARE)
+                edits = _edits(item)
                 start = end + 1 - size - offset
+                if len(item) < LEAST_CHARS:
+                    if text[max(0, start - 1) : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        found[number] = 0
+                    continue
                 if found.get(number) == 0 or start + len(item) + edits <= looked.get(number, 0):
                     continue
                 # A stretch longer than needed, so that the next pieces of the same copy fall into it.
@@ -124,8 +141,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     """One row per document and benchmark item that it holds, with the edit ``distance``.
 
     Case, punctuation and white space do not count as edits.  Null and empty
-    texts hold nothing; items under ``LEAST_CHARS`` characters are skipped;
-    equal items are all reported.
+    texts hold nothing; items under ``LEAST_CHARS`` characters are found word
+    for word; equal items are all reported.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], docs.select(id_column).schema).selectExpr(
