@@ -176,6 +176,19 @@ def test_shards_are_even_and_gapless(spark, sf001):
     assert all(r[2] == 0 and r[3] == r[1] - 1 and r[4] == r[1] for r in rows)
 
 
+def test_shards_are_written_with_whole_documents(spark, sf001, tmp_out):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    steps = [curve_shards.bucket(F.col("source"), 3), curve_shards.bucket(F.col("lang"), 3)]
+    written = curve_shards.write_shards(docs, f"{tmp_out}/shards", steps, ["doc_id"], 7, bits=3)
+    want = curve_shards.assign_shards(docs, steps, ["doc_id"], 7, bits=3)
+    assert sorted(map(repr, written.collect())) == sorted(map(repr, want.drop("slot").collect()))
+    assert sorted(f for f in os.listdir(f"{tmp_out}/shards") if "=" in f) == [f"shard={i}" for i in range(7)]
+    slots = {r.doc_id: r.slot for r in want.collect()}
+    for file in {r.file for r in written.select(F.input_file_name().alias("file")).collect()}:
+        own = [slots[r.doc_id] for r in spark.read.parquet(file).coalesce(1).collect()]
+        assert own == sorted(own)
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rng = random.Random(4)
     urls = [f"http://a{i}.good.org/en/{i}" for i in range(60)] + [f"https://b{i}.bad.com/x?a={rng.random()}&b={rng.random()}" for i in range(60)]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.common import read, staged
 from tidepool.operators.numbering import number_within_groups
+from tidepool.session import new_run_dir
 
 
 def hilbert_cells(spark: SparkSession, dimensions: int, bits: int) -> DataFrame:
@@ -60,6 +61,19 @@ def magnitude(value: Column, bits: int) -> Column:
     return F.least(F.lit((1 << bits) - 1), F.floor(2 * F.log2(1 + F.coalesce(value, F.lit(0)) / 64))).cast("long")
 
 
+def _placed(rows: DataFrame, steps: Sequence[Column], order: Sequence[str], bits: int) -> DataFrame:
+    """Each row as ``row``, with its ``place`` on the curve and ``order`` as ``key0``, ``key1`` and so on."""
+    cell = F.lit(0).cast("long")
+    for step in steps:
+        cell = cell * (1 << bits) + step
+    # The grid has 2 ** (bits * dimensions) rows, whatever the data.
+    grid = hilbert_cells(rows.sparkSession, len(steps), bits)
+    kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
+    keys = [F.col(f"`{c}`").alias(f"key{i}") for i, c in enumerate(order)]
+    placed = rows.select(cell.alias("cell"), *keys, F.struct(*kept).alias("row"), F.lit(0).alias("all"))
+    return placed.join(F.broadcast(grid), "cell")
+
+
 def assign_shards(
     rows: DataFrame, steps: Sequence[Column], order: Sequence[str], shards: int, bits: int = 5
 ) -> DataFrame:
@@ -70,15 +84,7 @@ def assign_shards(
     a shard covers a run of the curve.  Rows equal in all of ``order`` may
     swap places.  Columns named ``shard`` or ``slot`` are replaced.
     """
-    cell = F.lit(0).cast("long")
-    for step in steps:
-        cell = cell * (1 << bits) + step
-    # The grid has 2 ** (bits * dimensions) rows, whatever the data.
-    grid = hilbert_cells(rows.sparkSession, len(steps), bits)
-    kept = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
-    keys = [F.col(f"`{c}`").alias(f"key{i}") for i, c in enumerate(order)]
-    placed = rows.select(cell.alias("cell"), *keys, F.struct(*kept).alias("row"), F.lit(0).alias("all"))
-    placed = staged(placed.join(F.broadcast(grid), "cell"), "curve")
+    placed = staged(_placed(rows, steps, order, bits), "curve")
     total = placed.count()
     numbered = number_within_groups(placed, "all", [F.col(c) for c in ("place", *(f"key{i}" for i in range(len(order))))])
     numbered = numbered.withColumn("shard", F.expr(f"int(((n - 1) * {shards}) div {max(total, 1)})"))
@@ -86,16 +92,43 @@ def assign_shards(
     return numbered.select("row.*", "shard", (F.col("n") - 1 - first).alias("slot"))
 
 
+def write_shards(
+    rows: DataFrame, path: str, steps: Sequence[Column], order: Sequence[str], shards: int, bits: int = 5
+) -> DataFrame:
+    """Write whole ``rows`` to ``path``, a folder ``shard=N`` for each shard, and return them as read from there.
+
+    Files follow the curve, so that filters on a dimension skip most of them.
+    Shards are those of ``assign_shards``, but rows equal in all of ``order``
+    stay in one shard.  Only the sort columns are numbered; whole rows move
+    once.  Columns named ``shard`` or ``slot`` are replaced.
+    """
+    spark = rows.sparkSession
+    placed = _placed(rows, steps, order, bits)
+    keys = ["place", *(f"key{i}" for i in range(len(order)))]
+    thin = staged(placed.select("all", *keys), "curve_keys")
+    number = F.expr(f"int(((n - 1) * {shards}) div {max(thin.count(), 1)})")
+    starts = number_within_groups(thin, "all", [F.col(c) for c in keys]).groupBy(number.alias("shard"))
+    starts = starts.agg(F.min(F.struct(*keys)).alias("first")).agg(F.collect_list(F.struct("first", "shard")).alias("starts"))
+    begun = F.filter("starts", lambda start: start["first"] <= F.struct(*keys))
+    dealt = placed.crossJoin(F.broadcast(staged(starts, "curve_starts")))
+    dealt = dealt.select("row", *keys, F.array_max(F.transform(begun, lambda start: start["shard"])).alias("shard"))
+    dealt = dealt.repartitionByRange("shard", *keys).sortWithinPartitions("shard", *keys).select("row.*", "shard")
+    dealt.write.partitionBy("shard").parquet(path)
+    return spark.read.schema(dealt.schema).parquet(path)
+
+
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
-    """All documents in shards along a curve through source, language and size."""
-    data = F.col("text").cast("binary")
-    docs = read(spark, tables_dir, "documents").select(
-        "doc_id", "source", "lang",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.coalesce(F.crc32(data), F.lit(0)).alias("text_crc32"),
-    )
+    """All documents written in shards along a curve through source, language and size; a digest stands for each text."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size")
+    digest = F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32")
+    docs = read(spark, tables_dir, "documents").select("*", size, digest)
     steps = [bucket(F.col("source"), 5), bucket(F.col("lang"), 5), magnitude(F.col("size"), 5)]
-    placed = assign_shards(docs, steps, ["text_crc32", "doc_id"], shards)
+    order = ["text_crc32", "doc_id"]
+    written = write_shards(docs, new_run_dir(spark, "llm", "shards"), steps, order, shards)
+    found = _placed(written.select("doc_id", "source", "lang", size, digest, F.col("shard").alias("in_shard")), steps, order, 5)
+    found = found.select("row.*", "place")
+    placed = number_within_groups(found, "in_shard", [F.col(c) for c in ("place", *order)])
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("in_shard").alias("shard"),
+        (F.col("n") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )
