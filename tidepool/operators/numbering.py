@@ -35,9 +35,10 @@ def number_within_groups(
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
     if offsets is not None:
-        runs = runs.join(offsets, [group], "left").withColumn(
+        runs = runs.join(offsets, runs[group].eqNullSafe(offsets[group]), "left").drop(offsets[group]).withColumn(
             "_before", F.col("_before") + F.coalesce(F.col("_start"), F.lit(0))
         )
-    numbered = tagged.join(runs.select("_pid", group, "_before", "_first"), ["_pid", group])
+    runs = runs.select(F.col("_pid").alias("_run"), F.col(group).alias("_group"), "_before", "_first")
+    numbered = tagged.join(runs, (F.col("_pid") == F.col("_run")) & F.col(group).eqNullSafe(F.col("_group")))
     pos = F.col("_before") + (F.col("_mid") - F.col("_first")) + F.lit(1)
-    return numbered.withColumn(name, pos.cast("bigint")).drop("_pid", "_mid", "_before", "_first")
+    return numbered.withColumn(name, pos.cast("bigint")).drop("_pid", "_mid", "_run", "_group", "_before", "_first")

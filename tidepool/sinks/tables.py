@@ -15,10 +15,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.transforms import q
@@ -27,7 +27,6 @@ from tidepool.session import new_run_dir
 log = logging.getLogger(__name__)
 
 
-
 def new_version_dir(location: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{location.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
@@ -150,21 +149,96 @@ def latest_per_key(
 def _partition_literal(value) -> str:
     if value is None:
         return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+    if isinstance(value, (bool, int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_spec(row: Row, columns: Sequence[str]) -> str:
+    return ", ".join(f"{q(c)}={_partition_literal(row[c])}" for c in columns)
 
 
-def written_partitions(spark: SparkSession, path: str, schema, partition_by: Sequence[str]) -> Iterator[tuple[str, str]]:
-    """Partition spec and folder of every partition written under ``path``.
+def written_partitions(spark: SparkSession, path: str, schema, partition_by: Sequence[str]) -> Iterator[tuple[str, str, str]]:
+    """Spec, name and folder of every partition written under ``path``.
 
     Folder names are read back, since Spark escapes special characters in them.
     """
     file = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("_folder")
     found = spark.read.schema(schema).parquet(path).select(*[F.col(q(c)) for c in partition_by], file).distinct()
     for row in found.toLocalIterator():
-        folder = unquote(row["_folder"]).replace("\\", "\\\\").replace("'", "\\'")
-        yield ", ".join(f"{q(c)}={_partition_literal(row[c])}" for c in partition_by), folder
+        folder = unquote(row["_folder"])
+        name = "/".join(folder.rsplit("/", len(partition_by))[1:])
+        yield _partition_spec(row, partition_by), name, folder.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def _partition_names(spark: SparkSession, table: str) -> set[str]:
+    return {r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted(table)}").toLocalIterator()}
+
+
+def _point_at(spark: SparkSession, table: str, version: str, schema, partition_by: Sequence[str]) -> set[str]:
+    """Point an existing table at a version folder; returns the names of its partitions.
+
+    The table is never dropped, so a run that stops at any moment leaves every
+    row readable.  A partitioned table keeps the partitions that the folder
+    does not hold.
+    """
+    if not partition_by:
+        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+        return set()
+    known, written, added = _partition_names(spark, table), set(), []
+    for spec, name, folder in written_partitions(spark, version, schema, partition_by):
+        written.add(name)
+        if name in known:
+            spark.sql(f"ALTER TABLE {quoted(table)} PARTITION ({spec}) SET LOCATION '{folder}'")
+        else:
+            added.append(f"PARTITION ({spec}) LOCATION '{folder}'")
+    if added:
+        spark.sql(f"ALTER TABLE {quoted(table)} ADD {' '.join(added)}")
+    spark.catalog.refreshTable(table)
+    return written
+
+
+def _drop_partitions(spark: SparkSession, table: str, rows: DataFrame, kept: set[str]) -> None:
+    """Take the partitions of ``rows`` that are not ``kept`` out of the catalog; their files stay."""
+    for row in rows.distinct().toLocalIterator():
+        spec = _partition_spec(row, rows.columns)
+        names = {r[0] for r in spark.sql(f"SHOW PARTITIONS {quoted(table)} PARTITION ({spec})").toLocalIterator()}
+        if names and not names & kept:
+            spark.sql(f"ALTER TABLE {quoted(table)} DROP PARTITION ({spec})")
+    spark.catalog.refreshTable(table)
+
+
+def _merge_into(
+    spark: SparkSession, new: DataFrame, table: str, location: str, keys: Sequence[str], partition_by: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Replace the parts of ``table`` that hold keys of ``new``, or would, by what ``merge`` makes of them.
+
+    ``new`` can be read twice and gives the same rows.
+    """
+    existing = spark.table(table).select(*new.columns)
+    version = new_version_dir(location)
+    if not partition_by:
+        merge(existing).write.parquet(version)
+        _point_at(spark, table, version, new.schema, ())
+        return spark.table(table)
+    columns = [F.col(q(c)) for c in partition_by]
+    touched = new.select(*columns)
+    if not set(partition_by) <= set(keys):
+        # A row whose partition has changed leaves an older one elsewhere.
+        moved = [existing[q(k)].eqNullSafe(F.col(f"_new.{q(k)}")) for k in keys]
+        touched = touched.union(existing.join(new.select(*keys).alias("_new"), moved, "left_semi").select(*columns))
+    touched = touched.distinct().checkpoint()
+    if touched.isEmpty():
+        return spark.table(table)
+    same = [existing[q(c)].eqNullSafe(touched[q(c)]) for c in partition_by]
+    merged = merge(existing.join(touched, same, "left_semi"))
+    merged.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *keys).write.partitionBy(*partition_by).parquet(version)
+    written = _point_at(spark, table, version, merged.schema, partition_by)
+    if not set(partition_by) <= set(keys):
+        _drop_partitions(spark, table, touched, written)
+    return spark.table(table)
 
 
 def upsert_keyed_table(
@@ -182,41 +256,22 @@ def upsert_keyed_table(
     Creates the table if absent.  Otherwise only the partitions the new rows
     touch are read, merged with the new rows, written to a new version folder
     and swapped in partition by partition; untouched partitions are neither
-    read nor rewritten.  Applying the same input twice leaves the table as it
-    was, so a retried batch is harmless.  Returns the table.
+    read nor rewritten.  Where partition columns are not part of the key, a
+    row may move to another partition and is taken out of its old one.
+    Applying the same input twice leaves the table as it was, so a retried
+    batch is harmless.  Returns the table.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation(f"upsert_{uuid.uuid4().hex[:8]}")
-    new = latest_per_key(df, keys, order_by, keep).observe(obs, F.count(F.lit(1)).alias("rows"))
+    staging = new_run_dir(spark, "upsert")
+    latest_per_key(df, keys, order_by, keep).write.parquet(staging)
+    new = spark.read.schema(df.schema).parquet(staging)
+    log.info("%s: %s items put", table, new.count())
     if not table_exists(spark, table):
         write_partitioned_table(spark, new, table, location, partition_by, compression="snappy")
-        log.info("%s: %s items put", table, obs.get["rows"])
-        return spark.table(table)
-    existing = spark.table(table).select(*df.columns)
-    if not partition_by:
-        merged = latest_per_key(existing.unionByName(new), keys, order_by, keep)
-        merged = merged.checkpoint()
-        log.info("%s: %s items put", table, obs.get["rows"])
-        write_partitioned_table(spark, merged, table, location, (), compression="snappy")
         return spark.table(table)
-    touched = new.select(*[F.col(q(c)) for c in partition_by]).distinct().checkpoint()
-    n_touched = touched.count()
-    log.info("%s: %s items put into %s partitions", table, obs.get["rows"], n_touched)
-    if n_touched == 0:
-        return spark.table(table)
-    same = [existing[q(c)].eqNullSafe(touched[q(c)]) for c in partition_by]
-    affected = existing.join(touched, same, "left_semi")
-    merged = latest_per_key(affected.unionByName(new), keys, order_by, keep)
-    version = new_version_dir(location)
-    merged.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(version)
-    # Each touched partition is pointed at its new folder; none is ever dropped,
-    # so a run that stops halfway leaves every row readable and can be repeated.
-    for spec, folder in written_partitions(spark, version, merged.schema, partition_by):
-        spark.sql(f"ALTER TABLE {quoted(table)} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
-        spark.sql(f"ALTER TABLE {quoted(table)} PARTITION ({spec}) SET LOCATION '{folder}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return _merge_into(
+        spark, new, table, location, keys, partition_by,
+        lambda affected: latest_per_key(affected.unionByName(new), keys, order_by, keep),
+    )
 
 
 def merge_by_key(
@@ -226,22 +281,24 @@ def merge_by_key(
     location: str,
     keys: Sequence[str],
     staging: str,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace target rows whose key occurs in ``batch`` and add the rest.
 
     The batch is staged (written and read back) before anything changes, then
     ``target LEFT ANTI JOIN batch UNION batch`` is written to a new version
-    folder and swapped in.  Rerunning with the same batch changes nothing.
+    folder and swapped in, for the partitions that the batch touches.
+    Rerunning with the same batch changes nothing.
     """
     batch.write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    if table_exists(spark, table):
-        target = spark.table(table).select(*staged.columns)
-        merged = target.join(staged.select(*keys), list(keys), "left_anti").unionByName(staged)
-    else:
-        merged = staged
-    write_partitioned_table(spark, merged, table, location, (), compression="snappy")
-    return spark.table(table)
+    staged = spark.read.schema(batch.schema).parquet(staging)
+    if not table_exists(spark, table):
+        write_partitioned_table(spark, staged, table, location, partition_by, compression="snappy")
+        return spark.table(table)
+    return _merge_into(
+        spark, staged, table, location, keys, partition_by,
+        lambda affected: affected.join(staged.select(*keys), list(keys), "left_anti").select(*batch.columns).unionByName(staged),
+    )
 
 
 def create_table_if_absent(spark: SparkSession, table: str, ddl: str, location: str) -> None:
@@ -253,16 +310,26 @@ def create_table_if_absent(spark: SparkSession, table: str, ddl: str, location:
 
 
 def truncate_and_load(spark: SparkSession, df: DataFrame, table: str) -> int:
-    """Empty ``table`` and load ``df`` into it in one overwrite; returns rows loaded.
+    """Replace all rows of ``table`` by those of ``df``; returns rows loaded.
 
-    The rows are written to a staging folder first, so a source that fails
-    leaves the table as it was.
+    The rows are written to a new version folder with the table's declared
+    types, then the table is pointed at it.  A source that fails, or a run that
+    stops, leaves the old rows readable; partitions without new rows go.
     """
-    staging = new_run_dir(spark, "truncate_load")
-    df.write.parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    staged.write.insertInto(table, overwrite=True)
-    return staged.count()
+    fresh = f"{table}__load_{uuid.uuid4().hex[:8]}"
+    version = new_version_dir(new_run_dir(spark, "truncate_load"))
+    spark.sql(f"CREATE TABLE {quoted(fresh)} LIKE {quoted(table)} LOCATION '{version}'")
+    try:
+        df.write.insertInto(fresh, overwrite=True)
+        loaded = spark.table(fresh)
+        partition_by = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        before = spark.table(table).select(*partition_by).distinct().checkpoint() if partition_by else None
+        written = _point_at(spark, table, version, loaded.schema, partition_by)
+        if before is not None:
+            _drop_partitions(spark, table, before, written)
+        return loaded.count()
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(fresh)}")
 
 
 def truncate_load_jdbc(
