@@ -12,7 +12,7 @@ from tidepool.functions.parsing import integer_text
 from tidepool.operators.numbering import number_within_groups
 from tidepool.operators.posts import split_created_at
 from tidepool.sinks.tables import create_table_if_absent, merge_by_key, truncate_and_load, upsert_keyed_table
-from tidepool.streaming.delivery import capture_bounded, deliver_buffered, read_delivered_index, read_delivered_lines, record_stream
+from tidepool.streaming.delivery import capture_bounded, deliver_buffered, read_delivered_records, read_delivered_lines, record_stream
 from tidepool.streaming.records import sequence_order
 
 
@@ -120,7 +120,7 @@ def test_new_checkpoint_over_an_old_output_delivers(spark, tmp_out):
     for turn in range(2):
         records(spark, f"{tmp_out}/in{turn}", ["a", "b"], first=10 * turn)
         deliver_buffered(spark, record_stream(spark, f"{tmp_out}/in{turn}"), f"{tmp_out}/out", f"{tmp_out}/c{turn}")
-    assert sorted(r.sequence_number for r in read_delivered_index(spark, f"{tmp_out}/out").collect()) == ["0", "1", "10", "11"]
+    assert sorted(r.sequence_number for r in read_delivered_records(spark, f"{tmp_out}/out").collect()) == ["0", "1", "10", "11"]
 
 
 def test_capture_takes_the_whole_window_however_short(spark, tmp_out):

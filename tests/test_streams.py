@@ -4,6 +4,8 @@ idempotent batch commits, bounded capture and redelivery removal."""
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tidepool.streaming.delivery import (
     commit_batch,
     deliver_buffered,
     deliver_with_backup,
-    read_delivered_index,
+    read_delivered_records,
     read_delivered_lines,
     record_stream,
 )
@@ -42,7 +44,7 @@ def test_buffered_delivery_survives_restart(spark, sf001, tmp_out):
             want[(r["sequence_number"], r["data"].decode("utf-8"))] += 1
         except UnicodeDecodeError:
             pass
-    got = Counter(tuple(r) for r in read_delivered_index(spark, out).collect())
+    got = Counter(tuple(r) for r in read_delivered_records(spark, out).collect())
     assert got == want
     lines = Counter(r.value for r in read_delivered_lines(spark, out).collect())
     assert sum(lines.values()) >= sum(want.values())
@@ -151,3 +153,86 @@ def test_a_batch_is_published_once(spark, tmp_out):
     assert [r[1] for r in first] == [1, 2]
     assert publish("0") == first and spark.read.parquet(path).count() == 2
     assert [r[1] for r in publish("1")] == [3, 4]
+
+
+def test_full_buffer_is_delivered_before_its_interval(spark, tmp_out):
+    """Made-up records: a live delivery that would otherwise wait for an hour."""
+    landing, out, ckpt = f"{tmp_out}/in", f"{tmp_out}/out", f"{tmp_out}/ckpt"
+
+    def land(first, lines):
+        rows = [(str(first + i), bytearray(t.encode())) for i, t in enumerate(lines)]
+        spark.createDataFrame(rows, "sequence_number string, data binary").coalesce(1).write.mode("append").parquet(landing)
+
+    def live(then):
+        def run():
+            deliver_buffered(spark, record_stream(spark, landing), out, ckpt, 3600, 1000, available_now=False, poll_s=1)
+
+        thread = threading.Thread(target=run)
+        thread.start()
+        try:
+            then()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+            thread.join(60)
+
+    def wait_for(count):
+        deadline = time.monotonic() + 60
+        while read_delivered_records(spark, out).count() < count and time.monotonic() < deadline:
+            time.sleep(1)
+        return read_delivered_records(spark, out).count()
+
+    long = ["x" * 400, "two\nlines", "", "é" * 300]
+    land(0, long)
+
+    def first_run():
+        assert wait_for(4) == 4  # over 1000 bytes
+        land(4, ["short"])
+        for query in spark.streams.active:
+            query.processAllAvailable()
+        assert wait_for(4) == 4
+
+    live(first_run)  # what waits is delivered when the stream stops
+    assert wait_for(5) == 5
+    land(5, ["later"])
+    live(lambda: [q.processAllAvailable() for q in spark.streams.active])
+    deliver_buffered(spark, record_stream(spark, landing), out, ckpt)
+    got = {r.sequence_number: r.line for r in read_delivered_records(spark, out).collect()}
+    assert got == {str(i): t for i, t in enumerate([*long, "short", "later"])} and read_delivered_records(spark, out).count() == 6
+
+
+def test_landed_records_are_delivered_after_a_stop(spark, tmp_out):
+    from tidepool.streaming.delivery import _Buffer
+
+    lines = lambda n: spark.createDataFrame([(str(n), f"line {n}")], "sequence_number string, line string")
+    buffer = _Buffer(spark, f"{tmp_out}/out", f"{tmp_out}/ckpt", 1000)
+    buffer.land(lines(0), 0)
+    buffer.deliver()
+    buffer.land(lines(1), 1)  # the run stops here
+    again = _Buffer(spark, f"{tmp_out}/out", f"{tmp_out}/ckpt", 1000)
+    again.land(lines(0), 0)
+    again.land(lines(1), 1)
+    assert again.due(3600)
+    again.deliver()
+    again.deliver()
+    assert sorted(r.line for r in read_delivered_records(spark, f"{tmp_out}/out").collect()) == ["line 0", "line 1"]
+
+
+def test_post_pipeline_keeps_its_window_over_a_restart(spark, sf0001, tmp_out):
+    records = ref.load(sf0001, "post_records")
+    start = min(r["arrival_ts"] for r in records) + dt.timedelta(days=2)
+    end = start + dt.timedelta(days=2)
+    sequence = {r["sequence_number"] for r in records if start <= r["arrival_ts"] <= end}
+    want = [p for p in ref.projected(sf0001) if p["handle"] is not None and p["sequence_number"] in sequence]
+    run = lambda **window: streams.post_stream_end_to_end(spark, sf0001, keyword=None, run=tmp_out, **window)
+    first = rows_of(run(start=start, duration_s=2 * 86_400))
+    assert len(first) == len(want) > 0
+    assert rows_of(run()) == first and rows_of(run(duration_s=1)) == first
+    assert spark.read.parquet(f"{tmp_out}/captured").count() == sum(start <= r["arrival_ts"] <= end for r in records)
+
+
+def test_live_post_pipeline_ends_with_its_window(spark, sf0001, tmp_out):
+    first = min(r["arrival_ts"] for r in ref.load(sf0001, "post_records"))
+    live = streams.post_stream_end_to_end(spark, sf0001, keyword=None, duration_s=86_400, run=tmp_out, available_now=False)
+    replayed = streams.post_stream_end_to_end(spark, sf0001, keyword=None, start=first, duration_s=86_400)
+    assert rows_of(live) == rows_of(replayed)

@@ -13,11 +13,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.enrich import EnrichmentResources, enrich, merge_into_record
 from tidepool.operators.posts import filter_keyword, project_realtime_posts, project_search_posts
 from tidepool.session import new_run_dir
 from tidepool.sinks.tables import latest_per_key
+from tidepool.sources import files as fs
+from tidepool.sources.tables import read_table
 from tidepool.streaming.delivery import (
     batch_name,
     capture_bounded,
@@ -25,7 +28,7 @@ from tidepool.streaming.delivery import (
     deliver_buffered,
     deliver_with_backup,
     read_committed,
-    read_delivered_index,
+    read_delivered_records,
     record_stream,
 )
 from tidepool.streaming.records import publish_records, sequence_order
@@ -52,7 +55,7 @@ def buffered_delivery(spark: SparkSession, sf_dir: str, run: str | None = None)
     """Deliver decoded payload lines to text files; returns ``(sequence_number, line)``."""
     run = run or new_run_dir(spark, "streams", "delivery")
     deliver_buffered(spark, post_stream(spark, sf_dir), f"{run}/out", f"{run}/checkpoint")
-    return read_delivered_index(spark, f"{run}/out")
+    return read_delivered_records(spark, f"{run}/out")
 
 
 def delivery_with_backup(spark: SparkSession, sf_dir: str, run: str | None = None) -> DataFrame:
@@ -104,25 +107,50 @@ def run_batches(stream: DataFrame, process: Callable[[DataFrame, int], None], ch
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def capture_window(
+    spark: SparkSession, records: DataFrame, run: str, start: dt.datetime | None, duration_s: int | None
+) -> tuple[dt.datetime | None, int | None]:
+    """Start and duration of a run's capture; a restart gets those that the run began with.
+
+    Without a start, a capture of limited duration begins with the earliest
+    record there is when the run first starts.
+    """
+    if start is None and duration_s is not None:
+        start = records.agg(F.min("arrival_ts")).first()[0]
+    schema = "start timestamp, duration_s int"
+    window = spark.createDataFrame([(start, duration_s)], schema)
+    commit_batch(spark, f"{run}/window", 0, lambda path: window.coalesce(1).write.parquet(path))
+    return tuple(read_committed(spark, f"{run}/window/batch=0", schema).first())
+
+
 def post_stream_end_to_end(
     spark: SparkSession,
     sf_dir: str,
     mode: str = "realtime",
     keyword: str | None = "c++",
+    start: dt.datetime | None = None,
+    duration_s: int | None = None,
     run: str | None = None,
+    available_now: bool = True,
 ) -> DataFrame:
-    """Flatten, filter, publish, enrich and deliver posts as one streaming job.
-
-    Per micro-batch: project posts (``realtime`` or ``search`` fields), keep
-    those mentioning ``keyword`` (all posts when None), publish them to a
-    three-shard stream table keyed by handle, enrich the published records
-    and deliver them as JSON lines.  Returns the delivered records.
+    """Capture, flatten, filter, publish, enrich and deliver posts; returns the delivered records.
+
+    One stream captures the records that arrive within ``duration_s`` seconds
+    from ``start`` (all, if neither is given).  A second one follows it.  Per
+    micro-batch it projects the captured posts (``realtime`` or ``search``
+    fields), keeps those mentioning ``keyword`` (all posts when None), publishes
+    them to a three-shard stream table keyed by handle, enriches the published
+    records and delivers them as JSON lines.  It ends when the capture has
+    ended and all that was captured is delivered.  A restart on the same
+    ``run`` goes on with the window that the run began with.
     """
     if mode not in ("realtime", "search"):
         raise ValueError(f"mode must be 'realtime' or 'search', got {mode!r}")
     run = run or new_run_dir(spark, "streams", "posts_e2e")
     resources = EnrichmentResources.from_dir(spark, sf_dir)
     project = project_realtime_posts if mode == "realtime" else project_search_posts
+    records = read_table(spark, sf_dir, "post_records")
+    start, duration_s = capture_window(spark, records, run, start, duration_s)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(f"{run}/checkpoint", batch_id)
@@ -146,7 +174,27 @@ def post_stream_end_to_end(
         )
         commit_batch(spark, f"{run}/delivered", name, lambda p: enriched.write.json(p))
 
-    run_batches(post_stream(spark, sf_dir), process, f"{run}/checkpoint")
+    def follow() -> StreamingQuery:
+        captured = spark.readStream.schema(records.schema).parquet(f"{run}/captured")
+        writer = captured.writeStream.foreachBatch(process).option("checkpointLocation", f"{run}/checkpoint")
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+    def capture() -> None:
+        capture_bounded(
+            post_stream(spark, sf_dir), f"{run}/captured", f"{run}/capture", start, duration_s, available_now=available_now
+        )
+
+    if available_now:
+        capture()
+        follow().awaitTermination()
+    else:
+        fs.mkdirs(spark, f"{run}/captured")
+        following = follow()
+        try:
+            capture()
+            following.processAllAvailable()
+        finally:
+            following.stop()
     schema = "shard_id int, sequence_number bigint, data string"
     return read_committed(spark, f"{run}/delivered/batch=*", schema, fmt="json")
 

@@ -46,6 +46,12 @@ def list_files(spark: SparkSession, path: str, suffix: str | None = None) -> lis
     return sorted(out)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly in ``path``; none if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -20,7 +21,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -88,8 +89,8 @@ def capture_bounded(
     stream: DataFrame,
     out: str,
     checkpoint: str,
-    start: dt.datetime,
-    duration_s: int,
+    start: dt.datetime | None,
+    duration_s: int | None,
     ts: str = "arrival_ts",
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -98,37 +99,119 @@ def capture_bounded(
     The window is one of arrival times, not of running time: a replay
     (``available_now``) reads all available input however long that takes,
     and a live capture stops once a committed batch holds a record from after
-    the window.
+    the window.  Without a start all records up to the end count, and without
+    a duration the window has no end.
     """
-    end = start + dt.timedelta(seconds=duration_s)
-    seen = stream.observe("arrivals", F.max(ts).alias("latest")) if not available_now else stream
-    kept = seen.where((F.col(ts) >= F.lit(start)) & (F.col(ts) <= F.lit(end)))
+    end = None if start is None or duration_s is None else start + dt.timedelta(seconds=duration_s)
+    over = F.lit(False) if end is None else F.col(ts) > F.lit(end)
+    seen = stream if available_now else stream.observe("arrivals", F.max(over).alias("over"))
+    kept = seen if start is None else seen.where(F.col(ts) >= F.lit(start))
+    kept = kept if end is None else kept.where(F.col(ts) <= F.lit(end))
     query = _trigger(
         kept.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint),
         available_now,
-        min(duration_s, CAPTURE_INTERVAL_S),
+        min(duration_s or CAPTURE_INTERVAL_S, CAPTURE_INTERVAL_S),
     ).start()
     if available_now:
         query.awaitTermination()
         return query
     while not query.awaitTermination(timeout=1):
-        latest = [p.observedMetrics["arrivals"]["latest"] for p in query.recentProgress if "arrivals" in p.observedMetrics]
-        if any(t is not None and t > end for t in latest):
+        if any(p.observedMetrics["arrivals"]["over"] for p in query.recentProgress if "arrivals" in p.observedMetrics):
             query.stop()
     return query
 
 
-def _fill_files(target_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each line the name of the file it goes to."""
-    task, number, filled = TaskContext.get().partitionId(), 0, 0
+INDEX_SCHEMA = "file string, records array<struct<sequence_number: string, start: bigint, bytes: bigint>>"
+
+
+def _fill_files(folder: str, target_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each file to deliver: its folder, its text, and where each record lies in it."""
+    task, number, size = TaskContext.get().partitionId(), 0, 0
+    texts: list[str] = []
+    records: list[dict] = []
+
+    def filled() -> pa.RecordBatch:
+        places = pa.list_(pa.struct({"sequence_number": pa.string(), "start": pa.int64(), "bytes": pa.int64()}))
+        name = f"f{task}-{number}"
+        return pa.RecordBatch.from_pydict({
+            "file": pa.array([f"{folder}/file={name}"]), "records": pa.array([records], places), "name": pa.array([name]),
+            "text": pa.array(["\n".join(texts)]),
+        })
+
     for batch in batches:
-        names = []
-        for size in pc.binary_length(batch.column(0)).to_pylist():
-            if filled and filled + size + 1 > target_bytes:
-                number, filled = number + 1, 0
-            filled += size + 1
-            names.append(f"{task}-{number}")
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string())], names=["line", "file"])
+        for sequence, line, length in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), pc.binary_length(batch.column(1)).to_pylist()):
+            if texts and size + length + 1 > target_bytes:
+                yield filled()
+                texts, records, number, size = [], [], number + 1, 0
+            texts.append(line)
+            records.append({"sequence_number": sequence, "start": size, "bytes": length})
+            size += length + 1
+    if texts:
+        yield filled()
+
+
+def write_delivery(lines: DataFrame, out: str, batch: str, target_bytes: int) -> bool:
+    """Deliver ``(sequence_number, line)`` once as text files of up to ``target_bytes``, with an index beside them."""
+    fill = partial(_fill_files, batch_folder("", batch).lstrip("/"), target_bytes)
+    packed = lines.select("sequence_number", "line").mapInArrow(fill, f"{INDEX_SCHEMA}, name string, text string")
+
+    def write(path: str) -> None:
+        held = packed.persist()
+        held.select(F.col("name").alias("file"), "text").write.partitionBy("file").text(path)
+        held.select("file", "records").write.parquet(f"{path}/_index")
+        held.unpersist()
+
+    return commit_batch(lines.sparkSession, out, batch, write)
+
+
+class _Buffer:
+    """Records that micro-batches have landed and that wait for delivery.
+
+    Batches wait as Parquet folders beside the checkpoint.  A delivery is named
+    after the last batch that it holds, so after any stop it is plain which
+    batches have been delivered.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, checkpoint: str, target_bytes: int) -> None:
+        self.spark, self.out, self.checkpoint, self.target_bytes = spark, out, checkpoint, target_bytes
+        self.folder = f"{checkpoint.rstrip('/')}_waiting"
+        self.delivered = max(self._batches(out), default=-1)
+        self.waiting = {i: None for i in self._batches(self.folder) if i > self.delivered}
+        self.since = time.monotonic()
+
+    def _batches(self, folder: str) -> list[int]:
+        own = "batch=" + batch_name(self.checkpoint, 0)[:-1]
+        return [int(name[len(own) :]) for name in fs.list_names(self.spark, folder) if name.startswith(own)]
+
+    def land(self, lines: DataFrame, batch_id: int) -> None:
+        """Keep a micro-batch until it is delivered; one that has been before is passed over."""
+        if batch_id <= self.delivered or batch_id in self.waiting:
+            return
+        size = Observation()
+        lines = lines.observe(size, F.coalesce(F.sum(F.octet_length("line") + 1), F.lit(0)).alias("bytes"))
+        commit_batch(self.spark, self.folder, batch_name(self.checkpoint, batch_id), lines.write.parquet)
+        if not self.waiting:
+            self.since = time.monotonic()
+        self.waiting[batch_id] = size.get["bytes"]
+
+    def due(self, interval_s: int) -> bool:
+        """Whether enough waits, or something has waited long enough or since before a restart."""
+        sizes = list(self.waiting.values())
+        old = None in sizes or time.monotonic() - self.since >= interval_s
+        return bool(sizes) and (old or sum(sizes) >= self.target_bytes)
+
+    def deliver(self) -> None:
+        batches = sorted(self.waiting)
+        if not batches:
+            return
+        folders = [batch_folder(self.folder, batch_name(self.checkpoint, i)) for i in batches]
+        lines = self.spark.read.schema("sequence_number string, line string").parquet(*folders)
+        write_delivery(lines, self.out, batch_name(self.checkpoint, batches[-1]), self.target_bytes)
+        self.delivered = batches[-1]
+        self.since = time.monotonic()
+        for i, folder in zip(batches, folders):
+            if self.waiting.pop(i) is not None:  # landed by this run
+                fs.remove_own_folder(self.spark, folder)
 
 
 def deliver_buffered(
@@ -139,31 +222,42 @@ def deliver_buffered(
     interval_s: int = DELIVERY_INTERVAL_S,
     target_bytes: int = DELIVERY_TARGET_BYTES,
     available_now: bool = True,
+    poll_s: int = CAPTURE_INTERVAL_S,
 ) -> StreamingQuery:
     """Deliver valid-UTF-8 payloads as newline-terminated text files.
 
-    A micro-batch is flushed every ``interval_s`` seconds.  Within a batch,
-    every task fills one file after another up to ``target_bytes``; only a
-    single longer record makes a larger file.  Alongside the text files each batch
-    keeps an index of ``(sequence_number, line)`` in Parquet.
+    A live stream is read every ``poll_s`` seconds.  What has arrived is
+    delivered as soon as it comes to ``target_bytes``, or ``interval_s`` seconds
+    after its first record, whichever is earlier, and when the query stops.  A
+    replay (``available_now``) delivers all available input at once.
+
+    Every task fills one file after another up to ``target_bytes``; only a
+    single longer record makes a larger file.  An index beside the files tells
+    where each record lies (see ``read_delivered_records``).  A restart from the
+    checkpoint neither loses nor repeats a record.
     """
+    buffer = _Buffer(spark, out, checkpoint, target_bytes)
+    buffer.deliver()  # what an earlier run has landed only
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("sequence_number", utf8_text(F.col("data")).alias("line")).where(F.col("line").isNotNull())
-        lines = lines.persist()
-        packed = lines.select("line").mapInArrow(partial(_fill_files, target_bytes), "line string, file string")
-
-        def write(path: str) -> None:
-            packed.write.partitionBy("file").text(path)
-            lines.write.parquet(f"{path}/_index")
-
-        commit_batch(spark, out, batch_name(checkpoint, batch_id), write)
-        lines.unpersist()
+        if not available_now:
+            buffer.land(lines, batch_id)
+        elif batch_id > buffer.delivered:
+            write_delivery(lines, out, batch_name(checkpoint, batch_id), target_bytes)
 
     query = _trigger(
-        stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint), available_now, interval_s
+        stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), available_now, poll_s
     ).start()
-    query.awaitTermination()
+    if available_now:
+        query.awaitTermination()
+        return query
+    try:
+        while not query.awaitTermination(timeout=1):
+            if buffer.due(interval_s):
+                buffer.deliver()
+    finally:
+        buffer.deliver()
     return query
 
 
@@ -188,9 +282,15 @@ def read_committed(
         return spark.createDataFrame([], schema)
 
 
-def read_delivered_index(spark: SparkSession, out: str) -> DataFrame:
-    """``(sequence_number, line)`` of everything delivered so far."""
-    return read_committed(spark, f"{out.rstrip('/')}/batch=*/_index", "sequence_number string, line string")
+def read_delivered_records(spark: SparkSession, out: str) -> DataFrame:
+    """``(sequence_number, line)`` of everything delivered so far, each text read back from its file."""
+    index = read_committed(spark, f"{out.rstrip('/')}/batch=*/_index", INDEX_SCHEMA)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = read_committed(spark, f"{out.rstrip('/')}/batch=*/file=*/*.txt", schema, "binaryFile")
+    folder = F.regexp_extract("path", "(batch=[^/]+/file=[^/]+)/[^/]+$", 1)
+    line = "cast(substring(content, cast(r.start + 1 as int), cast(r.bytes as int)) as string) as line"
+    texts = F.expr(f"inline(transform(records, r -> struct(r.sequence_number as sequence_number, {line})))")
+    return files.withColumn("file", folder).join(index, "file").select(texts)
 
 
 def read_delivered_lines(spark: SparkSession, out: str) -> DataFrame:
