@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 from tidepool.functions.numbers import exact_decimal
@@ -52,6 +54,28 @@ def test_keyed_load_twice_and_quarantine(spark, sf0001, tmp_out):
     assert items.isEmpty() and refused.count() == len(first)
 
 
+def test_lookup_returns_all_items_of_the_requested_cards(spark, sf0001, capsys):
+    stored = rows_of(cards.keyed_load(spark, sf0001))
+    rows = read_txns(spark, sf0001).collect()
+
+    def late(text):
+        try:
+            return dt.datetime.strptime(text or "", "%Y-%m-%d %H:%M:%S") > dt.datetime(2020, 8, 30)
+        except ValueError:
+            return False
+
+    reported = {r.cc_num for r in rows if r.is_fraud == 1 and late(r.trans_date_trans_time)}
+    assert rows_of(cards.reported_cards_lookup(spark, sf0001)) == [r for r in stored if r[0] in reported]
+    card = stored[0][0]
+    asked = spark.createDataFrame([(card,), (card,), (None,), (-1,)], "cc_num long")
+    found = cards.reported_cards_lookup(spark, sf0001, asked.where(F.col("cc_num").isNull() | (F.col("cc_num") == card)))
+    assert rows_of(found) == [r for r in stored if r[0] == card]
+    found.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", capsys.readouterr().out)  # one bucket is read
+    assert rows_of(cards.reported_cards_lookup(spark, sf0001, asked)) == rows_of(found)
+    assert cards.reported_cards_lookup(spark, sf0001, asked.limit(0)).count() == 0
+
+
 def test_fraud_scores_rank_frauds_first(spark):
     tables = data_dir("sf0.1")
     scores = {r.trans_num: r.fraud_score for r in cards.model_scoring(spark, tables).collect()}
@@ -82,7 +106,7 @@ def test_forecast_without_history(spark, sf0001):
 
 
 def test_rank_trend_covers_the_keyed_table(spark, sf0001):
-    keyed = movies.keyed_rows(movies.read_files(spark, sf0001)).collect()
+    keyed = movies.stored_items(spark, sf0001).collect()
     expected = {}
     for r in keyed:
         expected.setdefault(r.year // 10 * 10, []).append(r["rank"])

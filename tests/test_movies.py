@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import hashlib
 import json
@@ -12,6 +13,8 @@ import pytest
 from tests.conftest import data_dir
 
 from tests.post_rules import load
+from tidepool.functions.json_items import split_items
+from tidepool.operators import nested
 from tidepool.plans import movies
 
 CHECKS = [("year", None), ("title", None), ("info", None), ("genres", "info"), ("directors", "info"), ("actors", "info"), ("rank", "info")]
@@ -173,3 +176,43 @@ def test_genre_summary(spark, sf001, files):
     want = {g: (n, len(ys), round(sum(rs) / len(rs), 9) if rs else None) for g, (n, ys, rs) in per_genre.items()}
     got = {r.genre: (r["items"], r.years, round(r.mean_rank, 9) if r.mean_rank is not None else None) for r in movies.genre_summary(spark, sf001).collect()}
     assert got == want
+
+
+def test_long_bodies_are_read_item_by_item(spark, sf001, files, monkeypatch):
+    want = sorted(map(repr, movies.items_rejected(spark, sf001).collect())), sorted(map(repr, movies.items_per_file(spark, sf001).collect()))
+    monkeypatch.setattr(nested, "WHOLE_BODY_BYTES", 10_000)
+    assert sum(len(f["body"].encode()) > 10_000 for f in files) > 3
+    assert want == (sorted(map(repr, movies.items_rejected(spark, sf001).collect())), sorted(map(repr, movies.items_per_file(spark, sf001).collect())))
+
+
+def test_items_of_odd_documents():
+    texts = ["[]", " [ ] ", '[1,{"a":[1,2]} , "x]"]\n', '{"a":1,"movies": [ {"q":"\\u00e9"} ], "b":[3]}', '{"movies":1}', "{}", "[1,2", "[1,]", "[1] x"]
+    texts += ['{"a":1,}', '{"movies":[1],"movies":[2,3]}', '{"movies":[1],"movies":5}', "{a:1}", "", '"x"', "[1 2]", '{"a" 1}', "{1:2}", ",", "[,1]", "[" * 100_000]
+    for text in texts:
+        found = split_items(text, "movies")
+        assert (None if found is None else list(map(json.loads, found))) == (None if len(text) > 999 else items_of(text))
+    assert split_items("[NaN]", "movies") is None
+
+
+def test_body_larger_than_a_variant(spark):
+    movie = lambda i: json.dumps({"year": i, "title": f"t{i}", "info": {"genres": [], "directors": [], "actors": [], "rank": i, "plot": "x" * 1_000}})
+    body = "[" + ",".join(map(movie, range(20_000))) + "]"
+    docs = nested.document_items(spark.createDataFrame([("big", body)], "file_name string, body string"))
+    found = nested.flat_items(docs, ["file_name"]).where("reason IS NULL").selectExpr("count(*)", "sum(rank)", "sum(length(plot))").first()
+    assert tuple(found) == (20_000, sum(range(20_000)), 20_000_000)
+
+
+def test_ratings_are_compared_before_they_are_rounded(spark, tmp_out):
+    info = '{"genres": [], "directors": [], "actors": [], "rank": 1, "rating": %s}'
+    movie = lambda title, rating: f'{{"year": 1990, "title": "{title}", "info": {info % rating}}}'
+    body = "[" + ",".join([movie("Ra", "7.0000001"), movie("Rb", "7.0"), movie("Rc", "7.25"), movie("Rd", "null")]) + "]"
+    rows = [("f", datetime.datetime(2024, 1, 1), body)]
+    spark.createDataFrame(rows, "file_name string, landed_at timestamp, body string").write.parquet(f"{tmp_out}/movie_files.parquet")
+    got = movies.rating_scan(spark, tmp_out).collect()
+    assert sorted((r.title, str(r.rating)) for r in got) == [("Ra", "7.000000"), ("Rc", "7.250000")]
+
+
+def test_scans_read_the_stored_table_by_year(spark, sf001, capsys):
+    movies.prefix_scan(spark, sf001, min_year=2010).explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(year" in plan and "StringStartsWith(title,The )" in plan and "parse_json" not in plan

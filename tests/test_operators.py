@@ -122,11 +122,15 @@ def test_latest_per_key_with_hot_key(spark):
     assert out[0] == 19998 and len(out) == 20000 - 6667 + 1
 
 
-def test_floats_to_decimal_at_depth(spark):
-    df = spark.createDataFrame([(1.25, [0.5], {"a": 2.0})], "x double, xs array<double>, m map<string,double>")
-    out = floats_to_decimal(df, 38, 6)
-    assert [f.dataType.simpleString() for f in out.schema.fields] == ["decimal(38,6)", "array<decimal(38,6)>", "map<string,decimal(38,6)>"]
-    assert out.first().x == decimal.Decimal("1.250000")
+def test_floats_become_exact_decimals_at_every_depth(spark):
+    schema = "x double, xs array<float>, m map<string,struct<y: double, n: int>>, s string"
+    df = spark.createDataFrame([(1.25, [0.1, None, float("inf")], {"a": (0.1 + 0.2, 7)}, "0.5"), (None, None, None, None), (1e-19, [], {}, "")], schema)
+    out = floats_to_decimal(df)
+    assert out.dtypes[:2] == [("x", "decimal(38,18)"), ("xs", "array<decimal(38,18)>")]
+    first, empty, small = out.collect()
+    assert first.x == decimal.Decimal("1.25") and first.xs == [decimal.Decimal("0.1"), None, None]
+    assert (first.m["a"].y, first.m["a"].n, first.s) == (decimal.Decimal("0.30000000000000004"), 7, "0.5")
+    assert tuple(empty) == (None,) * 4 and tuple(small) == (None, [], {}, "")
 
 
 def test_json_document_files_and_copies(spark, tmp_out):

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.functions.json_items import item_texts
+from tidepool.functions.numbers import decimal_type, exact_decimals
 from tidepool.functions.payloads import get, has_key, json_value
 from tidepool.operators.transforms import evaluate_once
 
@@ -30,14 +32,22 @@ MOVIE_REQUIRED = [
 MOVIE_COLUMNS = ["year", "title", "genres", "directors", "actors", "rank", "running_time_secs", "plot"]
 
 
+#: Bodies of more bytes are split into items before these are parsed.
+WHOLE_BODY_BYTES = 8 * 1024 * 1024
+
+
 def document_items(docs: DataFrame, body: str = "body", root: str = "movies") -> DataFrame:
     """Add ``_items``: the body's item array as VARIANTs, or NULL when unparseable.
 
     The body must be exactly one JSON value (cut-off or trailing text fails):
-    an array, or an object whose ``root`` key holds an array.
+    an array, or an object whose ``root`` key holds an array.  A long body is
+    read item by item, so only an item has to fit a VARIANT.
     """
-    v = json_value(F.col(body))
-    items = F.coalesce(get(v, "$", "array<variant>"), get(v, f"$.{root}", "array<variant>"))
+    text = F.col(body)
+    long = F.octet_length(text) > WHOLE_BODY_BYTES
+    v = json_value(F.when(~long, text))
+    split = F.transform(item_texts(F.when(long, text), root), F.try_parse_json)
+    items = F.coalesce(get(v, "$", "array<variant>"), get(v, f"$.{root}", "array<variant>"), split)
     return evaluate_once(docs, "_items", items)
 
 
@@ -81,16 +91,19 @@ def explode_items(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def flatten_with_defaults(items: DataFrame, item: str = "_item", rating: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(valid flat movies, rejected items with their reason)."""
-    checked = items.withColumn("reason", rejection_reason(F.col(item)))
-    fields = flatten_movie(F.col(item))
-    if rating:
-        fields["rating"] = get(F.col(item), "$.info.rating", "decimal(38,6)")
-    others = [c for c in items.columns if c != item]
-    ok = checked.where(F.col("reason").isNull()).select(*others, *[v.alias(k) for k, v in fields.items()])
-    rejected = checked.where(F.col("reason").isNotNull()).select(*others, "reason")
-    return ok, rejected
+def flat_items(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per item: ``keep`` columns, ``position``, ``reason`` and the flat movie fields with ``rating``.
+
+    ``reason`` is NULL for a valid item.  An unparseable document gives one row
+    without position, whose reason is ``bad_file``.
+    """
+    items = docs.select(*keep, F.col("_items").isNotNull().alias("_parsed"), F.posexplode_outer("_items").alias("position", "_item"))
+    reason = F.when(~F.col("_parsed"), F.lit("bad_file")).otherwise(rejection_reason(F.col("_item")))
+    rating = get(F.col("_item"), "$.info.rating", "decimal(38,18)")
+    fields = flatten_movie(F.col("_item")) | {"rating": rating}
+    return items.where("position IS NOT NULL OR NOT _parsed").select(
+        *keep, F.col("position").cast("int").alias("position"), reason.alias("reason"), *[v.alias(k) for k, v in fields.items()]
+    )
 
 
 def valid_flat_items(items: Column) -> Column:
@@ -102,21 +115,10 @@ def valid_flat_items(items: Column) -> Column:
     )
 
 
-def floats_to_decimal(df: DataFrame, precision: int = 38, scale: int = 18) -> DataFrame:
-    """Cast every float and double column, at any depth, to ``decimal(precision, scale)``."""
-    from pyspark.sql import types as T
-
-    target = T.DecimalType(precision, scale)
+def floats_to_decimal(df: DataFrame) -> DataFrame:
+    """Turn every float and double, at any depth, into the decimal that its shortest text stands for.
 
-    def convert(dt: T.DataType) -> T.DataType:
-        if isinstance(dt, (T.FloatType, T.DoubleType)):
-            return target
-        if isinstance(dt, T.StructType):
-            return T.StructType([T.StructField(f.name, convert(f.dataType), f.nullable) for f in dt.fields])
-        if isinstance(dt, T.ArrayType):
-            return T.ArrayType(convert(dt.elementType), dt.containsNull)
-        if isinstance(dt, T.MapType):
-            return T.MapType(dt.keyType, convert(dt.valueType), dt.valueContainsNull)
-        return dt
-
-    return df.select(*[F.col(f"`{f.name}`").cast(convert(f.dataType)).alias(f.name) for f in df.schema.fields])
+    Nothing is rounded; see ``exact_decimal`` for the numbers that become NULL.
+    """
+    fields = ((f.name, F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields)
+    return df.select(*((c if decimal_type(kind) == kind else exact_decimals(c, kind)).alias(name) for name, c, kind in fields))

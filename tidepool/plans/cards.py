@@ -24,7 +24,7 @@ from tidepool.operators.transforms import map_records, split_by_time, sql_over_f
 from tidepool.plans.fraud import TEST_MIN, TIME_FORMAT, TRAIN_MAX, read_txns
 from tidepool.session import dataset_tag, new_run_dir, work_dir
 from tidepool.sinks.files import write_named_csv
-from tidepool.sinks.tables import merge_by_key, write_partitioned_table
+from tidepool.sinks.tables import merge_by_key, table_exists, write_partitioned_table
 
 log = logging.getLogger(__name__)
 
@@ -74,30 +74,71 @@ def keyed_items(txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items, exact.where(~fits).select("cc_num", "trans_num", *numbers)
 
 
+#: Folders into which the keyed table is parted by card.
+CARD_BUCKETS = 64
+ITEM_COLUMNS = ["cc_num", "trans_num", "amt", "home", "merchant"]
+
+
+def with_bucket(df: DataFrame) -> DataFrame:
+    """Add the ``bucket`` that holds all items of the row's card."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64("cc_num"), F.lit(CARD_BUCKETS)).cast("int"))
+
+
 def load_items(spark: SparkSession, txns: DataFrame, table: str, location: str, quarantine: str) -> DataFrame:
     """Put the items of ``txns`` into a table keyed by card and transaction.
 
-    An item loaded again replaces the earlier one whole.  Items with numbers
-    that do not fit are written to ``quarantine``.
+    An item loaded again replaces the earlier one whole; only the buckets of
+    the loaded cards are rewritten.  Items with numbers that do not fit are
+    written to ``quarantine``.
     """
     items, refused = keyed_items(txns)
     refused.write.parquet(quarantine)
     written = Observation()
-    batch = items.observe(written, F.count(F.lit(1)).alias("items"))
-    out = merge_by_key(spark, batch, table, location, ["cc_num", "trans_num"], new_run_dir(spark, "cards", "staging"))
+    batch = with_bucket(items).observe(written, F.count(F.lit(1)).alias("items"))
+    keys, staging = ["bucket", "cc_num", "trans_num"], new_run_dir(spark, "cards", "staging")
+    out = merge_by_key(spark, batch, table, location, keys, staging, ["bucket"])
     log.info("%s: %s items written", table, written.get["items"])
-    return out
+    return out.select(*ITEM_COLUMNS)
+
+
+def _items_table(tables_dir: str) -> str:
+    return f"cards.items_{dataset_tag(tables_dir)}"
 
 
 def keyed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the transactions into their dataset's keyed table, for lookup by card."""
-    tag = dataset_tag(tables_dir)
     return load_items(
-        spark, read_txns(spark, tables_dir), f"cards.items_{tag}", work_dir(spark, "cards", "items", tag),
+        spark, read_txns(spark, tables_dir), _items_table(tables_dir), work_dir(spark, "cards", "items", dataset_tag(tables_dir)),
         new_run_dir(spark, "cards", "quarantine"),
     )
 
 
+def items_of_cards(table: DataFrame, requested: DataFrame) -> DataFrame:
+    """All stored items of the ``requested`` cards (a column ``cc_num``), each once.
+
+    Only the buckets of these cards are read.
+    """
+    cards = with_bucket(requested.where("cc_num IS NOT NULL").select("cc_num").distinct()).checkpoint()
+    # At most one row for each bucket.
+    buckets = [r.bucket for r in cards.select("bucket").distinct().collect()]
+    return table.where(F.col("bucket").isin(buckets)).join(cards, ["bucket", "cc_num"], "left_semi").select(*ITEM_COLUMNS)
+
+
+def newly_reported(txns: DataFrame, since: dt.datetime = TEST_MIN) -> DataFrame:
+    """Cards with a transaction after ``since`` that is labelled a fraud."""
+    time = parse_timestamp("trans_date_trans_time", TIME_FORMAT)
+    return txns.where((F.col("is_fraud") == 1) & (time > F.lit(since))).select("cc_num")
+
+
+def reported_cards_lookup(spark: SparkSession, tables_dir: str, requested: DataFrame | None = None) -> DataFrame:
+    """The whole stored activity of the requested cards, by default of those newly reported for fraud."""
+    if not table_exists(spark, _items_table(tables_dir)):
+        keyed_load(spark, tables_dir)
+    if requested is None:
+        requested = newly_reported(read_txns(spark, tables_dir))
+    return items_of_cards(spark.table(_items_table(tables_dir)), requested)
+
+
 def by_category_and_state(txn: dict) -> dict:
     """The default series of a transaction: its merchant category in its holder's state."""
     return {"item_id": txn["category"], "location": txn["state"]}

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from tidepool.operators.nested import (
     MOVIE_COLUMNS,
     document_items,
-    explode_items,
-    flatten_with_defaults,
+    flat_items,
     is_valid,
     valid_flat_items,
 )
 from tidepool.sources.tables import read_table
 from tidepool.session import dataset_tag, new_run_dir, work_dir
 from tidepool.sinks.files import copy_bodies, write_json_documents
-from tidepool.sinks.tables import latest_per_key, upsert_keyed_table
+from tidepool.sinks.tables import table_exists, upsert_keyed_table
 
 log = logging.getLogger(__name__)
 
@@ -41,38 +40,32 @@ def parsed_files(files: DataFrame) -> DataFrame:
     return document_items(files.select("file_name", "landed_at", "body"))
 
 
-def movie_items(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid flat items with their ordering columns, rejected items)."""
-    docs = parsed_files(files)
-    items = explode_items(docs, ["file_name", "landed_at"])
-    ok, rejected = flatten_with_defaults(items, rating=True)
-    ok = ok.withColumnsRenamed({"landed_at": "_landed_at", "file_name": "_file_name", "position": "_position"})
-    return ok.select(*MOVIE_COLUMNS, "rating", *ORDER_COLUMNS), rejected
-
-
-def rejected_items(files: DataFrame) -> DataFrame:
+def rejected_items(docs: DataFrame) -> DataFrame:
     """Unparseable files (position NULL, ``bad_file``) and invalid items with their reason."""
-    docs = parsed_files(files)
-    bad_files = docs.where(F.col("_items").isNull()).select(
-        "file_name", F.lit(None).cast("int").alias("position"), F.lit("bad_file").alias("reason")
-    )
-    _, rejected = flatten_with_defaults(explode_items(docs, ["file_name"]))
-    return bad_files.unionByName(rejected.select("file_name", "position", "reason"))
+    return flat_items(docs, ["file_name"]).where("reason IS NOT NULL").select("file_name", "position", "reason")
 
 
-def load_keyed(spark: SparkSession, files: DataFrame, table: str, location: str, quarantine: str | None = None) -> DataFrame:
-    """Upsert the valid items of ``files`` into the keyed table; returns the table.
+def load_keyed(spark: SparkSession, docs: DataFrame, table: str, location: str, quarantine: str | None = None) -> DataFrame:
+    """Upsert the valid items of parsed files into the keyed table; returns the table.
 
-    Invalid items and unparseable files are written to ``quarantine``; the
-    upsert logs the number of items put.
+    Items are flattened once and staged.  Invalid items and unparseable files
+    go to ``quarantine``; the upsert logs the number of items put.
     """
-    ok, _ = movie_items(files)
+    staging = new_run_dir(spark, "movies", "staging")
+    items = flat_items(docs, ["file_name", "landed_at"])
+    items.write.parquet(staging)
+    items = spark.read.schema(items.schema).parquet(staging)
     if quarantine:
-        rejected_items(files).write.parquet(quarantine)
-    upsert_keyed_table(
-        spark, ok, table, location, keys=["year", "title"], order_by=ORDER_COLUMNS, partition_by=["year"]
+        items.where("reason IS NOT NULL").select("file_name", "position", "reason").write.parquet(quarantine)
+    ok = items.where("reason IS NULL").withColumnsRenamed({"landed_at": "_landed_at", "file_name": "_file_name", "position": "_position"})
+    return upsert_keyed_table(
+        spark, ok.select(*MOVIE_COLUMNS, "rating", *ORDER_COLUMNS), table, location,
+        keys=["year", "title"], order_by=ORDER_COLUMNS, partition_by=["year"],
     )
-    return spark.table(table)
+
+
+def _table_of(sf_dir: str) -> str:
+    return f"{MOVIES_TABLE}_{dataset_tag(sf_dir)}"
 
 
 def keyed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,16 +75,22 @@ def keyed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     (``movies.items_<dataset>``): it is created on the first run and later
     runs upsert into it.
     """
-    tag = dataset_tag(sf_dir)
     table = load_keyed(
-        spark, read_files(spark, sf_dir), f"{MOVIES_TABLE}_{tag}", work_dir(spark, "movies", "items", tag),
+        spark, parsed_files(read_files(spark, sf_dir)), _table_of(sf_dir), work_dir(spark, "movies", "items", dataset_tag(sf_dir)),
         quarantine=new_run_dir(spark, "movies", "quarantine"),
     )
     return table.select(*MOVIE_COLUMNS)
 
 
+def stored_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keyed table of a dataset, which is loaded first if it never has been."""
+    if not table_exists(spark, _table_of(sf_dir)):
+        keyed_load(spark, sf_dir)
+    return spark.table(_table_of(sf_dir))
+
+
 def items_rejected(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return rejected_items(read_files(spark, sf_dir))
+    return rejected_items(parsed_files(read_files(spark, sf_dir)))
 
 
 def items_per_file(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -133,27 +132,16 @@ def scan_filter_items(table: DataFrame, predicate: Column) -> DataFrame:
     return table.where(predicate)
 
 
-def keyed_rows(files: DataFrame) -> DataFrame:
-    """The keyed table's rows computed directly: latest valid item per (year, title).
-
-    A filter on the keys is pushed below the aggregation by Catalyst, so a
-    scan for a title prefix only aggregates the matching items.
-    """
-    ok, _ = movie_items(files)
-    return latest_per_key(ok, ["year", "title"], ORDER_COLUMNS)
-
-
 def prefix_scan(spark: SparkSession, sf_dir: str, prefix: str = "The ", min_year: int = 2000) -> DataFrame:
     """Keyed items whose title starts with ``prefix`` and whose year is at least ``min_year``."""
-    rows = keyed_rows(read_files(spark, sf_dir))
-    return scan_filter_items(rows, F.col("title").startswith(prefix) & (F.col("year") >= min_year)).select(*MOVIE_COLUMNS)
+    cond = F.col("title").startswith(prefix) & (F.col("year") >= min_year)
+    return scan_filter_items(stored_items(spark, sf_dir), cond).select(*MOVIE_COLUMNS)
 
 
 def rating_scan(spark: SparkSession, sf_dir: str, prefix: str = "R", min_rating: str = "7") -> DataFrame:
     """Latest items with a title starting with ``prefix`` and an exact rating above ``min_rating``."""
-    rows = keyed_rows(read_files(spark, sf_dir))
-    cond = F.col("title").startswith(prefix) & (F.col("rating") > F.lit(min_rating).cast("decimal(38,6)"))
-    return scan_filter_items(rows, cond).select("year", "title", "rating")
+    cond = F.col("title").startswith(prefix) & (F.col("rating") > F.lit(min_rating).cast("decimal(38,18)"))
+    return scan_filter_items(stored_items(spark, sf_dir), cond).select("year", "title", F.col("rating").cast("decimal(38,6)").alias("rating"))
 
 
 def copy_manifest(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
@@ -195,7 +183,7 @@ def ingest_landed_files(spark: SparkSession, landing: str, run: str, table: str
         docs = parsed_files(batch).persist()
         commit_batch(spark, f"{run}/transformed", batch_id, lambda p: write_transformed(docs, p))
         commit_batch(spark, f"{run}/items_per_file", batch_id, lambda p: per_file_report(docs).write.parquet(p))
-        load_keyed(spark, batch, table, f"{run}/table")
+        load_keyed(spark, docs, table, f"{run}/table")
         docs.unpersist()
 
     query = (
@@ -214,7 +202,7 @@ def genre_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each item counts once per distinct genre it lists.
     """
-    rows = keyed_rows(read_files(spark, sf_dir)).select(
+    rows = stored_items(spark, sf_dir).select(
         F.explode(F.array_distinct("genres")).alias("genre"), "year", "rank"
     )
     return rows.where(F.col("genre").isNotNull()).groupBy("genre").agg(
@@ -227,6 +215,6 @@ def genre_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rank_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Items and mean rank of the keyed movie table per release decade."""
     decade = (F.floor(F.col("year") / 10) * 10).cast("int")
-    return keyed_rows(read_files(spark, sf_dir)).groupBy(decade.alias("decade")).agg(
+    return stored_items(spark, sf_dir).groupBy(decade.alias("decade")).agg(
         F.count(F.lit(1)).alias("items"), F.avg("rank").alias("mean_rank")
     )

@@ -75,9 +75,12 @@ def write_partitioned_table(
     location: str,
     partition_by: Sequence[str] = (),
     compression: str = "gzip",
+    sort_by: Sequence[str] = (),
 ) -> str:
     """Write ``df`` as Parquet partitioned by ``partition_by`` and (re)register it.
 
+    Files are sorted by ``sort_by``, so that a lookup skips most of a file.
+
     The data goes to a new version folder first; only then is the old catalog
     entry dropped and recreated over the new folder.  A rerun therefore
     replaces the table's contents and never appends copies.  Returns the
@@ -88,6 +91,8 @@ def write_partitioned_table(
         # Group rows by partition value so each folder gets few, well-sized
         # files; AQE splits a value that holds a large share of the rows.
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*partition_by, *(c for c in sort_by if c not in partition_by))
     writer = df.write.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -234,7 +239,8 @@ def _merge_into(
         return spark.table(table)
     same = [existing[q(c)].eqNullSafe(touched[q(c)]) for c in partition_by]
     merged = merge(existing.join(touched, same, "left_semi"))
-    merged.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *keys).write.partitionBy(*partition_by).parquet(version)
+    order = [*partition_by, *(k for k in keys if k not in partition_by)]
+    merged.hint("rebalance", *partition_by).sortWithinPartitions(*order).write.partitionBy(*partition_by).parquet(version)
     written = _point_at(spark, table, version, merged.schema, partition_by)
     if not set(partition_by) <= set(keys):
         _drop_partitions(spark, table, touched, written)
@@ -266,7 +272,7 @@ def upsert_keyed_table(
     new = spark.read.schema(df.schema).parquet(staging)
     log.info("%s: %s items put", table, new.count())
     if not table_exists(spark, table):
-        write_partitioned_table(spark, new, table, location, partition_by, compression="snappy")
+        write_partitioned_table(spark, new, table, location, partition_by, "snappy", keys)
         return spark.table(table)
     return _merge_into(
         spark, new, table, location, keys, partition_by,
@@ -293,7 +299,7 @@ def merge_by_key(
     batch.write.parquet(staging)
     staged = spark.read.schema(batch.schema).parquet(staging)
     if not table_exists(spark, table):
-        write_partitioned_table(spark, staged, table, location, partition_by, compression="snappy")
+        write_partitioned_table(spark, staged, table, location, partition_by, "snappy", keys)
         return spark.table(table)
     return _merge_into(
         spark, staged, table, location, keys, partition_by,
