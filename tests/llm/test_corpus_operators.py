@@ -54,8 +54,8 @@ def test_odd_rows_and_empty_tables(spark, odd, empty):
     assert packing.pack_documents(docs).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     urls = docs.select("doc_id", F.col("text").alias("url"), "hits")
     assert url_filter.judge(urls, ["doc_id", "hits"]).where("verdict = 'allow'").count() == n
-    kept = language_id.drop_undetermined(docs, model)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == (set() if empty else {4, 5, 6, 7, 8, 9})
+    kept = language_id.keep_known(docs, model)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == (set() if empty else {7})  # the model has seen little but x
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark, sf001):
@@ -64,6 +64,61 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf001):
     assert found.where("lang = lang_pred").count() >= 0.98 * found.where("lang is not null").count()
 
 
+def test_only_texts_in_known_languages_stay(spark):
+    # Made-up sentences in three languages, two of which a model learns.
+    said = {
+        "en": "the weather is nice and the children are playing in the garden with their new friends",
+        "de": "das Wetter ist schön und die Kinder spielen mit ihren neuen Freunden draußen im Garten",
+        "ru": "погода хорошая и дети играют в саду со своими новыми друзьями",
+    }
+    docs = spark.createDataFrame([(i, t, l, t, 1.0) for i, (l, t) in enumerate(said.items())], "doc_id long, text string, lang string, name string, score double")
+    kept = lambda *learned, **more: {r.lang for r in language_id.keep_known(docs, language_id.train(docs.where(F.col("lang").isin(*learned))), **more).collect()}
+    assert kept("en", "de") == {"en", "de"} and kept("ru") == {"ru"}
+    assert kept("en", "de", languages=["de"]) == {"de"} and kept("none") == set(said)
+
+
+def test_columns_named_like_the_operators_own_are_replaced(spark):
+    own = "lang_pred string, score string, lines_dropped string, host string, path string, verdict string, sequence_id string, offset string, ids string"
+    docs = spark.createDataFrame([(i, f"menu\nsome words {i}", f"http://a.org/{i}", *["x"] * 9) for i in range(6)], f"doc_id long, text string, url string, {own}")
+    toxic = toxicity.train(["a nasty word"] * 3 + ["a fine word"], np.array([1, 1, 1, 0]))
+    results = [
+        language_id.identify(docs, language_id.train(docs, language="score"), docs.columns), toxicity.score(docs, toxic, docs.columns),
+        site_lines.drop_boilerplate(docs, host="host"), url_filter.judge(docs, docs.columns), packing.pack_documents(docs),
+    ]
+    for result in results:
+        assert len(set(result.columns)) == len(result.columns) and result.count() == 6
+    assert dict(results[0].dtypes)["score"] == dict(results[1].dtypes)["score"] == "double"
+    assert {r.text for r in results[2].collect()} == {f"some words {i}" for i in range(6)}
+
+
+def test_search_equals_measuring_every_stretch(spark):
+    """Copies with edits, planted into texts that repeat parts of the items."""
+    rng = random.Random(12)
+    items = [" ".join(rng.choice("ab ba aba bab cab".split()) for _ in range(rng.randint(14, 30))) for _ in range(25)]
+    texts = []
+    for _ in range(400):
+        item = rng.choice(items)
+        copy = list(item)
+        for _ in range(rng.randint(0, 7)):
+            copy[rng.randrange(len(copy))] = rng.choice("abc")
+        around = [" ".join(item.split()[a : a + rng.randint(2, 9)]) for a in (rng.randrange(12) for _ in range(4))]
+        texts.append(" ".join([*around[:2], "".join(copy), *around[2:]]))
+    rule = decontamination.Matching()
+    match = decontamination._matcher(list(enumerate(items)), rule)
+    clean = [re.sub(" +", " ", t).strip() for t in texts]
+    for text in clean:
+        want = {i for i, item in enumerate(items) if decontamination.edit_distance(item, text) <= rule.edits(item)}
+        assert {i for i, _ in match(text)} == want
+
+
+def test_vowel_signs_count_and_rules_can_be_given(spark):
+    docs = spark.createDataFrame([(0, "दिन"), (1, "दान"), (2, "what is the capital of france")], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark_of(spark, "दिन", "What is the capitol of France?"))
+    assert [tuple(r) for r in found.collect()] == [(0, 0, 0)]
+    rule = decontamination.Matching(least_chars=20)
+    assert [tuple(r) for r in decontamination.find_leaks(docs, benchmark_of(spark, "What is the capitol of France?"), rule=rule).collect()] == [(2, 0, 1)]
+
+
 def test_edit_distance_and_leaks(spark):
     def plain(pattern, text):
         row = [0] * (len(text) + 1)
@@ -153,6 +208,17 @@ def test_copies_on_one_site_keep_their_content(spark):
     assert [r.text for r in exact] == ["\n".join(story)] * 10
 
 
+def test_menus_go_from_pages_with_little_text_of_their_own(spark):
+    menu = [f"Menu entry {i}" for i in range(10)]
+    rows = [(i, "\n".join([*menu, f"Own sentence {i}"]), "short") for i in range(100)]
+    story = [f"Part {i} of a story that was copied" for i in range(12)]
+    rows += [(100 + i, "\n".join(["Menu", *story, f"Ending {i}"]), "mixed") for i in range(30)]
+    rows += [(130 + i, f"Menu\nA long text that only this page has, number {i}", "mixed") for i in range(30)]
+    got = {r.doc_id: r.text for r in site_lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[i] == f"Own sentence {i}" for i in range(100))
+    assert all(got[100 + i] == "\n".join([*story, f"Ending {i}"]) and "Menu" not in got[130 + i] for i in range(30))
+
+
 def test_toxic_and_poor_documents_are_found_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     held = quality.document_quality(spark, sf001).join(labels, "doc_id").where("held_out")

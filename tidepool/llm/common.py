@@ -54,6 +54,12 @@ def free_name(columns: Sequence[str], name: str) -> str:
     return name
 
 
+def without(columns: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """The ``columns`` that have none of the ``taken`` names; an operator's own columns replace those."""
+    names = {c.lower() for c in taken}
+    return [c for c in columns if c.lower() not in names]
+
+
 def map_texts(
     docs: DataFrame, keep: Sequence[str], text: str | Column, fields: str, scorer: Callable[[list], Sequence[Sequence]]
 ) -> DataFrame:
@@ -61,8 +67,9 @@ def map_texts(
 
     ``fields`` is a DDL string.  ``scorer`` takes a list of texts, a few
     hundred at a time, and returns one sequence for each field.  Columns not
-    kept never reach Python.
+    kept never reach Python.  A field replaces a kept column of the same name.
     """
+    keep = without(keep, [f.name for f in _parse_datatype_string(fields).fields])
     text = F.col(f"`{text}`") if isinstance(text, str) else text
     read_from = docs.select(*(F.col(f"`{c}`") for c in keep), text.alias(free_name(keep, "text")))
     schema = StructType(

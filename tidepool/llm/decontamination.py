@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +21,25 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.common import free_name, map_texts, read
 
-#: Edits allowed, as a share of an item's characters.
-EDIT_SHARE = 0.08
-#: Shorter items must occur without edits, from one word's border to another's.
-LEAST_CHARS = 40
-#: Items of fewer words must be the whole document.
-LEAST_WORDS = 3
+
+@dataclass(frozen=True)
+class Matching:
+    """When an item counts as held by a document.
+
+    ``edit_share`` is the share of its characters that may be edited.  Items
+    under ``least_chars`` must occur without edits, from one word's border to
+    another's, and those under ``least_words`` words besides must be the whole
+    document.
+    """
+
+    edit_share: float = 0.08
+    least_chars: int = 40
+    least_words: int = 3
+
+    def edits(self, item: str) -> int:
+        return int(len(item) * self.edit_share) if len(item) >= self.least_chars else 0
+
+
 #: Characters of items that are searched in one pass over the documents.
 BLOCK_CHARS = 16_000_000
 
@@ -33,8 +47,8 @@ HITS = "array<struct<item_id: bigint, distance: int>>"
 
 
 def normal(text: Column) -> Column:
-    """Lower case, with one blank for every run of anything but letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with one blank for every run of anything but letters, their marks and digits."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
@@ -78,18 +92,14 @@ def edit_distance(pattern: str, text: str) -> int:
     return best
 
 
-def _edits(item: str) -> int:
-    return int(len(item) * EDIT_SHARE) if len(item) >= LEAST_CHARS else 0
-
-
-def _matcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, int]]]:
+def _matcher(items: list[tuple[int, str]], rule: Matching) -> Callable[[str], list[tuple[int, int]]]:
     where: dict[str, list[tuple[int, int]]] = defaultdict(list)
     whole: dict[str, list[int]] = defaultdict(list)
     for number, (_, text) in enumerate(items):
-        if len(text) < LEAST_CHARS and text.count(" ") < LEAST_WORDS - 1:
+        if len(text) < rule.least_chars and text.count(" ") < rule.least_words - 1:
             whole[text].append(number)
             continue
-        for offset, piece in pieces(text, _edits(text)):
+        for offset, piece in pieces(text, rule.edits(text)):
             where[piece].append((number, offset))
     automaton = ahocorasick.Automaton()
     for piece, places in where.items():
@@ -97,22 +107,23 @@ def _matcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, in
     automaton.make_automaton()
 
     def matches(text: str) -> list[tuple[int, int]]:
-        looked: dict[int, int] = {}  # end of the last stretch measured for an item
+        looked: dict[int, tuple[int, int]] = {}  # the last stretch measured for an item
         found: dict[int, int] = dict.fromkeys(whole.get(text, ()), 0)
         for end, (size, places) in automaton.iter(text) if where else ():
             for number, offset in places:
                 item_id, item = items[number]
-                edits = _edits(item)
+                edits = rule.edits(item)
                 start = end + 1 - size - offset
-                if len(item) < LEAST_CHARS:
+                if len(item) < rule.least_chars:
                     if text[max(0, start - 1) : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
                         found[number] = 0
                     continue
-                if found.get(number) == 0 or start + len(item) + edits <= looked.get(number, 0):
+                first, last = looked.get(number, (0, 0))
+                if found.get(number) == 0 or (first <= max(0, start - edits) and start + len(item) + edits <= last):
                     continue
                 # A stretch longer than needed, so that the next pieces of the same copy fall into it.
-                looked[number] = start + len(item) + 3 * edits
-                distance = edit_distance(item, text[max(0, start - edits) : looked[number]])
+                looked[number] = first, last = max(0, start - 3 * edits), start + len(item) + 3 * edits
+                distance = edit_distance(item, text[first:last])
                 if distance <= edits:
                     found[number] = min(distance, found.get(number, distance))
         return sorted((items[number][0], distance) for number, distance in found.items())
@@ -120,14 +131,14 @@ def _matcher(items: list[tuple[int, str]]) -> Callable[[str], list[tuple[int, in
     return matches
 
 
-def _searched(docs: DataFrame, items: list[tuple[int, str]], keep: list[str], text: str, hits: str) -> DataFrame:
+def _searched(docs: DataFrame, items: list[tuple[int, str]], keep: list[str], text: str, hits: str, rule: Matching) -> DataFrame:
     """Columns ``keep`` of every row, and the items it holds in column ``hits``."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
     ready: list[Callable] = []
 
     def scorer(texts: list[str | None]) -> list[list]:
         if not ready:
-            ready.append(_matcher(shared.value))
+            ready.append(_matcher(shared.value, rule))
         return [[[{"item_id": i, "distance": d} for i, d in ready[0](t or "")] for t in texts]]
 
     return map_texts(docs, keep, normal(F.col(f"`{text}`")), f"{hits} {HITS}", scorer)
@@ -137,28 +148,30 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", normal(F.col("text")).alias("text"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", rule: Matching = Matching()
+) -> DataFrame:
     """One row per document and benchmark item that it holds, with the edit ``distance``.
 
     Case, punctuation and white space do not count as edits.  Null and empty
-    texts hold nothing; items under ``LEAST_CHARS`` characters are found word
-    for word; equal items are all reported.
+    texts hold nothing; short items are found word for word (see ``Matching``);
+    equal items are all reported.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], docs.select(id_column).schema).selectExpr(
         f"`{id_column}`", "bigint(null) item_id", "int(null) distance"
     )
     for items in _blocks(_items(benchmark)):
-        hits = _searched(docs, items, [id_column], text, "hits")
+        hits = _searched(docs, items, [id_column], text, "hits", rule)
         found = found.unionByName(hits.select(id_column, F.inline("hits")))
     return found
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", rule: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     hits = free_name(docs.columns, "hits")
     for items in _blocks(_items(benchmark)):
-        docs = _searched(docs, items, docs.columns, text, hits).where(F.size(hits) == 0).drop(hits)
+        docs = _searched(docs, items, docs.columns, text, hits, rule).where(F.size(hits) == 0).drop(hits)
     return docs
 
 

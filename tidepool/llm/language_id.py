@@ -8,7 +8,7 @@ Texts are then scored in numpy, many at a time, by summing matrix rows.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,23 +122,31 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", smoot
     return LanguageModel(languages, np.log(priors / max(priors.sum(), 1)), log_probs)
 
 
-def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float]]:
-    """Most probable language of each text and its posterior probability."""
+def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], list[float], list[float]]:
+    """Most probable language of each text, its posterior probability, and how well it fits.
+
+    The fit is by how much the language's model expects the text's n-grams more
+    than chance would, as a mean logarithm.  It is below 0 for letters that the
+    model has hardly seen.
+    """
     if not model.languages:
-        return [UNDETERMINED] * len(texts), [0.0] * len(texts)
+        return [UNDETERMINED] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
     total = np.tile(model.log_priors, (len(texts), 1))
+    grams = np.zeros(len(texts))
     lettered = np.zeros(len(texts), bool)
     for chars, owner in _blocks(texts):
         starts = np.flatnonzero(np.diff(owner, prepend=-1))
         rows = owner[starts]
         for order in ORDERS:
-            found = np.take(model.log_probs, _buckets(chars, owner, order), axis=0)
-            total[rows] += np.add.reduceat(found, starts, axis=0, dtype=np.float64)
+            buckets = _buckets(chars, owner, order)
+            total[rows] += np.add.reduceat(np.take(model.log_probs, buckets, axis=0), starts, axis=0, dtype=np.float64)
+            grams[rows] += np.add.reduceat(buckets < BUCKETS, starts, dtype=np.int64)
         lettered[rows] |= np.maximum.reduceat(chars != _SPACE, starts)
     best = total.argmax(axis=1)
     share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
     names = [model.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
-    return names, np.where(lettered, share, 0.0).tolist()
+    fit = (total.max(axis=1) - model.log_priors[best]) / np.maximum(grams, 1) + np.log(BUCKETS)
+    return names, np.where(lettered, share, 0.0).tolist(), np.where(lettered, fit, 0.0).tolist()
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
@@ -148,20 +156,23 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text: str =
     Ties go to the language whose name sorts first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(docs, keep, text, "lang_pred string, score double", lambda texts: predict(shared.value, texts))
+    return map_texts(docs, keep, text, "lang_pred string, score double", lambda texts: predict(shared.value, texts)[:2])
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text is in no language: null, empty or without letters.
+def keep_known(docs: DataFrame, model: LanguageModel, text: str = "text", languages: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that the model knows, with all their columns.
 
-    A model that has learned no language rejects nothing.
+    Null and empty texts, those without letters, and those whose letters the
+    model finds no likelier than chance are in none.  With ``languages``, only
+    texts in one of these stay.  A model without languages rejects nothing.
     """
     if not model.languages:
         return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    found = free_name(docs.columns, "found")
-    judged = map_texts(docs, docs.columns, text, f"{found} string", lambda texts: predict(shared.value, texts)[:1])
-    return judged.where(F.col(found) != UNDETERMINED).drop(found)
+    name, fit = free_name(docs.columns, "name"), free_name(docs.columns, "fit")
+    judged = map_texts(docs, docs.columns, text, f"{name} string, {fit} double", lambda texts: predict(shared.value, texts)[::2])
+    kept = (F.col(name) != UNDETERMINED) & (F.col(fit) > 0)
+    return judged.where(kept if languages is None else kept & F.col(name).isin(*languages)).drop(name, fit)
 
 
 def document_languages(spark: SparkSession, tables_dir: str, max_training_rows: int = 20_000) -> DataFrame:

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import free_name, map_texts, read, staged
+from tidepool.llm.common import free_name, map_texts, read, staged, without
 
 #: The id that ends every document.
 END_ID = 0
@@ -106,9 +106,10 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), order: Sequence[str
 
     ``pieces`` has a ``length`` of 1 to ``capacity.tokens``.  Pieces are dealt
     evenly into groups that are packed side by side.  Equally long pieces are
-    placed in ``order``.  Only lengths and ``order`` are packed; the other
+    placed in ``order``.  The new columns replace those of the same name.  Only lengths and ``order`` are packed; the other
     columns join their places afterwards.
     """
+    pieces = pieces.select(*without(pieces.columns, ["sequence_id", "offset"]))
     row = free_name([*pieces.columns, "sequence_id", "offset"], "row")
     pieces = staged(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))

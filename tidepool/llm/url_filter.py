@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import bounded_sample, read, staged
+from tidepool.llm.common import bounded_sample, read, staged, without
 
 #: Verdict and pattern (host, then start of the path) of each rule.
 DEFAULT_RULES = (
@@ -91,8 +91,9 @@ def judge(
     without ``://`` have an empty host and path and are judged by the trees.
     The trees learn from about ``max_training_rows`` covered URLs at most; if
     all of those have one verdict, the others get it too (``allow`` if none
-    is covered).
+    is covered).  The new columns replace kept ones of the same name.
     """
+    keep = without(keep, ["host", "path", "rule", "verdict", "block_score"])
     rows = pages.select(*(F.col(c).alias(f"_{c}") for c in keep), F.col(url).alias("url"))
     rows = rows.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     rows = staged(_lexical(rows.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))), "urls")
