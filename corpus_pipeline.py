@@ -17,9 +17,9 @@ LANGUAGE_SAMPLE = 20_000
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language."""
+    """Drop documents whose text is in none of the languages that the labelled ones teach."""
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
-    return language_id.drop_undetermined(docs, language_id.train(bounded_sample(labelled, "doc_id", LANGUAGE_SAMPLE)))
+    return language_id.keep_known(docs, language_id.train(bounded_sample(labelled, "doc_id", LANGUAGE_SAMPLE)))
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
