@@ -229,6 +229,20 @@ def test_toxic_and_poor_documents_are_found_on_held_out_labels(spark, sf001):
     assert right >= 0.9 * held.where("predicted = 1").count() and right >= 0.6 * held.where("toxic = 1").count()
 
 
+def test_quality_is_learned_from_words_alone():
+    """Made-up words: both classes have equal counts of characters, only their vocabularies differ."""
+    rng = random.Random(13)
+    vocabulary = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+
+    def text(good):
+        return " ".join(rng.choice(vocabulary[:250] if good else vocabulary[150:]) for _ in range(rng.randint(20, 200)))
+
+    labels = np.array([i % 2 for i in range(600)])[rng.sample(range(600), 600)]
+    model = quality.train([text(y) for y in labels[:400]], labels[:400], steps=200)
+    right = (quality.predict(model, [text(y) for y in labels[400:]]) > 0.5) == labels[400:]
+    assert right.mean() > 0.9
+
+
 def test_curve_visits_neighbouring_cells(spark):
     cells = [r.cell for r in curve_shards.hilbert_cells(spark, 3, 3).orderBy("place").collect()]
     points = [(c >> 6, c >> 3 & 7, c & 7) for c in cells]

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         before = now
         around = edges.union(edges.select("b", "a")).toDF("a", "b")
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        # Written, so that Spark knows its size and can split the edges of a hub when it joins.
+        least = staged(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
         large = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = staged(_downward(large), "edges")
         least = large.groupBy("a").agg(F.min("b").alias("m"))

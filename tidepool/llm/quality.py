@@ -1,14 +1,17 @@
 """Document quality by attention-based multiple-instance learning.
 
 Only whole documents carry a label, but quality shows in passages.  Every
-passage is encoded from counts of its characters and words; gated attention
-learns from the document labels which passages matter, and the weighted mean
-of the passage codes gives the document's score.
+passage is encoded from counts of its characters and from its words: half of
+the labelled documents teach how much each word speaks for quality, the other
+half how to use that.  Gated attention learns from the document labels which
+passages matter, and the weighted mean of the passage codes gives the
+document's score.
 """
 
 from __future__ import annotations
 
 import functools
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +26,16 @@ PASSAGE_CHARS = 600
 CODE, GATE = 16, 8
 
 _LOWER, _UPPER, _DIGIT, _BLANK, _BREAK, _STOP, _SYMBOL = range(7)
-_WIDTH = 12
+_WIDTH = 16
+#: Documents that a word must stand in to say anything.
+LEAST_DOCUMENTS = 3
 
 
 @dataclass
 class QualityModel:
-    """Scaling of the features, then the weights of the network by name."""
+    """What words say, scaling of the features, then the weights of the network by name."""
+
+    words: dict[str, float]
 
     centre: np.ndarray
     scale: np.ndarray
@@ -55,21 +62,35 @@ def _classes() -> np.ndarray:
     return table
 
 
-def _features(passage: str) -> list[float]:
-    """Shares of character classes, and how long, short and repetitive the words are."""
+def _word_evidence(texts: list[str | None], labels: np.ndarray) -> dict[str, float]:
+    """Logarithm of how much likelier good documents hold a word than poor ones, smoothed."""
+    counts: tuple[Counter, Counter] = (Counter(), Counter())
+    for text, label in zip(texts, labels):
+        counts[int(label > 0.5)].update(set((text or "").lower().split()))
+    totals = [max(1, int(np.sum((labels > 0.5) == side))) for side in (False, True)]
+    return {
+        word: float(np.log((counts[1][word] + 1) / (totals[1] + 2)) - np.log((counts[0][word] + 1) / (totals[0] + 2)))
+        for word in counts[0] | counts[1] if counts[0][word] + counts[1][word] >= LEAST_DOCUMENTS
+    }
+
+
+def _features(passage: str, evidence: dict[str, float]) -> list[float]:
+    """Shares of character classes, how long, short and repetitive the words are, and what they say."""
     codes = np.frombuffer(passage.encode("utf-32-le", "surrogatepass"), np.uint32)
     shares = np.bincount(_classes()[np.minimum(codes, 0x2FF)], minlength=7) / max(len(codes), 1)
     found = passage.split()
     n = max(len(found), 1)
     short = sum(len(w) <= 3 for w in found)
     pairs = len(set(zip(found, found[1:])))
-    return [*shares, len(set(found)) / n, pairs / n, short / n, min(len(passage) / n, 40) / 10, np.log1p(len(found))]
+    said = np.array([evidence.get(w, 0.0) for w in passage.lower().split()] or [0.0])
+    words = [said.mean(), (said > 0.5).mean(), (said < -0.5).mean(), np.abs(said).mean()]
+    return [*shares, len(set(found)) / n, pairs / n, short / n, min(len(passage) / n, 40) / 10, np.log1p(len(found)), *words]
 
 
-def passages(text: str | None) -> np.ndarray:
+def passages(text: str | None, evidence: dict[str, float]) -> np.ndarray:
     """One row of features for each passage of the whole text; a single one if it is empty."""
     text = text or ""
-    return np.array([_features(text[i : i + PASSAGE_CHARS]) for i in range(0, max(len(text), 1), PASSAGE_CHARS)])
+    return np.array([_features(text[i : i + PASSAGE_CHARS], evidence) for i in range(0, max(len(text), 1), PASSAGE_CHARS)])
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -105,13 +126,16 @@ def _gradients(w, x, starts, bag, y) -> dict[str, np.ndarray]:
 
 
 def train(texts: list[str | None], labels: np.ndarray, steps: int = 600, rate: float = 0.02) -> QualityModel:
-    """Fit encoder, attention and classifier together with Adam on whole documents."""
-    bags = [passages(t) for t in texts] or [passages("")]
-    y = np.asarray(labels if len(texts) else [0.0], float)
+    """Learn words from every second document, then fit encoder, attention and classifier on the others with Adam."""
+    labels = np.asarray(labels, float)
+    evidence = _word_evidence(texts[::2], labels[::2])
+    rest = slice(1, None, 2) if len(texts) > 1 else slice(None)
+    bags = [passages(t, evidence) for t in texts[rest]] or [passages("", evidence)]
+    y = labels[rest] if len(texts) else np.zeros(1)
     x = np.concatenate(bags)
     sizes = np.array([len(b) for b in bags])
     starts, bag = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(bags)), sizes)
-    model = QualityModel(x.mean(axis=0), x.std(axis=0) + 1e-3, {})
+    model = QualityModel(evidence, x.mean(axis=0), x.std(axis=0) + 1e-3, {})
     x = (x - model.centre) / model.scale
     rng = np.random.default_rng(0)
     w = {
@@ -130,7 +154,7 @@ def train(texts: list[str | None], labels: np.ndarray, steps: int = 600, rate: f
 
 
 def predict(model: QualityModel, texts: list[str | None]) -> np.ndarray:
-    bags = [passages(t) for t in texts]
+    bags = [passages(t, model.words) for t in texts]
     sizes = np.array([len(b) for b in bags])
     x = (np.concatenate(bags) - model.centre) / model.scale
     return _forward(model.weights, x, np.cumsum(sizes) - sizes, np.repeat(np.arange(len(bags)), sizes))["p"]
