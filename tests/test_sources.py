@@ -3,6 +3,7 @@ schema drift by name, and the strict JSON payload check."""
 
 from __future__ import annotations
 
+import csv
 import json
 
 from pyspark.sql import functions as F
@@ -98,21 +99,15 @@ def test_strict_payload_status(spark):
     assert df.select(json_object(F.lit('{"k": [1, {"z": null}]}')).isNotNull()).first()[0]
 
 
-def test_named_csv_multi_file_mode(spark, tmp_out):
-    import os
-
-    df = spark.range(100).select(F.col("id"), (F.col("id") % 7).alias("g"))
-    targets = write_named_csv(spark, df, f"{tmp_out}/many/export.csv", parts=3)
-    names = sorted(f for f in os.listdir(f"{tmp_out}/many") if not f.startswith("."))
-    assert names == ["export-00000.csv", "export-00001.csv", "export-00002.csv"]
-    assert sorted(os.path.basename(t) for t in targets) == names
-    rows = []
-    for n in names:
-        with open(f"{tmp_out}/many/{n}") as fh:
-            lines = fh.read().splitlines()
-        assert lines[0] == "id,g"
-        rows += lines[1:]
-    assert sorted(int(r.split(",")[0]) for r in rows) == list(range(100))
+def test_named_csv_is_written_by_many_tasks_in_order(spark, tmp_out):
+    df = spark.range(100, numPartitions=7).select(F.col("id"), F.concat(F.lit('a "b",'), F.col("id")).alias("odd, name"))
+    write_named_csv(spark, df, f"{tmp_out}/export.csv")
+    with open(f"{tmp_out}/export.csv", newline="") as file:
+        assert list(csv.reader(file)) == [["id", "odd, name"], *([str(i), f'a "b",{i}'] for i in range(100))]
+    for header, want in ((True, "id,odd, name"), (False, "")):
+        path = write_named_csv(spark, df.limit(0), f"{tmp_out}/empty-{header}.csv", header=header)
+        with open(path) as file:
+            assert file.read().replace('"', "").strip() == want
 
 
 def test_recrawl_tells_files_of_the_same_name_apart(spark, tmp_out):

@@ -4,8 +4,10 @@ idempotent batch commits, bounded capture and redelivery removal."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import threading
 import time
+import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -49,7 +51,6 @@ def test_buffered_delivery_survives_restart(spark, sf001, tmp_out):
     lines = Counter(r.value for r in read_delivered_lines(spark, out).collect())
     assert sum(lines.values()) >= sum(want.values())
     import glob
-    import os
 
     sizes = [os.path.getsize(p) for p in glob.glob(f"{out}/batch=*/file=*/*.txt")]
     assert sizes and max(sizes) <= 4096 or max(len(k[1].encode()) + 1 for k in want) > 4096
@@ -236,3 +237,21 @@ def test_live_post_pipeline_ends_with_its_window(spark, sf0001, tmp_out):
     live = streams.post_stream_end_to_end(spark, sf0001, keyword=None, duration_s=86_400, run=tmp_out, available_now=False)
     replayed = streams.post_stream_end_to_end(spark, sf0001, keyword=None, start=first, duration_s=86_400)
     assert rows_of(live) == rows_of(replayed)
+
+
+def test_appends_read_the_last_numbers_only(spark, tmp_out):
+    from tidepool.streaming.records import publish_records, shard_of
+
+    path = f"{tmp_out}/stream"
+    shards = {r.h: r.s for r in spark.createDataFrame([(f"h{i}",) for i in range(20)], "h string").select("h", shard_of(F.col("h"), 3).alias("s")).collect()}
+    first, second = (next(h for h, s in shards.items() if s == n) for n in (0, 1))
+
+    def publish(*handles):
+        rows = spark.createDataFrame([(h, str(i), i) for i, h in enumerate(handles)], "key string, payload string, ord int")
+        return {(r.shard_id, r.sequence_number) for r in publish_records(spark, rows, path, "key", "payload", [F.col("ord")]).collect()}
+
+    assert publish(first, first, second) == {(0, 1), (0, 2), (1, 1)}
+    assert publish(first) == {(0, 3)}
+    for record in spark.read.parquet(path).select(F.input_file_name()).distinct().collect():
+        os.rename(record[0].removeprefix("file://"), f"{tmp_out}/{uuid.uuid4()}")  # the records themselves are not needed
+    assert publish(second, first) == {(1, 2), (0, 4)}

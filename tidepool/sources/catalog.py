@@ -70,17 +70,11 @@ def read_first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
 
     def first_lines(batches):
         import pyarrow as pa
-        import pyarrow.fs as pafs
 
         for batch in batches:
             heads = []
             for uri in batch.column(0).to_pylist():
-                if uri.startswith("file:"):
-                    filesystem, local = pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-                elif "://" not in uri:
-                    filesystem, local = pafs.LocalFileSystem(), uri
-                else:
-                    filesystem, local = pafs.FileSystem.from_uri(uri)
+                filesystem, local = fs.arrow_file(uri)
                 buf = b""
                 with filesystem.open_input_stream(local) as stream:
                     while b"\n" not in buf:

@@ -67,3 +67,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def arrow_file(uri: str):
+    """The pyarrow file system of a Hadoop-style URI or plain path, and the path within it; for use in tasks."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/")
+    return pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)

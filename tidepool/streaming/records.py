@@ -39,23 +39,34 @@ def publish_records(
 
     The shard is derived from the key; within each shard records are numbered
     1, 2, 3... in ``order``, continuing after the shard's last number already
-    in the table.  The table is partitioned by shard, so finding a shard's
-    last number and replaying one shard read only that shard's files.
+    in the table.  Every batch keeps the last number of each shard beside its
+    records, so an append reads that of the newest batch only.  The table is
+    partitioned by shard, so replaying one shard reads only that shard's files.
 
     A ``batch`` is published once: when it comes again after a restart,
     nothing is appended.  Returns the records of this batch as published.
     """
-    routed = df.withColumn("shard_id", shard_of(F.col(key), shards))
-    offsets = None
-    if fs.exists(spark, path) and fs.list_files(spark, path, suffix=".parquet"):
-        offsets = spark.read.parquet(path).groupBy("shard_id").agg(F.max("sequence_number").alias("_start"))
-    numbered = number_within_groups(routed, "shard_id", order, "sequence_number", offsets)
-    out = numbered.select(
-        "sequence_number", F.col(key).alias("partition_key"), F.col(payload).alias("data"), "shard_id"
-    )
     batch = batch or f"once-{uuid.uuid4().hex}"
-    commit_batch(spark, path, batch, lambda folder: out.write.partitionBy("shard_id").parquet(folder))
-    published = read_committed(spark, batch_folder(path, batch), out.schema)
+    # Folders are named after the batches and the order in which these came.
+    earlier = sorted(name.removeprefix("batch=") for name in fs.list_names(spark, path) if name.startswith("batch="))
+    folder = next((name for name in earlier if name.split("-", 1)[1] == batch), None)
+    schema = f"sequence_number bigint, partition_key {dict(df.dtypes)[key]}, data {dict(df.dtypes)[payload]}, shard_id int"
+    if folder is None:
+        folder = f"{int(earlier[-1].split('-')[0]) + 1 if earlier else 0:010d}-{batch}"
+        routed = df.withColumn("shard_id", shard_of(F.col(key), shards))
+        before = "shard_id int, _start bigint"
+        offsets = read_committed(spark, f"{batch_folder(path, earlier[-1])}/_last", before) if earlier else None
+        numbered = number_within_groups(routed, "shard_id", order, "sequence_number", offsets)
+        out = numbered.select("sequence_number", F.col(key).alias("partition_key"), F.col(payload).alias("data"), "shard_id")
+
+        def write(attempt: str) -> None:
+            out.write.partitionBy("shard_id").parquet(attempt)
+            last = read_committed(spark, attempt, schema).select("shard_id", F.col("sequence_number").alias("_start"))
+            last = last.union(offsets) if offsets is not None else last
+            last.groupBy("shard_id").agg(F.max("_start").alias("_start")).coalesce(1).write.parquet(f"{attempt}/_last")
+
+        commit_batch(spark, path, folder, write)
+    published = read_committed(spark, batch_folder(path, folder), schema)
     return published.select("shard_id", "sequence_number", "partition_key", "data")
 
 
