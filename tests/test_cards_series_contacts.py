@@ -100,3 +100,13 @@ def test_contact_checks_on_invented_rows(spark):
 def test_truncate_load_reruns_leave_one_copy(spark, sf0001):
     first = rows_of(contacts.truncate_load(spark, sf0001))
     assert rows_of(contacts.truncate_load(spark, sf0001)) == first
+
+
+def test_refused_contacts_keep_their_id_as_written(spark, tmp_out, monkeypatch):
+    """Made-up extract with an id that is no number."""
+    with open(f"{tmp_out}/extract.csv", "w") as file:
+        file.write("abc,a@x.org,AB,123,Road 1\n7,b@x.org,AB,123,Road 2\n")
+    monkeypatch.setattr(contacts, "new_run_dir", lambda spark, *parts: f"{tmp_out}/{parts[-1]}")
+    loaded = contacts.refresh_from_csv(spark, f"{tmp_out}/extract.csv", "crm.made_up_contacts", f"{tmp_out}/table")
+    assert [r.id for r in loaded.collect()] == [7]
+    assert [(r.id, r.id_written, r.reasons) for r in spark.read.parquet(f"{tmp_out}/rejected").collect()] == [(None, "abc", ["null_id"])]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 
 import pytest
 
 from tests import post_rules as ref
-from tests.conftest import data_dir, normalise
+from tests.conftest import data_dir, normalise, rows_of, sql_rows
 from tidepool.plans import posts
 
 
@@ -160,3 +161,34 @@ def test_hashtag_counts(spark, sf001, expected):
         with_tag.update(set(tags))
     got = {r.hashtag: (r.mentions, r.posts) for r in posts.hashtag_counts(spark, sf001).collect()}
     assert got == {t: (mentions[t], with_tag[t]) for t in mentions}
+
+
+def test_merged_records_hold_fields_and_enrichment(spark, sf001, expected):
+    fields = [c for c in posts.REALTIME_COLUMNS if c not in ("shard_id", "sequence_number")]
+    want, got = Counter(), Counter()
+    for r in expected:
+        record = {f: r[f] for f in fields} | {"SourceLanguageCode": r["SourceLanguageCode"], "TargetLanguageCode": "en", "TranslatedText": r["TranslatedText"]}
+        record |= {"Sentiment": r["sentiment"][0], "Entities": [{text: kind} for text, kind in r["entities"]]}
+        want[r["shard_id"], r["sequence_number"], json.dumps(record, sort_keys=True)] += 1
+    for r in posts.enrich_merge(spark, sf001).collect():
+        record = json.loads(r.data)
+        assert abs(sum(record.pop("SentimentScore").values()) - 1) < 1e-9
+        got[r.shard_id, r.sequence_number, json.dumps(record, sort_keys=True)] += 1
+    assert got == want
+
+
+def test_shards_are_listed_and_replayed(spark, sf001):
+    assert rows_of(posts.shard_listing(spark, sf001)) == sql_rows(sf001, posts.STREAM_SHARD_LISTING_SQL)
+    # Exact repeats of a record are interchangeable, so numbers and rows are compared by themselves.
+    got, want = posts.shard_replay(spark, sf001).collect(), sql_rows(sf001, posts.SHARD_REPLAY_SQL)
+    assert sorted(r.ordinal for r in got) == sorted(r[0] for r in want)
+    assert sorted((r.ordinal, r.sequence_number) for r in got) == sorted(r[:2] for r in want)
+    assert bag([r.asDict() for r in got], ["sequence_number", "data"]) == Counter((r[1], bytes(r[4])) for r in want)
+
+
+def test_search_capture_takes_its_window(spark, sf001, expected):
+    first, last = posts.SEARCH_WINDOW
+    arrived = {(r["shard_id"], r["sequence_number"]) for r in ref.load(sf001, "post_records") if first <= r["arrival_ts"] <= last}
+    want = [r for r in expected if ref.has_token(r["text"], "#finals") and (r["shard_id"], r["sequence_number"]) in arrived]
+    got = [r.asDict() for r in posts.search_capture(spark, sf001).collect()]
+    assert bag(got, ["shard_id", "sequence_number", "handle", "text"]) == bag(want, ["shard_id", "sequence_number", "handle", "text"])
