@@ -3,6 +3,8 @@ invented edge rows for the typed reads."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +119,20 @@ def test_schema_crawl_matches_python(spark, scale):
         want.append((position, name, kind))
     assert [tuple(r) for r in flights.schema_crawl(spark, tables).collect()] == want
     assert spark.catalog.tableExists("crawl_db.raw_flight_legs")
+
+
+def test_arrival_predictions_are_close_and_know_nothing_of_the_landing(spark, sf001, tmp_out):
+    rows = flights.arrival_prediction(spark, sf001)
+    judged = rows.where("arrdelay IS NOT NULL")
+    assert judged.where("abs(arrdelay - predicted_arrdelay) <= 15").count() >= 0.9 * judged.count() > 0
+    assert rows.where("predicted_arrdelay IS NULL OR isnan(predicted_arrdelay)").count() == 0
+    legs = flights.read_legs(spark, sf001)
+    after = integer_text("year") * 100 + integer_text("month") >= 200810
+    landing = ["arrtime", "actualelapsedtime", "airtime", "arrdelay", "taxiin", "diverted", *flights.CAUSE_COLUMNS]
+    legs.withColumns({c: F.when(~after, F.col(c)) for c in landing}).write.parquet(f"{tmp_out}/flight_legs.parquet")
+    known = ["flight_date", "flightnum", "tailnum", "origin"]
+    ordered = lambda df: sorted((*map(str, r[:4]), r[4]) for r in df.select(*known, "predicted_arrdelay").collect())
+    pairs = list(zip(ordered(flights.arrival_prediction(spark, tmp_out)), ordered(rows), strict=True))
+    assert all(a[:4] == b[:4] and abs(a[4] - b[4]) < 1e-6 for a, b in pairs)
+    few = flights.arrival_prediction(spark, sf001, cut=dt.date(1900, 1, 1))
+    assert few.count() > rows.count()

@@ -6,6 +6,7 @@ import datetime
 import decimal
 import hashlib
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -216,3 +217,32 @@ def test_scans_read_the_stored_table_by_year(spark, sf001, capsys):
     movies.prefix_scan(spark, sf001, min_year=2010).explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan and "StringStartsWith(title,The )" in plan and "parse_json" not in plan
+
+
+def test_changes_replay_the_puts(spark):
+    """Made-up puts: repeats, nulls, and lists that differ in order only."""
+    rng = random.Random(8)
+    items = [(None, 1), (["a", "b"], 1), (["b", "a"], 1), (["a", "b"], None), ([None], 2)]
+    puts = [(i // 7, i, rng.choice([2000, None]), rng.choice(["T", "t"]), *rng.choice(items)) for i in range(300)]
+    df = spark.createDataFrame(puts, "at int, position int, year int, title string, genres array<string>, rank int")
+    stored, want = {}, []
+    for at, position, year, title, *item in puts:
+        old = stored.get((year, title))
+        if old != item:
+            want.append((at, position, year, title, "MODIFY" if old else "INSERT", old and tuple(old), tuple(item)))
+        stored[year, title] = item
+    got = movies.changes(df, ["year", "title"], ["at", "position"], ["genres", "rank"]).orderBy("position").collect()
+    assert [(*r[:5], r[5] and tuple(r[5]), tuple(r[6])) for r in got] == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_change_feed_ends_in_the_keyed_table(spark, scale):
+    tables = data_dir(scale)
+    feed = movies.change_feed(spark, tables).orderBy("landed_at", "file_name", "position").collect()
+    last = {}
+    for r in feed:
+        assert (r.change == "INSERT") == ((r.year, r.title) not in last)
+        assert r.old_item == last.get((r.year, r.title))
+        last[r.year, r.title] = r.new_item
+    table = {(r.year, r.title): tuple(r[2:]) for r in movies.keyed_load(spark, tables).collect()}
+    assert table == {k: tuple(v) for k, v in last.items()}

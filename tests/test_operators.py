@@ -158,3 +158,16 @@ def test_keyed_upsert_with_empty_batch_changes_nothing(spark, tmp_out):
     upsert_keyed_table(spark, first, "kv.empty_batch", f"{tmp_out}/t", ["year", "title"], ["o"], ["year"])
     upsert_keyed_table(spark, first.where(F.lit(False)), "kv.empty_batch", f"{tmp_out}/t", ["year", "title"], ["o"], ["year"])
     assert [tuple(r) for r in spark.table("kv.empty_batch").select("year", "title", "v", "o").collect()] == [(2000, "A", "x", 1)]
+
+
+def test_sample_takes_the_rows_with_the_smallest_hashes(spark):
+    df = spark.range(5000).select("id", F.when(F.col("id") % 50 == 0, "rare").when(F.col("id") % 7 > 0, "common").alias("label"), (F.col("id") % 900).alias("v"))
+    sizes = {"rare": 300, "common": 1234, "absent": 5}
+    rows = df.select("*", F.xxhash64(F.lit(3), "v").alias("key")).collect()
+    want = []
+    for label, size in sizes.items():
+        want += sorted((r.key, r.v) for r in rows if r.label == label)[:size]
+    got = stratified_sample(df, "label", sizes, 3, ["v"])
+    assert got.columns == df.columns and sorted(r.v for r in got.collect()) == sorted(v for _, v in want)
+    assert got.select("id").distinct().count() == len(want)
+    assert stratified_sample(df, "label", {"rare": 0}, 3).count() == 0

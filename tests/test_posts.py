@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -192,3 +194,25 @@ def test_search_capture_takes_its_window(spark, sf001, expected):
     want = [r for r in expected if ref.has_token(r["text"], "#finals") and (r["shard_id"], r["sequence_number"]) in arrived]
     got = [r.asDict() for r in posts.search_capture(spark, sf001).collect()]
     assert bag(got, ["shard_id", "sequence_number", "handle", "text"]) == bag(want, ["shard_id", "sequence_number", "handle", "text"])
+
+
+def test_surging_entities_equal_counting_by_hand(spark):
+    rng = random.Random(9)
+    start = dt.datetime(2024, 3, 1)
+    said = [(rng.choice([0, 1, 2, 24, 25, 26, 49]), f"name {int(rng.paretovariate(0.7)) % 15:02d}") for _ in range(800)]
+    df = spark.createDataFrame([(start + dt.timedelta(hours=h), name, "PERSON") for h, name in said], "hour timestamp, text string, type string")
+    want = []
+    for hour in sorted({h for h, _ in said}):
+        found = []
+        for name in {n for h, n in said if h == hour}:
+            now, before = said.count((hour, name)), sum(n == name and hour - 24 <= h < hour for h, n in said)
+            if 24 * now > before:
+                found.append((before - 24 * now, name, now, before))
+        want += [(start + dt.timedelta(hours=hour), i, name, "PERSON", now, before) for i, (_, name, now, before) in enumerate(sorted(found)[:10], 1)]
+    assert [tuple(r) for r in posts.surging(df).orderBy("hour", "rank").collect()] == want
+
+
+def test_trending_entities_count_posts_per_arrival_hour(spark, sf001):
+    rows = posts.trending_entities(spark, sf001).collect()
+    mentions = {(r.text, r.type) for r in posts.entities(spark, sf001).select("text", "type").distinct().collect()}
+    assert rows and all((r.text, r.type) in mentions and 24 * r.posts > r.prior_posts and r["rank"] <= 10 for r in rows)

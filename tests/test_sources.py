@@ -129,3 +129,28 @@ def test_objects_after_a_broken_one_are_read(spark):
     files = spark.createDataFrame([('{"a":1}{"a":oops}{"a":2}',), ('{"a":1}\n{"a":\n{"a":3}\n',)], "value string")
     got = [(r.position, r.object) for r in split_json_objects(files.coalesce(1)).collect()]
     assert got == [(0, '{"a":1}'), (1, None), (2, '{"a":2}'), (0, '{"a":1}'), (1, None), (2, '{"a":3}')]
+
+
+def test_recrawl_opens_only_new_and_changed_files(spark, tmp_out, monkeypatch):
+    from pathlib import Path
+
+    from tidepool.sources import catalog
+
+    opened, first_line = [], catalog.with_first_line
+    monkeypatch.setattr(catalog, "with_first_line", lambda files: opened.append({r.path.rsplit("/", 1)[1] for r in files.collect()}) or first_line(files))
+    crawl = lambda **more: catalog.recrawl_evolve_schema(spark, f"{tmp_out}/in", "crawl_test.manifest", **more)
+    rows = lambda df: sorted((tuple(r) for r in df.select("x", "y", "`z,z`", *(["w"] if "w" in df.columns else [])).collect()), key=repr)
+    folder = Path(tmp_out, "in")
+    folder.mkdir()
+    folder.joinpath("a.csv").write_text("x,y\n1,2\n")
+    folder.joinpath("it's b.csv").write_text('Y,"z,z"\n3,4\n')
+    assert rows(crawl()) == [("1", "2", None), (None, "3", "4")]
+    folder.joinpath("a.csv").write_text("y,x\n20,10\n5,\n")
+    folder.joinpath("c.csv").write_text("w\n7\n")
+    folder.joinpath("it's b.csv").rename(Path(tmp_out, "taken away.csv"))
+    merged = crawl()
+    assert merged.columns == ["Y", "z,z", "x", "w"]
+    assert rows(merged) == sorted([("10", "20", None, None), (None, "5", None, None), (None, None, None, "7")], key=repr)
+    assert sorted(crawl(policy="replace").columns) == ["w", "x", "y"]
+    assert opened == [{"a.csv", "it's b.csv"}, {"a.csv", "c.csv"}, set()]
+    assert "a.csv" not in spark.sql("SHOW CREATE TABLE crawl_test.manifest").first()[0]

@@ -209,6 +209,10 @@ def latest_rows(df: DataFrame, order: Sequence[Column], n: int = 20) -> DataFram
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+#: Leading bits of the row hash by which a sample finds where to cut a class.
+SAMPLE_BITS = 20
+
+
 def stratified_sample(
     df: DataFrame,
     label: str,
@@ -221,21 +225,31 @@ def stratified_sample(
     Rows are ranked within their class by a seeded hash of their content, so
     the same seed picks the same rows however the data is partitioned.
     Classes not in ``sizes`` (and NULL) give nothing; a short class gives all
-    of its rows.  The literal bound on the rank lets Spark keep only the top
-    rows of every partition before the shuffle (WindowGroupLimit).
+    of its rows.
+
+    Counts per range of hashes tell in which range each class reaches its
+    size.  Only rows up to there are shuffled, and each range is ranked on its
+    own, so that even a sample of many millions is never sorted in one task.
     """
     from pyspark.sql import Window
 
-    cols = list(order_cols or df.columns)
+    sizes = {k: int(v) for k, v in sizes.items() if v > 0}
+    if not sizes:
+        return df.limit(0)
+    cols, name = list(order_cols or df.columns), F.col(q(label))
     key = F.xxhash64(F.lit(int(seed)), *[F.col(q(c)) for c in cols])
-    w = Window.partitionBy(F.col(q(label))).orderBy(key, *[F.col(q(c)) for c in cols])
-    limit = F.create_map(*[x for k, v in sizes.items() for x in (F.lit(k), F.lit(int(v)))])
-    ranked = df.where(F.col(q(label)).isin(list(sizes))).withColumn("_rank", F.row_number().over(w))
-    return (
-        ranked.where(F.col("_rank") <= F.lit(max(sizes.values()) if sizes else 0))
-        .where(F.col("_rank") <= F.element_at(limit, F.col(q(label))))
-        .drop("_rank")
-    )
+    rows = df.where(name.isin(list(sizes))).withColumn("_key", key).withColumn("_range", F.shiftright("_key", 64 - SAMPLE_BITS))
+    by_class = lambda values: F.element_at(F.create_map(*[F.lit(x) for pair in values.items() for x in pair]), name)
+    counts = rows.groupBy(name.alias("_class"), "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_class").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = F.element_at(F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair]), F.col("_class"))
+    cuts = counts.withColumn("_left", wanted - before).where("_left > 0 AND _left <= _n").collect()  # at most one a class
+    end = 1 << SAMPLE_BITS
+    last = by_class({k: end for k in sizes} | {r["_class"]: r["_range"] for r in cuts})
+    left = by_class({k: 0 for k in sizes} | {r["_class"]: r["_left"] for r in cuts})
+    rank = F.row_number().over(Window.partitionBy(name, "_range").orderBy("_key", *[F.col(q(c)) for c in cols]))
+    ranked = rows.where(F.col("_range") <= last).withColumn("_rank", rank)
+    return ranked.where((F.col("_range") < last) | (F.col("_rank") <= left)).drop("_key", "_range", "_rank")
 
 
 def union_frames(a: DataFrame, b: DataFrame, distinct: bool = False) -> DataFrame:

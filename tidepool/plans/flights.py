@@ -7,14 +7,18 @@ Input ``flight_legs`` is one row per leg as a header-read CSV export gives it:
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import integer_text, strip_wrapping_quotes
 from tidepool.operators.transforms import apply_mapping, drop_fields, drop_duplicates, duplicate_report, q
-from tidepool.session import work_dir
+from tidepool.session import new_run_dir, work_dir
 from tidepool.sinks.tables import (
     create_table_if_absent,
     describe_table,
@@ -355,3 +359,35 @@ def warehouse_load_from_csv(spark: SparkSession, csv_path: str, table: str = WAR
     loaded = truncate_and_load(spark, rows, table)
     log.info("warehouse load from CSV: %s rows loaded into %s", loaded, table)
     return spark.table(table)
+
+
+#: What is known of a leg once it has taken off.
+TAKE_OFF_COLUMNS = ["depdelay", "taxiout", "crselapsedtime", "distance"]
+
+
+def arrival_prediction(
+    spark: SparkSession, sf_dir: str, cut: dt.date = dt.date(2008, 10, 1), model_dir: str | None = None
+) -> DataFrame:
+    """Predict the arrival delay of every leg that took off on ``cut`` or later.
+
+    A linear model of departure delay, taxi time, planned duration and
+    distance learns from the legs before ``cut``; it is saved under
+    ``model_dir``.  Without any leg to learn from, a leg arrives as late as it
+    left.
+    """
+    legs = typed_legs(read_legs(spark, sf_dir))
+    date = F.concat("year", F.lit("-"), F.lpad(F.col("month").cast("string"), 2, "0"), F.lit("-"), F.lpad(F.col("dayofmonth").cast("string"), 2, "0"))
+    legs = legs.withColumn("flight_date", date.try_cast("date")).withColumns(
+        {f"known_{c}": F.coalesce(F.col(c), F.lit(0)).cast("double") for c in TAKE_OFF_COLUMNS}
+    )
+    flown = legs.where(F.col("depdelay").isNotNull() & F.col("taxiout").isNotNull())
+    later = flown.where(F.col("flight_date") >= F.lit(cut))
+    past = flown.where((F.col("flight_date") < F.lit(cut)) & F.col("arrdelay").isNotNull())
+    known = ["flight_date", "uniquecarrier", "flightnum", "tailnum", "origin", "dest", "arrdelay"]
+    if past.isEmpty():
+        return later.select(*known, F.col("known_depdelay").alias("predicted_arrdelay"))
+    saved = model_dir or new_run_dir(spark, "flights", "arrival_model")
+    inputs = VectorAssembler(inputCols=[f"known_{c}" for c in TAKE_OFF_COLUMNS], outputCol="features")
+    model = LinearRegression(labelCol="arrdelay", predictionCol="predicted_arrdelay", regParam=0.001)
+    Pipeline(stages=[inputs, model]).fit(past).save(saved)
+    return PipelineModel.load(saved).transform(later).select(*known, "predicted_arrdelay")

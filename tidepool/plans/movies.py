@@ -21,6 +21,7 @@ from tidepool.operators.nested import (
     is_valid,
     valid_flat_items,
 )
+from tidepool.operators.numbering import number_within_groups
 from tidepool.sources.tables import read_table
 from tidepool.session import dataset_tag, new_run_dir, work_dir
 from tidepool.sinks.files import copy_bodies, write_json_documents
@@ -218,3 +219,28 @@ def rank_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored_items(spark, sf_dir).groupBy(decade.alias("decade")).agg(
         F.count(F.lit(1)).alias("items"), F.avg("rank").alias("mean_rank")
     )
+
+
+def changes(puts: DataFrame, keys: list[str], order: list[str], item: list[str]) -> DataFrame:
+    """What each put changed in an empty table keyed by ``keys``: ``change``, ``old_item`` and ``new_item``.
+
+    The stored item is always the one put before, so a put is compared with
+    its predecessor of the same key, found by number: a key that is put
+    millions of times is spread over many tasks.  Puts that equal the stored
+    item, nulls included, give no row.
+    """
+    rows = puts.select(*order, *keys, F.struct(*keys).alias("_key"), F.struct(*item).alias("new_item"))
+    numbered = number_within_groups(rows, "_key", [F.col(c) for c in order], "_n").drop("_key")
+    before = numbered.select(*[F.col(k).alias(f"_{k}") for k in keys], (F.col("_n") + 1).alias("_next"), F.col("new_item").alias("old_item"))
+    same_key = F.col("_n") == F.col("_next")
+    for k in keys:
+        same_key &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    joined = numbered.join(before, same_key, "left").where((F.col("_n") == 1) | ~F.col("old_item").eqNullSafe(F.col("new_item")))
+    change = F.when(F.col("_n") == 1, "INSERT").otherwise("MODIFY")
+    return joined.select(*order, *keys, change.alias("change"), "old_item", "new_item")
+
+
+def change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every change that the landed files made to the keyed table, with the item before and after."""
+    items = flat_items(parsed_files(read_files(spark, sf_dir)), ["landed_at", "file_name"]).where("reason IS NULL")
+    return changes(items, ["year", "title"], ["landed_at", "file_name", "position"], MOVIE_COLUMNS[2:])

@@ -288,3 +288,29 @@ def entity_sentiment(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         *(F.count_if(F.col("Sentiment") == s.upper()).alias(s) for s in ("positive", "negative", "neutral", "mixed")),
     )
+
+
+def surging(mentions: DataFrame, top: int = 10, hours: int = 24) -> DataFrame:
+    """Per hour the ``top`` entities mentioned most above their hourly mean of the ``hours`` before.
+
+    ``mentions`` has a row (``hour``, ``text``, ``type``) for each post and
+    entity.  They are counted per hour first, so a popular entity is a few
+    rows by the time its hours meet.  Ties go to the smaller text; entities
+    that are not above their mean are left out.
+    """
+    counts = mentions.groupBy("hour", "text", "type").agg(F.count(F.lit(1)).alias("posts"))
+    number = F.unix_seconds("hour") / 3600
+    earlier = Window.partitionBy("text", "type").orderBy(number.cast("bigint")).rangeBetween(-hours, -1)
+    rows = counts.withColumn("prior_posts", F.coalesce(F.sum("posts").over(earlier), F.lit(0)))
+    rows = rows.withColumn("_surge", hours * F.col("posts") - F.col("prior_posts")).where("_surge > 0")
+    best = Window.partitionBy("hour").orderBy(F.desc("_surge"), "text", "type")
+    ranked = rows.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("hour", "rank", "text", "type", "posts", "prior_posts")
+
+
+def trending_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """People, places and organisations that are suddenly talked about more than in the day before."""
+    posts = project_realtime_posts(read_records(spark, sf_dir), extra=["arrival_ts"])
+    tagged = enrich(posts, "text", EnrichmentResources.from_dir(spark, sf_dir), ("entities",))
+    mentions = tagged.select(F.date_trunc("hour", "arrival_ts").alias("hour"), F.explode(F.array_distinct("Entities")).alias("e"))
+    return surging(mentions.select("hour", "e.text", "e.type"))

@@ -3,6 +3,7 @@ expose written Parquet as an external typed table."""
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Sequence
 
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.transforms import q
-from tidepool.sinks.tables import ensure_namespace, quoted, register_external
+from tidepool.session import new_run_dir
+from tidepool.sinks.tables import ensure_namespace, quoted, register_external, table_exists
 from tidepool.sources import files as fs
-from tidepool.sources.csv import csv_reader_options, infer_text_schema, sql_options
+from tidepool.sources.csv import csv_reader_options, infer_text_schema, sql_options, sql_string
 
 
 def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -61,12 +63,20 @@ def crawl_to_catalog(
     return full, schema
 
 
-def read_first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
-    """``(path, header)``: the first line of every file, read on the executors.
+def list_data_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, ``file`` (as ``_metadata.file_path`` gives it), ``bytes`` and ``modified`` of all files; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(
+        "path", F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"), F.unix_micros("modificationTime").alias("modified")
+    )
 
-    Only the head of each file is read (up to the first line break), through the pyarrow file system of the path's scheme.
+
+def with_first_line(files: DataFrame) -> DataFrame:
+    """``files`` with ``header``, their first line, in place of ``path``.
+
+    Executors read only the head of each file, up to the first line break,
+    through the pyarrow file system of the path's scheme.
     """
-    paths = spark.createDataFrame([(f,) for f in files], "path string")
 
     def first_lines(batches):
         import pyarrow as pa
@@ -82,25 +92,41 @@ def read_first_lines(spark: SparkSession, files: list[str]) -> DataFrame:
                         if not chunk:
                             break
                         buf += chunk
-                heads.append(buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(heads, pa.string())], names=["path", "header"])
+                heads.append(buf.split(b"\n", 1)[0].rstrip(b"\r").decode("utf-8-sig", "replace"))
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(heads, pa.string())], names=["file", "bytes", "modified", "header"])
+
+    spread = files.select("path", "file", "bytes", "modified").repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(first_lines, "file string, bytes bigint, modified bigint, header string")
 
-    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism))
-    return paths.repartition(parts).mapInArrow(first_lines, "path string, header string")
 
+def header_names(header: str) -> list[str]:
+    """Column names of a CSV header line; empty and repeated ones get their position appended."""
+    names: list[str] = []
+    for i, name in enumerate(next(csv.reader([header]), [])):
+        names.append(name if name and name.lower() not in {n.lower() for n in names} else f"{name or '_c'}{i}")
+    return names
 
-def group_files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """CSV files under ``path`` grouped by their exact header line."""
-    files = fs.list_files(spark, path)
-    if not files:
-        return {}
-    heads = read_first_lines(spark, files).groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
-    return {r["header"]: list(r["paths"]) for r in heads.collect()}
 
+def _crawl_manifest(spark: SparkSession, path: str, manifest: str) -> DataFrame:
+    """Bring the table ``manifest`` of crawled files up to date and return it.
 
-def plain_path(uri: str) -> str:
-    """A file's path with its scheme, if any, replaced by one slash."""
-    return re.sub("^[a-z0-9]+:/+", "/", uri)
+    Only files that are new or changed since the last crawl are opened; those
+    that have vanished leave the table.
+    """
+    found = list_data_files(spark, path)
+    known, keys = table_exists(spark, manifest), ["file", "bytes", "modified"]
+    fresh = found.join(spark.table(manifest), keys, "left_anti") if known else found
+    crawled = with_first_line(fresh).withColumn("layout", F.xxhash64("header"))
+    if known:
+        crawled = crawled.union(spark.table(manifest).join(found.select(keys), keys, "left_semi").select(crawled.columns))
+    version = new_run_dir(spark, "crawls", manifest)
+    crawled.write.parquet(version)
+    if known:
+        spark.sql(f"ALTER TABLE {quoted(manifest)} SET LOCATION {sql_string(version)}")
+        spark.catalog.refreshTable(quoted(manifest))
+    else:
+        register_external(spark, manifest, version)
+    return spark.table(manifest)
 
 
 def recrawl_evolve_schema(
@@ -111,55 +137,46 @@ def recrawl_evolve_schema(
 ) -> DataFrame:
     """Rescan a CSV folder whose files may have different headers.
 
-    Files are grouped by header; every group gets its own external CSV table
-    read by header, and ``table`` becomes a view that merges the groups **by
-    column name**, never by position.  With ``policy='add_new_columns'``
-    columns of the earlier crawl are kept (NULL when no file has them) and new
-    columns are appended; with ``policy='replace'`` the schema is what the
-    files hold now.  Returns the merged view.
+    The crawled files are kept in the table ``<table>__crawled``, so that a
+    crawl opens only new and changed ones.  ``table`` becomes a view that reads
+    every file once and merges them **by column name**, letter case aside,
+    never by position.  With ``policy='add_new_columns'`` columns of the
+    earlier crawl are kept (NULL when no file has them) and new columns are
+    appended; with ``policy='replace'`` the schema is what the files hold now.
+    Files that land later join with the next crawl.  Returns the merged view.
     """
     if policy not in ("add_new_columns", "replace"):
         raise ValueError(f"unknown schema policy {policy!r}")
     ensure_namespace(spark, table)
-    previous: list[str] = []
-    if policy == "add_new_columns" and spark.catalog.tableExists(table):
-        previous = spark.table(table).columns
-    groups = group_files_by_header(spark, path)
-    selects = []
-    merged_cols = list(previous)
-    readers = []
-    for i, (header, files) in enumerate(sorted(groups.items())):
-        part = f"{table}__files{i}"
-        names = {f.rsplit("/", 1)[-1] for f in files}
-        folders = {f.rsplit("/", 1)[0] for f in files}
-        root = folders.pop() if len(folders) == 1 else path
-        opts = csv_reader_options(True)
-        opts["pathGlobFilter"] = "{" + ",".join(sorted(names)) + "}"
-        opts["recursiveFileLookup"] = "true"
-        cols = spark.read.options(**csv_reader_options(True)).csv(files[0]).columns
-        for c in cols:
-            if c not in merged_cols:
-                merged_cols.append(c)
-        spark.sql(f"DROP TABLE IF EXISTS {quoted(part)}")
-        col_ddl = ", ".join(f"{q(c)} string" for c in cols)
-        opts_sql = sql_options(opts)
-        spark.sql(f"CREATE TABLE {quoted(part)} ({col_ddl}) USING csv OPTIONS ({opts_sql}) LOCATION '{root}'")
-        readers.append((part, cols, files))
-    for part, cols, files in readers:
-        exprs = [q(c) if c in cols else f"CAST(NULL AS STRING) AS {q(c)}" for c in merged_cols]
-        # Files of another group can have the same name in another folder.
-        listed = ", ".join("'" + plain_path(f).replace("\\", "\\\\").replace("'", "\\'") + "'" for f in files)
-        own = f"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[a-z0-9]+:/+', '/') IN ({listed})"
-        selects.append(f"SELECT {', '.join(exprs)} FROM {quoted(part)} WHERE {own}")
-    spark.sql(f"DROP VIEW IF EXISTS {quoted(table)}")
-    spark.sql(f"CREATE VIEW {quoted(table)} AS " + " UNION ALL ".join(selects))
-    # Header groups whose files have vanished leave the catalog (their files,
-    # if any remain, are not touched).
-    db, name = table.split(".") if "." in table else (None, table)
-    current = {part.split(".")[-1] for part, _, _ in readers}
-    for t in spark.catalog.listTables(db) if db else spark.catalog.listTables():
-        if t.name.startswith(f"{name}__files") and t.name not in current:
-            spark.sql(f"DROP TABLE IF EXISTS {quoted((db + '.' if db else '') + t.name)}")
+    merged: dict[str, str] = {}
+    if policy == "add_new_columns" and table_exists(spark, table):
+        merged = {c.lower(): c for c in spark.table(table).columns}
+    crawled, lines = f"{table}__crawled", f"{table}__lines"
+    # One row for each different header, however many files there are.
+    layouts = _crawl_manifest(spark, path, crawled).select("layout", "header").distinct().orderBy("header").collect()
+    places: dict[str, dict[int, list[int]]] = {}
+    width = 1
+    for layout, header in layouts:
+        names = header_names(header)
+        width = max(width, len(names))
+        for i, name in enumerate(names):
+            merged.setdefault(name.lower(), name)
+            places.setdefault(name.lower(), {}).setdefault(i, []).append(layout)
+
+    def value(key: str) -> str:
+        cases = " ".join(f"WHEN f.layout IN ({', '.join(map(str, own))}) THEN l._c{i}" for i, own in places.get(key, {}).items())
+        return f"CASE {cases} END" if cases else "CAST(NULL AS STRING)"
+
+    options = sql_options(csv_reader_options(True) | {"recursiveFileLookup": "true"})
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(lines)}")
+    spark.sql(
+        f"CREATE TABLE {quoted(lines)} ({', '.join(f'_c{i} string' for i in range(width))}) USING csv OPTIONS ({options}) LOCATION {sql_string(path)}"
+    )
+    columns = ", ".join(f"{value(key)} AS {q(name)}" for key, name in merged.items())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quoted(table)} AS SELECT {columns} "
+        f"FROM (SELECT *, _metadata.file_path AS file FROM {quoted(lines)}) l JOIN {quoted(crawled)} f ON l.file = f.file"
+    )
     return spark.table(table)
 
 
