@@ -229,6 +229,28 @@ def test_toxic_and_poor_documents_are_found_on_held_out_labels(spark, sf001):
     assert right >= 0.9 * held.where("predicted = 1").count() and right >= 0.6 * held.where("toxic = 1").count()
 
 
+def test_phrases_of_harmless_words_are_found(spark):
+    """Made-up words: toxic texts hold the words of a phrase together, the others hold them apart."""
+    rng = random.Random(14)
+    vocabulary = ["".join(rng.choice("abcdefghijk") for _ in range(rng.randint(2, 8))) for _ in range(300)]
+    phrases = [rng.sample(vocabulary, n) for n in (2, 2, 3, 3)]
+
+    def text(bad):
+        found = [rng.choice(vocabulary) for _ in range(rng.randint(30, 150))]
+        for phrase in rng.sample(phrases, 2):
+            for part in [phrase] if bad else [[word] for word in phrase]:
+                place = rng.randrange(len(found))
+                found[place:place] = part
+        return " ".join(found)
+
+    labels = np.array([int(rng.random() < 0.3) for _ in range(1200)])
+    texts = [text(y) for y in labels]
+    model = toxicity.train(texts[:900], labels[:900])
+    docs = spark.createDataFrame(list(enumerate(texts[900:])), "doc_id long, text string")
+    right = [(r.score > 0.5) == labels[900 + r.doc_id] for r in toxicity.score(docs, model, ["doc_id"]).collect()]
+    assert len(right) == 300 and np.mean(right) > 0.95
+
+
 def test_quality_is_learned_from_words_alone():
     """Made-up words: both classes have equal counts of characters, only their vocabularies differ."""
     rng = random.Random(13)

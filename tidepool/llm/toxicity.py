@@ -6,10 +6,14 @@ that the toxic dictionary shortens by clearly more is a toxic window.  The
 number and share of toxic windows, calibrated on labelled texts that neither
 dictionary has seen, give the score.
 
-A window is a few words, compressed as a short run of copies of itself.  The
-run makes every window compressible, so the difference of the two lengths is
-what one dictionary already knew of the window, and windows that recur are
-compressed only once.
+A window is one to three words, compressed as a short run of copies of itself.
+The run makes every window compressible, so the difference of the two lengths
+is what one dictionary already knew of the window, and windows that recur are
+compressed only once.  Words that are harmless one by one can be toxic as a
+phrase: the toxic dictionary then holds the phrase and the ordinary one its
+words, so that only the whole phrase is shortened.  Windows of several words
+are compressed where each of them is in such a phrase; the toxic dictionary
+knows nothing of the others.
 """
 
 from __future__ import annotations
@@ -28,9 +32,12 @@ from tidepool.llm.common import bounded_sample, fold, map_texts, read
 
 #: Copies of a window that are compressed together.
 COPIES = 3
-#: Snippets a dictionary may hold, and their least length in characters.
+#: Words a dictionary may hold, and their least length in characters.
 SNIPPETS = 512
-SNIPPET_CHARS = 4
+SNIPPET_CHARS = 3
+#: Words in a phrase, and phrases of each length that the toxic dictionary may hold.
+PHRASE_WORDS = (2, 3)
+PHRASES = 512
 #: Toxic texts that hold a snippet, and log-likelihood ratio, from which it marks toxic text.
 LEAST_TEXTS = 3
 LEAST_EVIDENCE = 6.0
@@ -51,6 +58,8 @@ _SETTINGS = dict(
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
+    #: Words of the phrases in the toxic dictionary.
+    in_phrases: frozenset[str]
     weights: np.ndarray
 
 
@@ -58,6 +67,10 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def _phrases(found: list[str], n: int) -> list[str]:
+    return [" ".join(run) for run in zip(*(found[i:] for i in range(n)))]
+
+
 def _run(snippet: str) -> bytes:
     return (f" {snippet}" * COPIES).encode("utf-8", "replace")
 
@@ -82,6 +95,26 @@ def _snippets(texts: list[str], toxic: np.ndarray) -> tuple[list[str], list[str]
     return marks[::-1], common[: max(len(marks), 16)]
 
 
+def _toxic_phrases(texts: list[str], toxic: np.ndarray, marks: set[str], rate: float) -> list[str]:
+    """Phrases that mark toxic texts though nothing shorter in them does, weakest first.
+
+    The more phrases are tried, the more evidence each has to have.
+    """
+    known = set(marks)
+    chosen = []
+    for n in PHRASE_WORDS:
+        counts = Counter(p for text, label in zip(texts, toxic) if label for p in set(_phrases(words(text), n)))
+        counts = {p: c for p, c in counts.items() if c >= LEAST_TEXTS}
+        ordinary = Counter(p for text, label in zip(texts, toxic) if not label for p in set(_phrases(words(text), n)) if p in counts)
+        least = LEAST_EVIDENCE + np.log(max(len(counts), 1))
+        evidence = {p: _evidence(c, ordinary[p], rate) for p, c in counts.items()}
+        parts = lambda p: {part for m in range(1, n) for part in _phrases(p.split(" "), m)}
+        strong = sorted((p for p in counts if evidence[p] >= least and not parts(p) & known), key=lambda p: (-evidence[p], p))[:PHRASES]
+        known.update(strong)
+        chosen = strong[::-1] + chosen
+    return chosen
+
+
 def _gain(model: ToxicityModel) -> Callable[[str], int]:
     """Bytes that the toxic dictionary saves on a window, beyond the ordinary one."""
 
@@ -106,9 +139,18 @@ def _gain(model: ToxicityModel) -> Callable[[str], int]:
     return gain
 
 
-def _features(gain: Callable[[str], int], text: str | None) -> list[float]:
+def _windows(found: list[str], in_phrases: frozenset[str]) -> list[str]:
+    """All words, and the runs of words that may be a phrase of the toxic dictionary."""
+    if in_phrases.isdisjoint(found):
+        return found
+    inside = [w in in_phrases for w in found]
+    runs = [" ".join(found[i : i + n]) for n in PHRASE_WORDS for i in range(len(found) - n + 1) if all(inside[i : i + n])]
+    return found + runs
+
+
+def _features(gain: Callable[[str], int], model: ToxicityModel, text: str | None) -> list[float]:
     """1, then for each threshold the logarithm of the number of toxic windows and their share."""
-    gains = [gain(w) for w in words(text)]
+    gains = [gain(w) for w in _windows(words(text), model.in_phrases)]
     found = [1.0]
     for least in LEAST_GAINS:
         hits = sum(g >= least for g in gains)
@@ -131,9 +173,12 @@ def train(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     distinct = sorted(labels)
     y = np.array([labels[t] for t in distinct], int)
     marks, ordinary = _snippets(distinct[::2], y[::2])
-    model = ToxicityModel(b"".join(map(_run, marks)) or b" " * 8, b"".join(map(_run, ordinary)) or b" " * 8, np.zeros(0))
+    phrases = _toxic_phrases(distinct[::2], y[::2], set(marks), min(max(float(np.mean(y[::2])), 1e-6), 1 - 1e-6)) if len(y) else []
+    in_phrases = frozenset(w for p in phrases for w in p.split(" "))
+    content = lambda snippets: b"".join(map(_run, snippets)) or b" " * 8
+    model = ToxicityModel(content(phrases + marks), content(ordinary + sorted(in_phrases)), in_phrases, np.zeros(0))
     gain = _gain(model)
-    model.weights = _fit(np.array([_features(gain, t) for t in distinct[1::2]] or [_features(gain, "")]), y[1::2] if len(y) > 1 else np.zeros(1))
+    model.weights = _fit(np.array([_features(gain, model, t) for t in distinct[1::2]] or [_features(gain, model, "")]), y[1::2] if len(y) > 1 else np.zeros(1))
     return model
 
 
@@ -148,7 +193,7 @@ def score(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "t
     def scorer(texts: list[str | None]) -> list[np.ndarray]:
         if not ready:
             ready.append(_gain(shared.value))
-        x = np.array([_features(ready[0], t) for t in texts])
+        x = np.array([_features(ready[0], shared.value, t) for t in texts])
         return [1 / (1 + np.exp(-x @ shared.value.weights))]
 
     return map_texts(docs, keep, text, "score double", scorer)
