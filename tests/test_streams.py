@@ -255,3 +255,43 @@ def test_appends_read_the_last_numbers_only(spark, tmp_out):
     for record in spark.read.parquet(path).select(F.input_file_name()).distinct().collect():
         os.rename(record[0].removeprefix("file://"), f"{tmp_out}/{uuid.uuid4()}")  # the records themselves are not needed
     assert publish(second, first) == {(1, 2), (0, 4)}
+
+
+def test_latest_posts_survive_late_and_repeated_messages(spark, tmp_out):
+    """Made-up messages: updates out of order, re-sends, exact repeats, a repost and one without an id."""
+    import datetime as dt
+    import json
+    import random
+
+    from tidepool.plans.streams import keep_latest_posts
+    from tidepool.streaming.delivery import record_stream
+
+    rng = random.Random(10)
+    start, rows = dt.datetime(2024, 3, 1), []
+    for i in range(400):
+        day = rng.choice(["Fri Mar 01", "Sat Mar 02", "Sun Mar 01"])  # the last is no date
+        text = "RT again" if rng.random() < 0.1 else f"words {i}"
+        user = {"screen_name": "a", "favourites_count": 1, "followers_count": 2, "friends_count": 3, "location": None, "lang": None}
+        post = {"created_at": f"{day} 00:00:00 +0000 2024", "id_str": rng.choice([None, *map(str, range(40))]), "truncated": False,
+                "text": text, "retweet_count": i, "retweeted": False, "user": user}
+        rows.append((0, str(rng.choice([7, 99, 100, 1000 + i])), "a", start + dt.timedelta(seconds=rng.randrange(60)), json.dumps(post).encode()))
+    rows = rng.sample(rows + rows[:50], 450)
+    want = {}
+    for _, seq, _, at, data in rows:
+        post = json.loads(data)
+        if post["id_str"] and not post["text"].startswith("RT"):
+            day = {"Fri": dt.date(2024, 3, 1), "Sat": dt.date(2024, 3, 2)}.get(post["created_at"][:3])
+            want.setdefault(post["id_str"], []).append((at, int(seq), day or dt.date.min, post["created_at"], post["text"], day))
+    want = {k: (max(v)[4], max(v)[5], len({x[1] for x in v})) for k, v in want.items()}
+    schema = "shard_id int, sequence_number string, partition_key string, arrival_ts timestamp, data binary"
+
+    def run():
+        table = keep_latest_posts(spark, record_stream(spark, f"{tmp_out}/in", max_files_per_trigger=2), "posts.latest_test", f"{tmp_out}/run")
+        found = table.collect()
+        assert len({r.id_str for r in found}) == len(found)
+        return {r.id_str: (r.text, r.created_day, r.deliveries) for r in found}
+
+    spark.createDataFrame(rows[:200], schema).repartition(3).write.parquet(f"{tmp_out}/in")
+    assert run() != want
+    spark.createDataFrame(rows[200:], schema).write.mode("append").parquet(f"{tmp_out}/in")
+    assert run() == want == run()

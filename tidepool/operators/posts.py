@@ -60,7 +60,7 @@ def drop_reposts(df: DataFrame, text: str = "text") -> DataFrame:
     return df.where(~F.col(text).startswith("RT"))
 
 
-def _flat_message(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def _flat_message(records: DataFrame, extra: Sequence[str | Column] = ()) -> DataFrame:
     msgs = with_message(records)
     v = F.col("_msg")
     complete = v.isNotNull()
@@ -94,10 +94,21 @@ def project_realtime_posts(records: DataFrame, extra: Sequence[str] = ()) -> Dat
     return _flat_message(records, extra).select(*REALTIME_COLUMNS, *extra)
 
 
-def split_created_at(created_at: Column) -> dict[str, Column]:
+def project_keyed_posts(records: DataFrame) -> DataFrame:
+    """The realtime fields of each message that has an ``id_str``, with it, ``arrival_ts`` and ``created_day``."""
+    posts = _flat_message(records, ["arrival_ts", get(F.col("_msg"), "$.id_str", "string").alias("id_str")])
+    return posts.where("id_str IS NOT NULL").withColumn("created_day", F.to_date(created_time(F.col("created_at"))))
+
+
+def created_time(created_at: Column) -> Column:
+    """UTC time of a message's ``created_at``, NULL when it can't be read."""
     ts = F.try_to_timestamp(F.substring(created_at, 5, F.length(created_at)), F.lit(CREATED_AT_FORMAT))
     # The weekday must be the one of the date.
-    ts = F.when(F.concat(F.date_format(ts, "EEE"), F.lit(" ")) == F.substring(created_at, 1, 4), ts)
+    return F.when(F.concat(F.date_format(ts, "EEE"), F.lit(" ")) == F.substring(created_at, 1, 4), ts)
+
+
+def split_created_at(created_at: Column) -> dict[str, Column]:
+    ts = created_time(created_at)
     return {
         "day": F.dayofmonth(ts),
         "month": F.month(ts),

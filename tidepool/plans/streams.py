@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.enrich import EnrichmentResources, enrich, merge_into_record
-from tidepool.operators.posts import filter_keyword, project_realtime_posts, project_search_posts
-from tidepool.session import new_run_dir
-from tidepool.sinks.tables import latest_per_key
+from tidepool.operators.posts import REALTIME_COLUMNS, filter_keyword, project_keyed_posts, project_realtime_posts, project_search_posts
+from tidepool.session import dataset_tag, new_run_dir, work_dir
+from tidepool.sinks.tables import latest_per_key, write_partitioned_table
 from tidepool.sources import files as fs
 from tidepool.sources.tables import read_table
 from tidepool.streaming.delivery import (
@@ -209,3 +209,37 @@ SELECT shard_id, sequence_number, partition_key, arrival_ts, data FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY partition_key, data ORDER BY sequence_number) AS rn FROM post_records)
 WHERE rn = 1
 """
+
+
+def keep_latest_posts(spark: SparkSession, stream: DataFrame, table: str, run: str) -> DataFrame:
+    """Keep ``table`` at one row for each post of a record stream, filed by creation day.
+
+    A post's row is its latest message (by arrival, then sequence number),
+    however late the others arrive; ``deliveries`` counts its distinct sequence
+    numbers.  Each micro-batch commits one row per post and sequence number
+    under ``run``; a restart on the same ``run`` goes on after the last
+    committed batch.
+    """
+    fields = ["created_day", *(c for c in REALTIME_COLUMNS if c not in ("shard_id", "sequence_number"))]
+
+    def latest(records: DataFrame) -> DataFrame:
+        posts = project_keyed_posts(records).withColumn("seq", sequence_order(F.col("sequence_number")))
+        return posts.groupBy("id_str", "sequence_number").agg(F.max(F.struct("arrival_ts", "seq", *fields)).alias("row"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(f"{run}/checkpoint", batch_id)
+        commit_batch(spark, f"{run}/posts", name, lambda p: latest(batch).write.parquet(p))
+
+    run_batches(stream, process, f"{run}/checkpoint")
+    schema = latest(spark.createDataFrame([], stream.schema)).schema
+    delivered = read_committed(spark, f"{run}/posts/batch=*", schema).groupBy("id_str", "sequence_number").agg(F.max("row").alias("row"))
+    posts = delivered.groupBy("id_str").agg(F.max("row").alias("row"), F.count(F.lit(1)).alias("deliveries"))
+    rows = posts.select("id_str", *(f"row.{c}" for c in fields), "deliveries")
+    write_partitioned_table(spark, rows, table, f"{run}/table", ["created_day"], compression="snappy")
+    return spark.table(table).select(*rows.columns)
+
+
+def latest_posts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The current state of every post in a dataset's record stream; later runs go on where the last one stopped."""
+    tag = dataset_tag(sf_dir)
+    return keep_latest_posts(spark, post_stream(spark, sf_dir), f"posts.latest_{tag}", work_dir(spark, "streams", "latest_posts", tag))
