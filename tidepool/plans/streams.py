@@ -1,9 +1,9 @@
 """Streaming jobs over the post record stream.
 
-The record table is read as a file stream (``readStream`` over the folder
-holding it), so the same code runs unchanged when new record files keep
-landing.  Each job writes under a fresh run folder of the work area and
-returns what it delivered, read back from its sinks.
+The record table is read as a file stream (``readStream`` over its folder, or
+over the folder holding its only file), so the same code runs unchanged when
+new record files keep landing.  Each job writes under a fresh run folder of
+the work area and returns what it delivered, read back from its sinks.
 """
 
 from __future__ import annotations
@@ -33,13 +33,16 @@ from tidepool.streaming.delivery import (
 )
 from tidepool.streaming.records import publish_records, sequence_order
 
-RECORDS_GLOB = "post_records.parquet"
+RECORDS_TABLE = "post_records.parquet"
 CAPTURE_START = dt.datetime(2024, 3, 3, 12, 0, 0)
 CAPTURE_SECONDS = 600
 
 
 def post_stream(spark: SparkSession, sf_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return record_stream(spark, sf_dir, glob=RECORDS_GLOB, max_files_per_trigger=max_files_per_trigger)
+    """The post record table as a stream, whether it is stored as one file or as a folder of files."""
+    if fs.is_folder(spark, f"{sf_dir}/{RECORDS_TABLE}"):
+        return record_stream(spark, f"{sf_dir}/{RECORDS_TABLE}", max_files_per_trigger=max_files_per_trigger)
+    return record_stream(spark, sf_dir, glob=RECORDS_TABLE, max_files_per_trigger=max_files_per_trigger)
 
 
 def bounded_capture(
