@@ -33,3 +33,8 @@ def tables(spark, tmp_out) -> str:
 def test_capture(spark, tables):
     got = sorted(r.sequence_number for r in streams.bounded_capture(spark, tables).collect())
     assert got == [str(100 + i) for i in range(11)]
+
+
+def test_buffered_delivery(spark, tables):
+    got = sorted(tuple(r) for r in streams.buffered_delivery(spark, tables).select("sequence_number", "line").collect())
+    assert got == sorted((r[1], r[4].decode()) for r in ROWS)

@@ -288,8 +288,10 @@ def read_delivered_records(spark: SparkSession, out: str) -> DataFrame:
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = read_committed(spark, f"{out.rstrip('/')}/batch=*/file=*/*.txt", schema, "binaryFile")
     folder = F.regexp_extract("path", "(batch=[^/]+/file=[^/]+)/[^/]+$", 1)
-    line = "cast(substring(content, cast(r.start + 1 as int), cast(r.bytes as int)) as string) as line"
-    texts = F.expr(f"inline(transform(records, r -> struct(r.sequence_number as sequence_number, {line})))")
+    # A column of bytes is copied whole each time it is read: the outer lambda reads it once for all records of a file.
+    line = "cast(substring(bytes, cast(r.start + 1 as int), cast(r.bytes as int)) as string) as line"
+    records = f"transform(records, r -> struct(r.sequence_number as sequence_number, {line}))"
+    texts = F.expr(f"inline(transform(array(content), bytes -> {records})[0])")
     return files.withColumn("file", folder).join(index, "file").select(texts)
 
 
