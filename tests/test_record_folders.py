@@ -38,3 +38,8 @@ def test_capture(spark, tables):
 def test_buffered_delivery(spark, tables):
     got = sorted(tuple(r) for r in streams.buffered_delivery(spark, tables).select("sequence_number", "line").collect())
     assert got == sorted((r[1], r[4].decode()) for r in ROWS)
+
+
+def test_delivery_with_backup(spark, tables):
+    got = sorted(tuple(r) for r in streams.delivery_with_backup(spark, tables).collect())
+    assert got == sorted((r[1], "error", "bad_json") if r[1] == "901" else (r[1], "output", None) for r in ROWS)
