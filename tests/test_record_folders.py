@@ -43,3 +43,8 @@ def test_buffered_delivery(spark, tables):
 def test_delivery_with_backup(spark, tables):
     got = sorted(tuple(r) for r in streams.delivery_with_backup(spark, tables).collect())
     assert got == sorted((r[1], "error", "bad_json") if r[1] == "901" else (r[1], "output", None) for r in ROWS)
+
+
+def test_redelivered_records_are_dropped(spark, tables):
+    got = sorted(r.sequence_number for r in streams.redelivery_dedup(spark, tables).collect())
+    assert got == sorted(r[1] for r in ROWS if r[1] != "900")
