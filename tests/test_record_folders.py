@@ -48,3 +48,16 @@ def test_delivery_with_backup(spark, tables):
 def test_redelivered_records_are_dropped(spark, tables):
     got = sorted(r.sequence_number for r in streams.redelivery_dedup(spark, tables).collect())
     assert got == sorted(r[1] for r in ROWS if r[1] != "900")
+
+
+def test_post_pipeline(spark, tables):
+    """The vocabularies are made up too, and empty but for one polarity."""
+    vocabularies = {
+        "lang_profiles": "lang string, token string, weight double", "trans_memory": "lang string, text string, translation string",
+        "glossary": "lang string, token string, translation string", "lexicon": "token string, polarity int", "gazetteer": "phrase string, type string",
+    }
+    for name, schema in vocabularies.items():
+        rows = [("words", 1)] if name == "lexicon" else []
+        spark.createDataFrame(rows, schema).write.parquet(f"{tables}/{name}.parquet")
+    got = sorted(json.loads(r.data)["text"] for r in streams.post_stream_end_to_end(spark, tables).collect())
+    assert got == sorted(f"words {i} c++" for i in range(1, 30, 2))
