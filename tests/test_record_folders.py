@@ -61,3 +61,8 @@ def test_post_pipeline(spark, tables):
         spark.createDataFrame(rows, schema).write.parquet(f"{tables}/{name}.parquet")
     got = sorted(json.loads(r.data)["text"] for r in streams.post_stream_end_to_end(spark, tables).collect())
     assert got == sorted(f"words {i} c++" for i in range(1, 30, 2))
+
+
+def test_latest_posts(spark, tables):
+    got = {r.id_str: r.deliveries for r in streams.latest_posts(spark, tables).collect()}
+    assert got == {str(i): 2 if i == 0 else 1 for i in range(30)}
