@@ -246,3 +246,41 @@ def test_change_feed_ends_in_the_keyed_table(spark, scale):
         last[r.year, r.title] = r.new_item
     table = {(r.year, r.title): tuple(r[2:]) for r in movies.keyed_load(spark, tables).collect()}
     assert table == {k: tuple(v) for k, v in last.items()}
+
+
+def test_copying_takes_the_memory_of_pieces(spark, tmp_out):
+    """Forty made-up files of 8 MB in one task, and an empty and a missing body."""
+    import threading
+
+    import psutil
+    from pyspark.sql import functions as F
+
+    from tidepool.sinks.files import copy_bodies
+
+    size = 8_000_001
+    body = F.when(F.col("id") < 40, F.repeat(F.lit("é"), size // 2)).when(F.col("id") == 40, "")
+    files = spark.range(0, 42, 1, 1).select(F.concat(F.lit("d/"), "id").alias("name"), body.alias("body"))
+    resident = lambda: {p.pid: p.memory_info().rss for p in psutil.Process().children(recursive=True) if "python" in p.name()}
+    before, most, done = resident(), [0], threading.Event()
+
+    def watch():
+        while not done.wait(0.02):
+            try:
+                most[0] = max([most[0], *(rss - before.get(pid, 0) for pid, rss in resident().items())])
+            except psutil.Error:  # a worker has ended meanwhile
+                pass
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        got = {r.file_name: (r.bytes, r.sha256) for r in copy_bodies(files, "name", "body", tmp_out).collect()}
+    finally:
+        done.set()
+        watcher.join()
+    texts = {f"d/{i}": "é".encode() * (size // 2) if i < 40 else b"" for i in (0, 39, 40, 41)}
+    assert len(got) == 42
+    for name, text in texts.items():
+        assert got[name] == (len(text), hashlib.sha256(text).hexdigest())
+        with open(f"{tmp_out}/{name}", "rb") as copied:
+            assert copied.read() == text
+    assert most[0] < 300_000_000
